@@ -18,11 +18,17 @@ from .text import trim_ws
 FENCE = "```"
 
 
-def single_json_value(text: Column) -> Column:
-    """True when `text`, outer JSON white space aside, is exactly one JSON value."""
+def single_json_value(text: Column, parsed: Column | None = None) -> Column:
+    """True when `text`, outer JSON white space aside, is exactly one strict JSON value.
+
+    `parsed` is the text's `try_parse_json`, when the caller already has it as a column;
+    it supplies the strictness (no single quotes, unescaped control characters, NaN,
+    leading zeros or repeated keys), the two array lengths the 'nothing follows' part.
+    """
+    parsed = F.try_parse_json(text) if parsed is None else parsed
     one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(one & two, F.lit(False))
+    return F.coalesce(one & two & parsed.isNotNull(), F.lit(False))
 
 
 def kind(value: Column) -> Column:
@@ -43,7 +49,7 @@ def with_strict_object(df: DataFrame, text: str, out: str) -> DataFrame:
     object, else NULL.  The parse is its own column, so it is evaluated once."""
     parsed = f"_{out}_parsed"
     return df.withColumn(parsed, F.try_parse_json(F.col(text))).withColumn(
-        out, F.when(single_json_value(F.col(text)) & is_object(F.col(parsed)), F.col(parsed))
+        out, F.when(single_json_value(F.col(text), F.col(parsed)) & is_object(F.col(parsed)), F.col(parsed))
     ).drop(parsed)
 
 

@@ -38,7 +38,7 @@ def parse_export_lines(export: DataFrame) -> DataFrame:
     line = F.col("line")
     doc = F.col("doc")
     reason = (
-        F.when(~(single_json_value(line) & doc.isNotNull()), F.lit("invalid_json"))
+        F.when(~single_json_value(line, doc), F.lit("invalid_json"))
         .when(~is_object(doc), F.lit("not_object"))
         .when(~is_integer(F.try_variant_get(doc, "$.id", "variant")), F.lit("missing_id"))
     )

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from .tables import TABLE_SCHEMAS
 
 # CSV dialect of the reports: quotes doubled, newlines kept inside quoted cells, empty
-# text written and read as '', no white space trimming.
+# text written as "" and read back as '', no white space trimming.
 REPORT_CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Report cells are never NULL, so reading maps no text to NULL: an empty cell, quoted or
+# not, comes back as ''.  (The NUL character does not occur in report text.)
+REPORT_CSV_READ_OPTIONS = {**REPORT_CSV_OPTIONS, "nullValue": "\u0000"}
+
 ROUTE_CSV_SCHEMA = "ticket_id bigint, business_id bigint, business_order_count bigint"
 
 
@@ -44,7 +47,7 @@ def scan_segment_csv(spark: SparkSession, path: str) -> DataFrame:
     seq follows each file's row order.
     """
     rows = (
-        spark.read.options(**REPORT_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+        spark.read.options(**REPORT_CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
         .withColumn("route_file", F.col("_metadata.file_name"))
         .withColumn("seq", F.monotonically_increasing_id())
     )
@@ -56,7 +59,7 @@ def scan_segment_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """An earlier report CSV with every cell as text ('' for empty cells)."""
-    return spark.read.schema(TABLE_SCHEMAS["prior_report"]).options(**REPORT_CSV_OPTIONS).csv(path)
+    return spark.read.schema(TABLE_SCHEMAS["prior_report"]).options(**REPORT_CSV_READ_OPTIONS).csv(path)
 
 
 def scan_taxonomy_json(spark: SparkSession, path: str, root_key: str = "Standardized_Issue_Tags") -> DataFrame:
