@@ -53,7 +53,7 @@ QUOTED = r"\"([^\"]{3,200})\""
 COMPONENTS = ["callback", "webhook", "plugin", "checkout", "dashboard", "api", "payout", "invoice", "refund",
               "2fa", "login", "export", "sandbox", "settlement"]
 
-_word = F.lit(r"[^\p{L}\p{N}%]+")
+WORD_BREAK = r"[^\p{L}\p{N}%]+"
 
 
 def _any_of(col, words):
@@ -89,10 +89,10 @@ def phrase_hits(sent: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """(ticket_id, pos, spos, sentence, phrase, tag_name) for every taxonomy phrase found
     as a run of words in a merchant sentence."""
     phrases = taxonomy.select("tag_name", F.explode("raw_tags").alias("p")).select(
-        "tag_name", F.array_join(F.split(normalize_phrase(F.col("p")), _word), " ").alias("phrase")
+        "tag_name", F.array_join(F.split(normalize_phrase(F.col("p")), WORD_BREAK), " ").alias("phrase")
     ).where(F.col("phrase") != "").distinct()
     longest = phrases.agg(F.max(F.size(F.split("phrase", " ")))).scalar()
-    words = F.filter(F.split(F.lower(F.col("sentence")), _word), lambda w: w != "")
+    words = F.filter(F.split(F.lower(F.col("sentence")), WORD_BREAK), lambda w: w != "")
     grams = F.flatten(F.transform(
         F.sequence(F.lit(1), F.greatest(F.col("_n"), F.lit(1))),
         lambda n: F.transform(
