@@ -10,6 +10,7 @@ from __future__ import annotations
 from .. import settings
 from ..functions.text import WHITESPACE
 from ..functions.time import window_start
+from ..operators.replies import ISSUE_FIELDS
 
 
 def _ws_class() -> str:
@@ -264,5 +265,210 @@ def ticket_sql() -> dict[str, str]:
     }
 
 
+def reply_ctes(max_attempts: int = settings.MAX_ATTEMPTS) -> str:
+    """Unwrapped and validated replies of both logs, outcomes, chosen replies, issue rows."""
+    ws = _sql_string(WHITESPACE)
+    fence = "'```'"
+
+    def unwrap(col: str) -> str:
+        u1 = f"trim({col}, {ws})"
+        u2 = (f"CASE WHEN starts_with({u1}, {fence}) THEN CASE WHEN strpos({u1}, chr(10)) > 0 "
+              f"THEN substr({u1}, strpos({u1}, chr(10)) + 1) ELSE '' END ELSE {u1} END")
+        return u2
+
+    def finish(col: str) -> str:
+        last = f"regexp_extract({col}, '[^\\n]*$')"
+        u3 = (f"CASE WHEN trim({last}, {ws}) = {fence} THEN CASE WHEN strpos({col}, chr(10)) > 0 "
+              f"THEN left({col}, length({col}) - length({last}) - 1) ELSE '' END ELSE {col} END")
+        return f"replace(trim({u3}, {ws}), chr(92) || chr(39), chr(39))"
+
+    issues_ok = ("(json_type(j, '$.technical_issues') = 'NULL' OR (json_type(j, '$.technical_issues') = 'ARRAY' "
+                 "AND coalesce(list_bool_and(list_transform(json_extract(j, '$.technical_issues[*]'), "
+                 "lambda e: json_type(e) = 'OBJECT')), true)))")
+    tags_ok = ("(NOT json_exists(j, '$.raw_discovery_tags') OR json_type(j, '$.raw_discovery_tags') = 'NULL' "
+               "OR (json_type(j, '$.raw_discovery_tags') = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+               "json_extract(j, '$.raw_discovery_tags[*]'), lambda e: json_type(e) = 'VARCHAR')), true)))")
+    return f"""
+a_step AS (SELECT *, {unwrap('reply')} AS u2 FROM analysis_replies),
+a_unwrapped AS (SELECT *, {finish('u2')} AS unwrapped FROM a_step),
+a_doc AS (SELECT *, CASE WHEN json_valid(unwrapped) AND json_type(unwrapped) = 'OBJECT' THEN unwrapped END AS j
+          FROM a_unwrapped),
+parsed AS (
+  SELECT reply_id, ticket_id, attempt, reply, call_error, j,
+         coalesce(j IS NOT NULL AND json_type(j, '$.summary') = 'VARCHAR' AND json_exists(j, '$.technical_issues')
+                  AND {issues_ok} AND {tags_ok}, false) AS valid
+  FROM a_doc),
+parsed_fields AS (
+  SELECT reply_id, ticket_id, attempt, valid,
+         CASE WHEN valid THEN json_extract_string(j, '$.summary') END AS summary,
+         CASE WHEN valid THEN coalesce(json_extract_string(j, '$.raw_discovery_tags[*]'), []::VARCHAR[]) END AS tags,
+         CASE WHEN valid THEN CAST(CASE WHEN json_type(j, '$.technical_issues') = 'ARRAY'
+              THEN json_array_length(j, '$.technical_issues') ELSE 0 END AS INTEGER) END AS issue_count,
+         j, call_error
+  FROM parsed),
+outcomes AS (
+  SELECT ticket_id,
+         CASE WHEN count(*) FILTER (WHERE valid) > 0 THEN 'ok' ELSE 'failed' END AS status,
+         CAST(CASE WHEN count(*) FILTER (WHERE valid) > 0 THEN arg_min(attempt, (attempt, reply_id)) FILTER (WHERE valid)
+              ELSE max(attempt) END AS INTEGER) AS attempts,
+         arg_min(reply_id, (attempt, reply_id)) FILTER (WHERE valid) AS reply_id
+  FROM parsed_fields WHERE attempt BETWEEN 1 AND {max_attempts} GROUP BY ticket_id),
+chosen AS (
+  SELECT p.* FROM parsed_fields p JOIN outcomes o ON o.ticket_id = p.ticket_id AND o.reply_id = p.reply_id
+  WHERE o.status = 'ok'),
+issue_rows AS (
+  SELECT c.ticket_id, CAST(coalesce(g.pos, 0) AS INTEGER) AS position, c.summary,
+         array_to_string(c.tags, ',') AS raw_discovery_tags,
+         {", ".join(f"coalesce(json_extract_string(g.e, '$.{f}'), '') AS {f}" for f in ISSUE_FIELDS)}
+  FROM chosen c LEFT JOIN LATERAL (
+    SELECT CAST(i - 1 AS INTEGER) AS pos, x AS e
+    FROM unnest(json_extract(c.j, '$.technical_issues[*]')) WITH ORDINALITY AS u(x, i)) g ON true),
+t_step AS (SELECT *, {unwrap('reply')} AS u2 FROM tagging_replies),
+t_unwrapped AS (SELECT *, {finish('u2')} AS unwrapped FROM t_step),
+t_doc AS (SELECT *, CASE WHEN json_valid(unwrapped) AND json_type(unwrapped) = 'OBJECT' THEN unwrapped END AS j
+          FROM t_unwrapped),
+tag_parsed AS (
+  SELECT reply_id, ticket_id, attempt, reply,
+         coalesce(j IS NOT NULL AND (NOT json_exists(j, '$.tag_names') OR json_type(j, '$.tag_names') = 'VARCHAR'),
+                  false) AS valid,
+         j AS unwrapped
+  FROM t_doc),
+tag_names AS (
+  SELECT reply_id, ticket_id, attempt, valid,
+         CASE WHEN valid THEN coalesce(json_extract_string(unwrapped, '$.tag_names'), '') END AS tag_names
+  FROM tag_parsed),
+first_tags AS (
+  SELECT ticket_id,
+         CASE WHEN count(*) FILTER (WHERE valid) > 0 THEN 'ok' ELSE 'failed' END AS status,
+         arg_min(tag_names, (attempt, reply_id)) FILTER (WHERE valid) AS tag_names
+  FROM tag_names WHERE attempt BETWEEN 1 AND {max_attempts} GROUP BY ticket_id),
+tag_split AS (
+  SELECT f.ticket_id, f.status, trim(n.name, {ws}) AS name
+  FROM first_tags f LEFT JOIN LATERAL (SELECT unnest(string_split(f.tag_names, ',')) AS name) n ON true),
+subcategories AS (
+  SELECT f.ticket_id, f.status,
+         coalesce(array_to_string(list_sort(list_distinct(list(s.name) FILTER (WHERE s.name <> ''
+           AND s.name IN (SELECT tag_name FROM taxonomy)))), ', '), '') AS subcategory,
+         coalesce(array_to_string(list_sort(list_distinct(list(s.name) FILTER (WHERE s.name <> ''
+           AND s.name NOT IN (SELECT tag_name FROM taxonomy)))), ', '), '') AS unknown_tags
+  FROM first_tags f LEFT JOIN tag_split s ON s.ticket_id = f.ticket_id AND s.name IS NOT NULL
+  GROUP BY f.ticket_id, f.status)"""
+
+
+REPORT_CTES = f"""
+ticket_transcripts AS (
+  SELECT ticket_id, business_id, business_type, business_order_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY line_id) AS rn FROM transcripts) WHERE rn = 1),
+issues AS (
+  SELECT i.ticket_id, i.position, t.business_id, t.business_type, t.business_order_count, i.summary,
+         i.raw_discovery_tags, {", ".join("i." + f for f in ISSUE_FIELDS)}
+  FROM issue_rows i JOIN ticket_transcripts t ON t.ticket_id = i.ticket_id),
+final_rows AS (
+  SELECT i.ticket_id, i.position, i.business_id, i.business_type, i.business_order_count, i.summary,
+         i.raw_discovery_tags, i.category,
+         CASE WHEN s.status = 'ok' THEN s.subcategory ELSE '' END AS subcategory,
+         {", ".join("i." + f for f in ISSUE_FIELDS[2:])},
+         CASE WHEN s.status = 'ok' THEN 'ok' ELSE 'failed' END AS tag_status
+  FROM issues i LEFT JOIN subcategories s ON s.ticket_id = i.ticket_id
+  WHERE i.raw_discovery_tags <> ''),
+link_ids AS (
+  SELECT ticket_id AS cell,
+         TRY_CAST(nullif(CASE WHEN starts_with(ticket_id, '=HYPERLINK(')
+                              THEN regexp_extract(ticket_id, '^(?:[^"]*"){{3}}([0-9]+)"', 1)
+                              WHEN starts_with(ticket_id, 'http')
+                              THEN regexp_extract(ticket_id, '(?s)^http.*/([0-9]+)$', 1) END, '') AS BIGINT) AS ticket_id
+  FROM (SELECT DISTINCT ticket_id FROM prior_report)),
+processed AS (SELECT DISTINCT ticket_id FROM link_ids WHERE ticket_id IS NOT NULL),
+tagged AS (
+  SELECT *, unnest(list_filter(string_split(subcategory, ', '), lambda n: n <> '')) AS tag_name FROM final_rows)"""
+
+
+def reply_sql() -> dict[str, str]:
+    r = _with(reply_ctes())
+    full = _with(ticket_ctes(), reply_ctes(), REPORT_CTES)
+    issue_cols = "ticket_id, position, business_id, business_type, business_order_count, summary, " \
+                 "raw_discovery_tags, " + ", ".join(ISSUE_FIELDS)
+    return {
+        "parse_analyses": r + "SELECT reply_id, ticket_id, attempt, valid, summary, tags, issue_count FROM parsed_fields",
+        "enrichment_outcomes": r + "SELECT * FROM outcomes",
+        "drop_failed_analyses": r + "SELECT ticket_id, attempts FROM outcomes WHERE status = 'failed'",
+        "join_raw_tags": r + ("SELECT ticket_id, array_to_string(tags, ',') AS raw_discovery_tags, "
+                              "CAST(len(tags) AS INTEGER) AS tag_count FROM chosen"),
+        "explode_issues": r + "SELECT * FROM issue_rows",
+        "parse_tag_names": r + "SELECT * FROM tag_names",
+        "set_subcategory": r + "SELECT * FROM subcategories",
+        "unknown_tag_names": r + (
+            "SELECT n AS tag_name, count(DISTINCT ticket_id) AS tickets FROM (SELECT ticket_id, "
+            "unnest(string_split(unknown_tags, ', ')) AS n FROM subcategories WHERE status = 'ok' "
+            "AND unknown_tags <> '') GROUP BY n"),
+        "failed_call_summary": r + (
+            "SELECT 'analysis' AS source, attempt, CASE WHEN reply IS NULL THEN 'call_error' WHEN valid THEN 'valid' "
+            "ELSE 'invalid' END AS outcome, count(*) AS calls FROM parsed GROUP BY ALL UNION ALL "
+            "SELECT 'tagging', attempt, CASE WHEN reply IS NULL THEN 'call_error' WHEN valid THEN 'valid' "
+            "ELSE 'invalid' END, count(*) FROM tag_parsed GROUP BY ALL"),
+        "extract_ticket_issues": full + f"SELECT {issue_cols} FROM issues",
+        "keep_tagged_rows": full + "SELECT ticket_id, position, raw_discovery_tags FROM issues "
+                                   "WHERE raw_discovery_tags <> ''",
+        "standardize_issue_tags": full + "SELECT * FROM final_rows",
+        "issue_report_end_to_end": full + "SELECT * FROM final_rows",
+        "resume_issue_extraction": full + f"SELECT {issue_cols} FROM issues "
+                                          "WHERE ticket_id NOT IN (SELECT ticket_id FROM processed)",
+        "resume_tag_standardization": full + "SELECT * FROM final_rows "
+                                             "WHERE ticket_id NOT IN (SELECT ticket_id FROM processed)",
+        "pending_tickets": full + ("SELECT DISTINCT ticket_id, business_type FROM transcripts "
+                                   "WHERE ticket_id NOT IN (SELECT ticket_id FROM processed)"),
+        "pending_issue_rows": full + ("SELECT ticket_id, position FROM issues WHERE raw_discovery_tags <> '' "
+                                      "AND ticket_id NOT IN (SELECT ticket_id FROM processed)"),
+        "ticket_ids_from_links": full + "SELECT * FROM link_ids",
+        "processed_ticket_ids": full + "SELECT * FROM processed",
+        "processed_and_present": full + ("SELECT ticket_id FROM processed "
+                                         "WHERE ticket_id IN (SELECT ticket_id FROM ticket_routes)"),
+        "unwrap_responses": r + ("SELECT 'analysis' AS source, reply_id, unwrapped FROM a_unwrapped UNION ALL "
+                                 "SELECT 'tagging', reply_id, unwrapped FROM t_unwrapped"),
+        "analysis_reply_stream": r + "SELECT * FROM issue_rows",
+        "ticket_export_stream": full + "SELECT * FROM transcripts",
+        "paid_totals_stream": (
+            "SELECT business_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS orders, "
+            "CAST(sum(amount_eur) AS DECIMAL(28,2)) AS amount_eur FROM payments "
+            "WHERE status = 'paid' AND business_id IS NOT NULL GROUP BY ALL"),
+        "scan_report_csv": full + (
+            "SELECT l.ticket_id, TRY_CAST(nullif(CASE WHEN starts_with(p.business_id, '=HYPERLINK(') "
+            "THEN regexp_extract(p.business_id, '^(?:[^\"]*\"){3}([0-9]+)\"', 1) WHEN starts_with(p.business_id, "
+            "'http') THEN regexp_extract(p.business_id, '(?s)^http.*/([0-9]+)$', 1) END, '') AS BIGINT) AS "
+            "business_id, p.business_type, p.raw_discovery_tags, l.ticket_id IS NULL AS quarantined "
+            "FROM prior_report p JOIN link_ids l ON l.cell IS NOT DISTINCT FROM p.ticket_id"),
+        "taxonomy_phrase_conflicts": (
+            f"SELECT lower(trim(phrase, {_sql_string(WHITESPACE)})) AS phrase, count(DISTINCT tag_name) AS tags, "
+            "count(*) AS occurrences, list_sort(list_distinct(list(tag_name))) AS tag_names "
+            "FROM taxonomy, unnest(raw_tags) AS u(phrase) GROUP BY 1 HAVING count(*) > 1"),
+        "link_columns": full + (
+            f"SELECT DISTINCT ticket_id, business_id, '=HYPERLINK(\"{settings.TICKET_BASE_URL}' || ticket_id || "
+            "'\", \"' || ticket_id || '\")' AS ticket_link, coalesce('=HYPERLINK(\""
+            f"{settings.BUSINESS_BASE_URL}' || business_id || '\", \"' || business_id || '\")', '') AS business_link "
+            "FROM issues"),
+        "prioritize_issues": full + (
+            "SELECT t.tag_name, coalesce(b.vip_businesses, 0) AS vip_businesses, coalesce(b.businesses, 0) AS "
+            "businesses, coalesce(b.order_sum, 0) AS order_sum, t.tickets, CAST(dense_rank() OVER (ORDER BY "
+            "coalesce(b.vip_businesses, 0) DESC, coalesce(b.order_sum, 0) DESC) AS INTEGER) AS priority FROM "
+            "(SELECT tag_name, count(DISTINCT ticket_id) AS tickets FROM tagged GROUP BY 1) t LEFT JOIN "
+            "(SELECT tag_name, CAST(sum(vip) AS BIGINT) AS vip_businesses, count(*) AS businesses, "
+            "CAST(sum(orders) AS BIGINT) AS order_sum FROM (SELECT tag_name, business_id, "
+            "max(coalesce(business_order_count, 0)) AS orders, max(CAST(business_type = 'vip' AS INTEGER)) AS vip "
+            "FROM tagged WHERE business_id IS NOT NULL GROUP BY 1, 2) GROUP BY 1) b ON b.tag_name = t.tag_name"),
+        "scan_taxonomy": ("SELECT tag_name, CAST(i - 1 AS INTEGER) AS pos, phrase FROM taxonomy, "
+                          "unnest(raw_tags) WITH ORDINALITY AS u(phrase, i)"),
+        "ticket_load_by_business": full + (
+            "SELECT t.business_id, t.tickets, coalesce(i.issues, 0) AS issues, t.business_order_count FROM "
+            "(SELECT business_id, count(DISTINCT ticket_id) AS tickets, max(business_order_count) AS "
+            "business_order_count FROM transcripts GROUP BY business_id) t LEFT JOIN (SELECT business_id, "
+            "count(*) AS issues FROM issues WHERE category <> '' GROUP BY business_id) i "
+            "ON i.business_id IS NOT DISTINCT FROM t.business_id"),
+        "recurring_issues": full + (
+            "SELECT tag_name, category, business_type, count(DISTINCT ticket_id) AS tickets, "
+            "count(DISTINCT business_id) AS businesses FROM (SELECT *, unnest(list_filter(string_split(subcategory, "
+            "', '), lambda n: n <> '')) AS tag_name FROM final_rows) GROUP BY ALL"),
+    }
+
+
 def all_sql() -> dict[str, str]:
-    return {**directory_sql(), **ticket_sql()}
+    return {**directory_sql(), **ticket_sql(), **reply_sql()}
