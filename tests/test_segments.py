@@ -126,3 +126,28 @@ def test_directory_json_round_trip(spark):
         "total_amount_eur", F.col("verification_text").alias("verification_date"))
     assert sorted(back.collect()) == sorted(expected.collect())
     assert all('"total_amount_eur":null' in r.json or '"total_amount_eur":1' in r.json for r in lines.collect())
+
+
+def test_directory_job_writes_and_matches_plan(spark, data_dir, work_dir):
+    import os
+    from ticketlens.plans import directory as dj
+    base = os.path.join(data_dir, "sf0.001")
+    report = dj.run_business_directory(spark, base, work_dir)
+    written = spark.read.parquet(f"{work_dir}/directory")
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, dj.build_business_directory(spark, base).collect()))
+    lines = spark.read.text(f"{work_dir}/directory_json").count()
+    count = written.count()
+    assert lines == count == report["segment_sizes"][None][0]
+    dj.run_business_directory(spark, base, work_dir)          # a rerun replaces, never appends
+    assert spark.read.parquet(f"{work_dir}/directory").count() == count
+
+
+def test_segment_changes_merge_into_stored_directory(spark, data_dir):
+    import os
+    from ticketlens.plans import directory as dj
+    base = os.path.join(data_dir, "sf0.001")
+    before = dj.business_segments(spark, base, as_of="2024-06-30")
+    after = dj.business_segments(spark, base, as_of="2024-12-31")
+    changes = dj.directory_segment_changes(spark, base, "2024-06-30", "2024-12-31")
+    merged = dj.refresh_stored_segments(before.select("business_id", "business_type"), changes)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, after.select("business_id", "business_type").collect()))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import trim_ws
+from .text import WS_NO_NEWLINE_CLASS, trim_ws
 
 FENCE = "```"
 
@@ -59,30 +59,26 @@ def field_text(value: Column, key: str) -> Column:
     return F.coalesce(F.try_variant_get(value, f"$.{key}", "string"), F.lit(""))
 
 
-def with_unwrapped(df: DataFrame, reply: str, out: str) -> DataFrame:
-    """Adds column `out`: the reply without code fences, outer white space or \\' escapes.
+# A leading fence line: three backticks, the rest of that line and its newline.
+_OPENING_FENCE = "\\A```[^\\n]*(?:\\n|\\z)"
+# A last line that is a fence once trimmed, with the newline before it.
+_CLOSING_FENCE = "(?:\\A|\\n)" + WS_NO_NEWLINE_CLASS + "*```" + WS_NO_NEWLINE_CLASS + "*\\z"
+
+
+def unwrap_reply(reply: Column) -> Column:
+    """The reply without code fences, outer white space or \\' escapes.
 
     Trim; if the text starts with a fence, drop its first line; if the last line is then
-    a fence (after trimming), drop it; trim again; turn every \\' into '.  Each step is
-    its own column, so no step's expression is repeated inside the next.
+    a fence (after trimming), drop it; trim again; turn every \\' into '.  Each step
+    refers to the previous one once, so the expression stays linear in size wherever
+    the optimizer inlines it.
     """
-    a, b, c = f"_{out}_a", f"_{out}_b", f"_{out}_c"
-    trimmed = trim_ws(F.col(reply))
-    newline_at = F.instr(F.col(a), "\n")
-    drop_first = F.when(
-        F.col(a).startswith(FENCE),
-        F.when(newline_at > 0, F.substring(F.col(a), newline_at + 1, F.lit(1 << 30))).otherwise(F.lit("")),
-    ).otherwise(F.col(a))
-    last_line = F.substring_index(F.col(b), "\n", -1)
-    before_last = F.when(
-        F.instr(F.col(b), "\n") > 0,
-        F.substring(F.col(b), F.lit(1), F.length(F.col(b)) - F.length(last_line) - 1),
-    ).otherwise(F.lit(""))
-    drop_last = F.when(trim_ws(last_line) == FENCE, before_last).otherwise(F.col(b))
-    return (
-        df.withColumn(a, trimmed)
-        .withColumn(b, drop_first)
-        .withColumn(c, drop_last)
-        .withColumn(out, F.replace(trim_ws(F.col(c)), F.lit("\\'"), F.lit("'")))
-        .drop(a, b, c)
-    )
+    text = trim_ws(reply)
+    text = F.regexp_replace(text, _OPENING_FENCE, "")
+    text = F.regexp_replace(text, _CLOSING_FENCE, "")
+    return F.replace(trim_ws(text), F.lit("\\'"), F.lit("'"))
+
+
+def with_unwrapped(df: DataFrame, reply: str, out: str) -> DataFrame:
+    """Adds column `out`: `unwrap_reply` of column `reply`."""
+    return df.withColumn(out, unwrap_reply(F.col(reply)))

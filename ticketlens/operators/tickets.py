@@ -27,8 +27,10 @@ def _comment(c: Column) -> Column:
     )
 
 
-def parse_export_lines(export: DataFrame) -> DataFrame:
-    """Every export line with its parse: accepted flag, rejection reason and fields.
+def parse_export_lines(export: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Every export line with its parse: rejection reason (NULL when accepted) and fields.
+
+    The raw text is kept for rejected lines, and for all lines when `keep_text`.
 
     A line is accepted when it is exactly one strict JSON object whose id is an integer.
     Rejections: 'invalid_json' (not one complete value, empty lines included),
@@ -47,7 +49,8 @@ def parse_export_lines(export: DataFrame) -> DataFrame:
         export.select("line_id", "export_file", "line", F.try_parse_json(line).alias("doc"))
         .withColumn("reason", reason)
         .select(
-            "line_id", "export_file", "line", "reason",
+            "line_id", "export_file",
+            (line if keep_text else F.when(F.col("reason").isNotNull(), line)).alias("line"), "reason",
             F.when(F.col("reason").isNull(), F.try_variant_get(doc, "$.id", "bigint")).alias("ticket_id"),
             F.when(is_integer(requester), F.try_variant_get(doc, "$.requester_id", "bigint")).alias("requester_id"),
             F.coalesce(
@@ -205,7 +208,7 @@ def duplicate_ticket_exports(export: DataFrame) -> DataFrame:
 
     Lines are compared by their SHA-256 digest, which keeps the shuffled rows small.
     """
-    parsed = parse_export_lines(export).where(F.col("reason").isNull())
+    parsed = parse_export_lines(export, keep_text=True).where(F.col("reason").isNull())
     return (
         parsed.groupBy("ticket_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(F.sha2("line", 256)).alias("variants"))

@@ -130,11 +130,15 @@ def directory_json_lines(spark: SparkSession, base_dir: str, as_of=AS_OF) -> Dat
 def run_business_directory(spark: SparkSession, base_dir: str, out_dir: str, as_of=AS_OF) -> dict:
     """Build the directory and write it, replacing any earlier one.
 
-    Writes `directory/` (Parquet) and `directory_json/` (one JSON object per line, keyed
-    by business id), then reports segment sizes and contact e-mail totals, computed from
+    Writes `revenue/` (paid window totals per business), `directory/` (Parquet) and
+    `directory_json/` (one JSON object per line, keyed by business id), then reports segment sizes and contact e-mail totals, computed from
     the written table rather than by recomputing the plan.
     """
     w = Workload(spark, base_dir, as_of)
+    # Payments, the largest input, are aggregated once per business and stored; the
+    # VIP ranking and the order counts both read that small table.
+    sinks.write_table(w.revenue, f"{out_dir}/revenue")
+    w.use_revenue(spark.read.parquet(f"{out_dir}/revenue"))
     sinks.write_table(w.directory, f"{out_dir}/directory")
     written = spark.read.parquet(f"{out_dir}/directory")
     keyed = dr.directory_json_lines(written).select(

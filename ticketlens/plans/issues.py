@@ -216,6 +216,7 @@ def run_issue_report(spark: SparkSession, base_dir: str, out_dir: str, export: D
     """Run every stage, writing each result, restartable without losing or repeating tickets.
 
     Stages and their outputs under `out_dir`:
+      parsed_lines/  every export line parsed once, with its rejection reason (replaced)
       quarantine/    export lines that yield no ticket (replaced each run)
       transcripts/   routed transcripts partitioned by segment (replaced each run)
       raw_replies/   the reply logs as read, stored before any parsing
@@ -227,8 +228,12 @@ def run_issue_report(spark: SparkSession, base_dir: str, out_dir: str, export: D
     """
     w = Workload(spark, base_dir)
     export_lines = export if export is not None else w.t.ticket_export
-    tickets = tk.scan_ticket_jsonl(export_lines)
-    sinks.write_table(tk.quarantine_ticket_lines(export_lines, with_text=True), f"{out_dir}/quarantine")
+    # Parse every line once; quarantine and transcripts both read the parsed table.
+    sinks.write_table(tk.parse_export_lines(export_lines), f"{out_dir}/parsed_lines")
+    parsed_lines = spark.read.parquet(f"{out_dir}/parsed_lines")
+    sinks.write_table(parsed_lines.where(F.col("reason").isNotNull()).select(
+        "line_id", "export_file", "reason", "line"), f"{out_dir}/quarantine")
+    tickets = parsed_lines.where(F.col("reason").isNull()).select("line_id", "ticket_id", "requester_id", "comments")
     sinks.write_partitioned(tk.build_transcripts(tickets, w.first_routes), f"{out_dir}/transcripts", "business_type")
     transcripts = spark.read.parquet(f"{out_dir}/transcripts")
 

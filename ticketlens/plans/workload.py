@@ -40,7 +40,13 @@ class Workload:
 
     @cached_property
     def business_revenue(self) -> DataFrame:
-        return sg.business_revenue(self.t.payments, self.t.businesses, self.as_of, self.lookback_months)
+        """Revenue of known businesses with their e-mail, derived from `revenue`."""
+        return self.revenue.join(self.t.businesses.select("business_id", "email"), "business_id", "inner").select(
+            "business_id", "email", "order_count", "total_amount_eur")
+
+    def use_revenue(self, revenue: DataFrame) -> None:
+        """Use a stored copy of `revenue`, so later stages read it instead of payments."""
+        self.__dict__["revenue"] = revenue
 
     @cached_property
     def vips(self) -> DataFrame:

@@ -62,11 +62,13 @@ def run_ticket_export_stream(spark: SparkSession, base_dir: str, out_dir: str,
     lines = _stream(spark, export_path or table_path(base_dir, "ticket_export"), "ticket_export", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tk.quarantine_ticket_lines(batch, with_text=True).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch_id={batch_id}")
-        tickets = tk.scan_ticket_jsonl(batch)
+        parsed = tk.parse_export_lines(batch).persist()   # parsed once, read by both writes
+        parsed.where(F.col("reason").isNotNull()).select("line_id", "export_file", "reason", "line").write.mode(
+            "overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        tickets = parsed.where(F.col("reason").isNull()).select("line_id", "ticket_id", "requester_id", "comments")
         tk.build_transcripts(tickets, routes).write.mode("overwrite").parquet(
             f"{out_dir}/transcripts/batch_id={batch_id}")
+        parsed.unpersist()
 
     _run(lines, out_dir, handle)
 
