@@ -79,10 +79,35 @@ def monthly_paid_revenue_by_segment(payments: DataFrame, businesses: DataFrame,
 
 def payment_latest_status(payments: DataFrame) -> DataFrame:
     """One current row per order: the values of its latest synced_at, and its versions."""
+    return current_payments(merge_payment_versions(None, payments))
+
+
+PAYMENT_STATE_COLUMNS = ("order_id", "business_id", "status", "amount_eur", "created_at", "synced_at", "seen")
+
+
+def merge_payment_versions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch of extracted payment rows into the current-state table of orders.
+
+    The state keeps, per order, the row of its latest synced_at and the set of synced_at
+    values seen, so applying rows in any order or in any split of batches, repeats
+    included, gives the same state.  Each order is reduced with a partially aggregated
+    max_by, so an order with many versions never gathers them in one task.
+    """
+    rows = batch.select(
+        "order_id", "business_id", "status", "amount_eur", "created_at", "synced_at",
+        F.array("synced_at").alias("seen"),
+    )
+    if state is not None:
+        rows = state.select(*PAYMENT_STATE_COLUMNS).unionByName(rows)
     latest = F.max_by(F.struct("business_id", "status", "amount_eur", "created_at", "synced_at"), F.col("synced_at"))
-    return payments.groupBy("order_id").agg(
-        latest.alias("r"), F.count_distinct("synced_at").alias("versions")
-    ).select("order_id", "r.business_id", "r.status", "r.amount_eur", "r.created_at", "r.synced_at", "versions")
+    return rows.groupBy("order_id").agg(
+        latest.alias("r"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")
+    ).select("order_id", "r.business_id", "r.status", "r.amount_eur", "r.created_at", "r.synced_at", "seen")
+
+
+def current_payments(state: DataFrame) -> DataFrame:
+    return state.select("order_id", "business_id", "status", "amount_eur", "created_at", "synced_at",
+                        F.size("seen").cast("bigint").alias("versions"))
 
 
 def stage_row_counts(routes: DataFrame, transcripts: DataFrame, issues: DataFrame,

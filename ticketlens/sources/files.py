@@ -40,17 +40,20 @@ def scan_ticket_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_segment_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_segment_csv(spark: SparkSession, path: str, ticket_id_column: str = "Id") -> DataFrame:
     """Segment route CSV files as route rows; the file name becomes route_file.
 
-    Extra columns pass through as text.  Files are read unsplit (one task per file), so
-    seq follows each file's row order.
+    The ticket id column (`Id` in the exported files) becomes ticket_id; extra columns
+    pass through as text.  Files are read unsplit (one task per file), so seq follows
+    each file's row order.
     """
     rows = (
         spark.read.options(**REPORT_CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
         .withColumn("route_file", F.col("_metadata.file_name"))
         .withColumn("seq", F.monotonically_increasing_id())
     )
+    if ticket_id_column in rows.columns and ticket_id_column != "ticket_id":
+        rows = rows.withColumnRenamed(ticket_id_column, "ticket_id")
     for name in ("ticket_id", "business_id", "business_order_count"):
         if name in rows.columns:
             rows = rows.withColumn(name, F.col(name).try_cast("bigint"))
@@ -58,8 +61,9 @@ def scan_segment_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """An earlier report CSV with every cell as text ('' for empty cells)."""
-    return spark.read.schema(TABLE_SCHEMAS["prior_report"]).options(**REPORT_CSV_READ_OPTIONS).csv(path)
+    """An earlier report CSV with every cell as text ('' for empty cells, quoted or not)."""
+    cells = spark.read.schema(TABLE_SCHEMAS["prior_report"]).options(**REPORT_CSV_READ_OPTIONS).csv(path)
+    return cells.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cells.columns])
 
 
 def scan_taxonomy_json(spark: SparkSession, path: str, root_key: str = "Standardized_Issue_Tags") -> DataFrame:
