@@ -60,3 +60,15 @@ def test_worker_checks_agree_with_spark_rules(spark):
                                 "reply_id bigint, ticket_id bigint, attempt int, replied_at timestamp, reply string")
     assert [r.valid for r in rp.parse_tag_names(tdf).orderBy("reply_id").collect()] == \
         [en.tagging_reply_is_valid(t) for t in tag_texts]
+
+
+def test_analysis_job_stores_replies_and_skips_answered_tickets(spark, data_dir, work_dir):
+    import os
+    from ticketlens.plans import enrichment
+
+    base = os.path.join(data_dir, "sf0.001")
+    first = enrichment.run_analysis(spark, base, work_dir)
+    assert first["replies_stored"] > 0 and set(first["outcomes"]) <= {"ok", "failed"}
+    again = enrichment.run_analysis(spark, base, work_dir)
+    assert again["replies_stored"] == 0
+    assert again["outcomes"] == first["outcomes"]

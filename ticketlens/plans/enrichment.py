@@ -123,3 +123,33 @@ def standardize_tags(spark: SparkSession, base_dir: str, model_fn=None, concurre
     return requests.join(named, "ticket_id", "left").select(
         "summary", "raw_discovery_tags", F.coalesce("status", F.lit("failed")).alias("status"),
         F.coalesce("subcategory", F.lit("")).alias("subcategory"))
+
+
+def run_analysis(spark: SparkSession, base_dir: str, out_dir: str, model_fn=None,
+                 concurrency: int | None = None) -> dict:
+    """Analyse the pending tickets and store every reply before anything parses it.
+
+    The reply log of this run is written as one committed run folder of
+    `out_dir/replies/`; the outcomes and the flattened issue rows are then computed from
+    the stored log, so a recomputed partition never repeats a paid model call and all
+    rows of a ticket come from the same stored reply.  Tickets already answered in an
+    earlier run are not asked again.
+    """
+    from ..sources import sinks
+
+    w = Workload(spark, base_dir)
+    log_schema = "reply_id bigint, ticket_id bigint, attempt int, replied_at timestamp, reply string, call_error string"
+    earlier = sinks.read_runs(spark, f"{out_dir}/replies", log_schema)
+    answered = rp.attempt_outcomes(rp.parse_analyses(earlier), w.max_attempts).where(F.col("status") == "ok")
+    w.__dict__["processed"] = w.processed.unionByName(answered.select("ticket_id")).distinct()
+    run_id = sinks.append_run(analysis_reply_log(w, model_fn, concurrency), f"{out_dir}/replies")
+    stored = sinks.read_runs(spark, f"{out_dir}/replies", log_schema)
+    parsed = rp.parse_analyses(stored)
+    outcomes = rp.attempt_outcomes(parsed, w.max_attempts)
+    sinks.write_table(outcomes, f"{out_dir}/outcomes")
+    sinks.write_table(rp.explode_issues(rp.chosen_analyses(parsed, outcomes)), f"{out_dir}/issue_rows")
+    written = spark.read.parquet(f"{out_dir}/outcomes")
+    return {
+        "replies_stored": spark.read.parquet(f"{out_dir}/replies/run_id={run_id}").count(),
+        "outcomes": {r["status"]: r["count"] for r in written.groupBy("status").count().collect()},
+    }
