@@ -15,7 +15,9 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ticketlens-tests-"))
+        folder = tempfile.mkdtemp(prefix="ticketlens-tests-")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder + "/lineage")
     yield session
 
 

@@ -17,6 +17,7 @@ from ..operators import replies as rp
 from ..operators import report as rr
 from ..operators import segments as sg
 from ..operators import tickets as tk
+from ..session import cut_lineage
 from ..sources.tables import Tables
 
 
@@ -31,6 +32,7 @@ class Workload:
         self.vip_count = vip_count
         self.max_attempts = max_attempts
         self.t = tables or Tables(spark, base_dir)
+        self._revenue_stored = False
 
     # --- segments -------------------------------------------------------------------
     @cached_property
@@ -38,15 +40,24 @@ class Workload:
         """Paid window count and EUR per business id (ids without a business included)."""
         return sg.revenue_by_business(self.t.payments, self.as_of, self.lookback_months)
 
+    @cached_property
+    def stored_revenue(self) -> DataFrame:
+        """`revenue` computed once and stored: the VIP ranking and the order counts of
+        the segments both read it, so payments are scanned once for both."""
+        if self._revenue_stored:
+            return self.revenue
+        return cut_lineage(self.revenue)
+
     @cached_property
     def business_revenue(self) -> DataFrame:
-        """Revenue of known businesses with their e-mail, derived from `revenue`."""
-        return self.revenue.join(self.t.businesses.select("business_id", "email"), "business_id", "inner").select(
+        """Revenue of known businesses with their e-mail."""
+        return self.stored_revenue.join(self.t.businesses.select("business_id", "email"), "business_id", "inner").select(
             "business_id", "email", "order_count", "total_amount_eur")
 
     def use_revenue(self, revenue: DataFrame) -> None:
         """Use a stored copy of `revenue`, so later stages read it instead of payments."""
         self.__dict__["revenue"] = revenue
+        self._revenue_stored = True
 
     @cached_property
     def vips(self) -> DataFrame:
@@ -54,7 +65,7 @@ class Workload:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return sg.business_segments(self.t.businesses, self.revenue, self.vips)
+        return sg.business_segments(self.t.businesses, self.stored_revenue, self.vips)
 
     # --- directory ------------------------------------------------------------------
     @cached_property

@@ -49,3 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/ticketlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Write `df` to the shared checkpoint folder now and continue from the stored copy.
+
+    Used where one intermediate feeds several branches of a plan: it is computed once
+    instead of once per branch, and a lost executor never forces recomputing it.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_dir(df.sparkSession)}/lineage")
+    return df.checkpoint(eager=True)
