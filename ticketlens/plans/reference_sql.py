@@ -384,6 +384,7 @@ tagged AS (
 
 
 def reply_sql() -> dict[str, str]:
+    ws = _sql_string(WHITESPACE)
     r = _with(reply_ctes())
     full = _with(ticket_ctes(), reply_ctes(), REPORT_CTES)
     issue_cols = "ticket_id, position, business_id, business_type, business_order_count, summary, " \
@@ -455,6 +456,28 @@ def reply_sql() -> dict[str, str]:
             "CAST(sum(orders) AS BIGINT) AS order_sum FROM (SELECT tag_name, business_id, "
             "max(coalesce(business_order_count, 0)) AS orders, max(CAST(business_type = 'vip' AS INTEGER)) AS vip "
             "FROM tagged WHERE business_id IS NOT NULL GROUP BY 1, 2) GROUP BY 1) b ON b.tag_name = t.tag_name"),
+        "standardize_tags_by_phrases": full + (
+            f"SELECT c.ticket_id, coalesce((SELECT array_to_string(list_sort(list_distinct(list(ph.tag_name))), ', ') "
+            f"FROM (SELECT DISTINCT lower(trim(t, {ws})) AS phrase FROM unnest(c.tags) AS u(t)) tt "
+            f"JOIN (SELECT DISTINCT tag_name, lower(trim(p, {ws})) AS phrase FROM taxonomy, unnest(raw_tags) AS v(p)) ph "
+            "ON ph.phrase = tt.phrase), '') AS subcategory FROM chosen c WHERE len(c.tags) > 0"),
+        "stage_row_counts": full + (
+            "SELECT 'routes_loaded' AS stage, business_type, count(*) AS rows FROM routes_typed GROUP BY 2 "
+            "UNION ALL SELECT 'transcripts_saved', business_type, count(*) FROM transcripts GROUP BY 2 "
+            "UNION ALL SELECT 'tickets_analysed', business_type, count(DISTINCT ticket_id) FROM issues GROUP BY 2 "
+            "UNION ALL SELECT 'tickets_failed', business_type, count(*) FROM (SELECT DISTINCT ticket_id, business_type "
+            "FROM transcripts WHERE ticket_id NOT IN (SELECT ticket_id FROM outcomes WHERE status = 'ok')) GROUP BY 2"),
+        "export_report_csv": full + (
+            f"SELECT '=HYPERLINK(\"{settings.TICKET_BASE_URL}' || ticket_id || '\", \"' || ticket_id || '\")' "
+            f"AS ticket_link, coalesce('=HYPERLINK(\"{settings.BUSINESS_BASE_URL}' || business_id || '\", \"' || "
+            "business_id || '\")', '') AS business_link, "
+            + ", ".join(
+                ["CASE WHEN left(business_type, 1) IN ('=', '+', '-', '@') THEN chr(39) || business_type "
+                 "ELSE business_type END AS business_type",
+                 "coalesce(CAST(business_order_count AS VARCHAR), '') AS business_order_count"]
+                + [f"CASE WHEN left({c}, 1) IN ('=', '+', '-', '@') THEN chr(39) || {c} ELSE {c} END AS {c}"
+                   for c in ("summary", "raw_discovery_tags", *ISSUE_FIELDS)])
+            + " FROM final_rows"),
         "scan_taxonomy": ("SELECT tag_name, CAST(i - 1 AS INTEGER) AS pos, phrase FROM taxonomy, "
                           "unnest(raw_tags) WITH ORDINALITY AS u(phrase, i)"),
         "ticket_load_by_business": full + (
@@ -470,5 +493,20 @@ def reply_sql() -> dict[str, str]:
     }
 
 
+def routing_sql() -> dict[str, str]:
+    both = _with(segment_ctes(), DIRECTORY_CTES, ticket_ctes())
+    return {
+        "match_tickets_to_businesses": both + (
+            "SELECT ticket_id, business_id, business_type, order_count AS business_order_count, email AS requester_email "
+            "FROM (SELECT r.ticket_id, c.business_id, c.business_type, c.order_count, r.email, row_number() OVER ("
+            "PARTITION BY r.ticket_id ORDER BY CASE c.business_type WHEN 'vip' THEN 0 WHEN 'verified' THEN 1 "
+            "WHEN 'previously_verified' THEN 2 ELSE 3 END, c.business_id) AS rn "
+            "FROM (SELECT DISTINCT t.ticket_id, u.email FROM tickets t JOIN users u ON u.user_id = t.requester_id "
+            "WHERE u.email IS NOT NULL) r JOIN (SELECT DISTINCT d.business_id, d.business_type, d.order_count, e AS email "
+            "FROM directory d, unnest(list_concat([d.main_email], d.role_emails)) AS u(e) WHERE e IS NOT NULL) c "
+            "ON c.email = r.email) WHERE rn = 1"),
+    }
+
+
 def all_sql() -> dict[str, str]:
-    return {**directory_sql(), **ticket_sql(), **reply_sql()}
+    return {**directory_sql(), **ticket_sql(), **reply_sql(), **routing_sql()}
