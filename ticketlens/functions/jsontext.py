@@ -53,6 +53,17 @@ def with_strict_object(df: DataFrame, text: str, out: str) -> DataFrame:
     ).drop(parsed)
 
 
+def with_parsed(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Adds parse results as columns produced by a one-row generator.
+
+    Predicates on generated columns stay above the generator, so a later filter on a
+    parsed field (including the not-null filters a join infers) is evaluated on the
+    result instead of repeating the whole parse below it.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def field_text(value: Column, key: str) -> Column:
     """A field as report text: strings as given, numbers and booleans as their JSON text,
     objects and arrays as compact JSON, '' when missing or null."""

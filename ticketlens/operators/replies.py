@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import settings
-from ..functions.jsontext import field_text, kind, with_strict_object, with_unwrapped
+from ..functions.jsontext import field_text, kind, with_parsed, with_strict_object, with_unwrapped
 from ..functions.text import trim_ws
 
 ISSUE_FIELDS = (
@@ -60,7 +60,7 @@ def with_analysis_fields(df: DataFrame, reply: str = "reply") -> DataFrame:
         F.lit(False),
     )
     empty_tags = F.array().cast("array<string>")
-    df = df.withColumn("valid", valid)
+    df = with_parsed(df, {"valid": valid})
     return df.select(
         *[c for c in df.columns if not c.startswith("_")],
         F.when(F.col("valid"), F.try_variant_get(summary, "$", "string")).alias("summary"),
@@ -145,7 +145,7 @@ def with_tag_fields(df: DataFrame, reply: str = "reply") -> DataFrame:
     df = df.withColumn("_names", F.try_variant_get("_doc", "$.tag_names", "variant"))
     names = F.col("_names")
     valid = F.coalesce(F.col("_doc").isNotNull() & (names.isNull() | (kind(names) == "STRING")), F.lit(False))
-    df = df.withColumn("valid", valid)
+    df = with_parsed(df, {"valid": valid})
     return df.select(
         *[c for c in df.columns if not c.startswith("_")],
         F.when(F.col("valid"), F.coalesce(F.try_variant_get(names, "$", "string"), F.lit(""))).alias("tag_names"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import settings
-from ..functions.jsontext import is_integer, is_object, single_json_value
+from ..functions.jsontext import is_integer, is_object, single_json_value, with_parsed
 from ..functions.text import clean_message
 
 COMMENT_TYPE = "array<struct<author_id:bigint,body:string>>"
@@ -45,19 +45,23 @@ def parse_export_lines(export: DataFrame, keep_text: bool = False) -> DataFrame:
         .when(~is_integer(F.try_variant_get(doc, "$.id", "variant")), F.lit("missing_id"))
     )
     requester = F.try_variant_get(doc, "$.requester_id", "variant")
-    return (
-        export.select("line_id", "export_file", "line", F.try_parse_json(line).alias("doc"))
-        .withColumn("reason", reason)
-        .select(
-            "line_id", "export_file",
-            (line if keep_text else F.when(F.col("reason").isNotNull(), line)).alias("line"), "reason",
-            F.when(F.col("reason").isNull(), F.try_variant_get(doc, "$.id", "bigint")).alias("ticket_id"),
-            F.when(is_integer(requester), F.try_variant_get(doc, "$.requester_id", "bigint")).alias("requester_id"),
-            F.coalesce(
-                F.transform(F.try_variant_get(doc, "$.comments", "array<variant>"), _comment),
-                F.array().cast(COMMENT_TYPE),
-            ).alias("comments"),
-        )
+    comments = F.coalesce(
+        F.transform(F.try_variant_get(doc, "$.comments", "array<variant>"), _comment),
+        F.array().cast(COMMENT_TYPE),
+    )
+    parsed = with_parsed(
+        export.select("line_id", "export_file", "line", F.try_parse_json(line).alias("doc")),
+        {
+            "reason": reason,
+            "ticket_id": F.when(reason.isNull(), F.try_variant_get(doc, "$.id", "bigint")),
+            "requester_id": F.when(is_integer(requester), F.try_variant_get(doc, "$.requester_id", "bigint")),
+            "comments": comments,
+        },
+    )
+    return parsed.select(
+        "line_id", "export_file",
+        (line if keep_text else F.when(F.col("reason").isNotNull(), line)).alias("line"),
+        "reason", "ticket_id", "requester_id", "comments",
     )
 
 
