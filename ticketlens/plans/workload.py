@@ -61,11 +61,15 @@ class Workload:
 
     @cached_property
     def vips(self) -> DataFrame:
-        return sg.vip_top_k(self.business_revenue, self.vip_count)
+        """The VIP segment, stored once (at most k rows): every later stage that needs
+        it reads the stored rows instead of ranking the businesses again."""
+        return cut_lineage(sg.vip_top_k(self.business_revenue, self.vip_count))
 
     @cached_property
     def segments(self) -> DataFrame:
-        return sg.business_segments(self.t.businesses, self.stored_revenue, self.vips)
+        """One segment per business, stored once: the directory, the role lists and the
+        revenue reports all join it."""
+        return cut_lineage(sg.business_segments(self.t.businesses, self.stored_revenue, self.vips))
 
     # --- directory ------------------------------------------------------------------
     @cached_property
