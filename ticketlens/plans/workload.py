@@ -46,7 +46,7 @@ class Workload:
         the segments both read it, so payments are scanned once for both."""
         if self._revenue_stored:
             return self.revenue
-        return cut_lineage(self.revenue)
+        return cut_lineage(self.revenue, "revenue")
 
     @cached_property
     def business_revenue(self) -> DataFrame:
@@ -63,13 +63,13 @@ class Workload:
     def vips(self) -> DataFrame:
         """The VIP segment, stored once (at most k rows): every later stage that needs
         it reads the stored rows instead of ranking the businesses again."""
-        return cut_lineage(sg.vip_top_k(self.business_revenue, self.vip_count))
+        return cut_lineage(sg.vip_top_k(self.business_revenue, self.vip_count), "vips")
 
     @cached_property
     def segments(self) -> DataFrame:
         """One segment per business, stored once: the directory, the role lists and the
         revenue reports all join it."""
-        return cut_lineage(sg.business_segments(self.t.businesses, self.stored_revenue, self.vips))
+        return cut_lineage(sg.business_segments(self.t.businesses, self.stored_revenue, self.vips), "segments")
 
     # --- directory ------------------------------------------------------------------
     @cached_property

@@ -51,13 +51,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/ticketlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Write `df` to the shared checkpoint folder now and continue from the stored copy.
+def cut_lineage(df, label: str = "stage"):
+    """Write `df` as a table in the shared folder now and continue from the stored copy.
 
     Used where one intermediate feeds several branches of a plan: it is computed once
-    instead of once per branch, and a lost executor never forces recomputing it.
+    (a single job, unlike an unpersisted RDD checkpoint, which computes twice) instead
+    of once per branch, and a lost executor never forces recomputing it.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(f"{shared_dir(df.sparkSession)}/lineage")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
