@@ -72,3 +72,16 @@ def test_links_map_back(spark, base):
     links = ij.link_columns(spark, base)
     back = links.select("ticket_id", rr.id_from_link(F.col("ticket_link")).alias("parsed"))
     assert back.where(~F.col("ticket_id").eqNullSafe(F.col("parsed"))).count() == 0
+
+
+def test_transcript_job_writes_partitions_and_quarantine(spark, base, work_dir):
+    from ticketlens.plans import transcripts as tj
+
+    counts = tj.run_ticket_transcripts(spark, base, work_dir)
+    written = spark.read.parquet(f"{work_dir}/transcripts")
+    expected = tj.build_ticket_transcripts(spark, base)
+    assert rows(written.select(*expected.columns)) == rows(expected)
+    assert counts["quarantined"] == tj.quarantine_ticket_lines(spark, base).count()
+    assert sum(counts["transcripts_saved"].values()) == expected.count()
+    again = tj.run_ticket_transcripts(spark, base, work_dir)
+    assert again == counts

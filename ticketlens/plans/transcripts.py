@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import settings
 from ..operators import tickets as tk
@@ -80,13 +81,18 @@ def match_tickets_to_businesses(spark: SparkSession, base_dir: str, as_of=settin
 def run_ticket_transcripts(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Parse, quarantine, route and write transcripts partitioned by segment.
 
-    Writes `quarantine/` (rejected lines with their text and reason) and `transcripts/`
-    (partitioned by business_type), each replacing earlier output, and returns the rows
-    loaded and saved per segment, counted from what was written.
+    Parses every line once into `parsed_lines/`, then writes `quarantine/` (rejected
+    lines with their text and reason) and `transcripts/` (partitioned by business_type),
+    each replacing earlier output, and returns the rows loaded and saved per segment,
+    counted from what was written.
     """
     w = Workload(spark, base_dir)
-    sinks.write_table(tk.quarantine_ticket_lines(w.t.ticket_export, with_text=True), f"{out_dir}/quarantine")
-    sinks.write_partitioned(w.transcripts, f"{out_dir}/transcripts", "business_type")
+    sinks.write_table(tk.parse_export_lines(w.t.ticket_export), f"{out_dir}/parsed_lines")
+    parsed = spark.read.parquet(f"{out_dir}/parsed_lines")
+    sinks.write_table(parsed.where(F.col("reason").isNotNull()).select("line_id", "export_file", "reason", "line"),
+                      f"{out_dir}/quarantine")
+    tickets = parsed.where(F.col("reason").isNull()).select("line_id", "ticket_id", "requester_id", "comments")
+    sinks.write_partitioned(tk.build_transcripts(tickets, w.first_routes), f"{out_dir}/transcripts", "business_type")
     saved = spark.read.parquet(f"{out_dir}/transcripts")
     loaded = tk.scan_segment_routes(w.t.ticket_routes).groupBy("business_type").count()
     return {
