@@ -147,6 +147,23 @@ def build_directory(segments: DataFrame, businesses: DataFrame, vips: DataFrame,
     )
 
 
+def contact_rows(segments: DataFrame, businesses: DataFrame, roles: DataFrame,
+                 domain_users: DataFrame) -> DataFrame:
+    """The directory's addresses as a long, distinct (business, e-mail) table.
+
+    Main e-mails of every segmented business, member e-mails of vip, verified and
+    previously verified businesses, and VIP domain e-mails: the same addresses as the
+    directory's main_email and role_emails, without building or exploding the arrays.
+    """
+    seg = segments.select("business_id", "business_type", "order_count")
+    main = seg.join(businesses.select("business_id", "email"), "business_id", "inner")
+    members = seg.where(F.col("business_type").isin(*CONTACT_SEGMENTS)).join(
+        roles.select("business_id", F.col("user_email").alias("email")), "business_id", "inner")
+    domain = seg.where(F.col("business_type") == "vip").join(
+        domain_users.select("business_id", "email"), "business_id", "inner")
+    return main.unionByName(members).unionByName(domain).where(F.col("email").isNotNull()).distinct()
+
+
 def contact_email_stats(directory: DataFrame) -> DataFrame:
     """Businesses, total and mean contact e-mails for vip, verified, previously verified;
     all three rows always present, mean 0.0 for an empty segment."""

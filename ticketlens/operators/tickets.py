@@ -220,17 +220,14 @@ def duplicate_ticket_exports(export: DataFrame) -> DataFrame:
     )
 
 
-def requester_routes(tickets: DataFrame, users: DataFrame, directory: DataFrame) -> DataFrame:
-    """Routes tickets to the directory business whose main or role e-mail equals the
+def requester_routes(tickets: DataFrame, users: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Routes tickets to the directory business whose main or contact e-mail equals the
     requester's address exactly; first by segment order, then lowest business id.
 
-    The directory is exploded to a long (e-mail, business) table and equi-joined on the
-    address; a min over (priority, business_id) picks the claimant per ticket.
+    `contacts` is the long (business_id, business_type, order_count, email) table of the
+    directory (see `directory.contact_rows`); it is equi-joined on the address and a min
+    over (priority, business_id) picks the claimant per ticket.
     """
-    contacts = directory.select(
-        "business_id", "business_type", "order_count",
-        F.explode(F.array_distinct(F.concat(F.array("main_email"), "role_emails"))).alias("email"),
-    ).where(F.col("email").isNotNull())
     requests = (
         tickets.select("ticket_id", "requester_id").where(F.col("requester_id").isNotNull())
         .join(users.select(F.col("user_id").alias("requester_id"), "email"), "requester_id", "inner")
@@ -241,7 +238,7 @@ def requester_routes(tickets: DataFrame, users: DataFrame, directory: DataFrame)
         "order_count", F.col("email").alias("requester_email"),
     ))
     return (
-        requests.join(contacts, "email", "inner")
+        requests.join(contacts.where(F.col("email").isNotNull()), "email", "inner")
         .groupBy("ticket_id").agg(best.alias("m"))
         .select("ticket_id", "m.business_id", "m.business_type",
                 F.col("m.order_count").alias("business_order_count"), "m.requester_email")

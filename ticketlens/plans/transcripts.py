@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings
+from ..operators import directory as dr
 from ..operators import tickets as tk
 from ..sources import sinks
 from .workload import Workload
@@ -75,7 +76,8 @@ def build_ticket_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_tickets_to_businesses(spark: SparkSession, base_dir: str, as_of=settings.DEFAULT_AS_OF) -> DataFrame:
     """Route rows produced from the directory: requester e-mail to claiming business."""
     w = Workload(spark, base_dir, as_of)
-    return tk.requester_routes(w.tickets, w.t.users, w.directory)
+    contacts = dr.contact_rows(w.segments, w.t.businesses, w.roles, w.vip_domain_users)
+    return tk.requester_routes(w.tickets, w.t.users, contacts)
 
 
 def run_ticket_transcripts(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
