@@ -20,6 +20,17 @@ def recurring_issues(final_rows: DataFrame) -> DataFrame:
     )
 
 
+def category_share_by_segment(issues: DataFrame) -> DataFrame:
+    """Per segment and issue category: issue rows, distinct tickets, and the category's
+    share of the segment's analysed tickets (placeholder rows count as category '')."""
+    per_category = issues.groupBy("business_type", "category").agg(
+        F.count(F.lit(1)).alias("issues"), F.count_distinct("ticket_id").alias("tickets"))
+    per_segment = issues.groupBy("business_type").agg(F.count_distinct("ticket_id").alias("segment_tickets"))
+    return per_category.join(per_segment, per_category["business_type"].eqNullSafe(per_segment["business_type"])).select(
+        per_category["business_type"], "category", "issues", "tickets",
+        (F.col("tickets") / F.col("segment_tickets")).alias("ticket_share"))
+
+
 def prioritize_issues(final_rows: DataFrame) -> DataFrame:
     """Tags ranked by VIP businesses affected, then by the affected businesses' order sum.
 

@@ -181,6 +181,11 @@ def approx_distinct_tickets_per_tag(spark: SparkSession, base_dir: str, rsd: flo
     )
 
 
+def category_share_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issue categories per segment with their share of the segment's analysed tickets."""
+    return ins.category_share_by_segment(Workload(spark, base_dir).issues)
+
+
 def ticket_load_by_business(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routed tickets and technical issues per business, with its order count."""
     w = Workload(spark, base_dir)

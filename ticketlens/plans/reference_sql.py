@@ -478,6 +478,11 @@ def reply_sql() -> dict[str, str]:
                 + [f"CASE WHEN left({c}, 1) IN ('=', '+', '-', '@') THEN chr(39) || {c} ELSE {c} END AS {c}"
                    for c in ("summary", "raw_discovery_tags", *ISSUE_FIELDS)])
             + " FROM final_rows"),
+        "category_share_by_segment": full + (
+            "SELECT c.business_type, c.category, c.issues, c.tickets, CAST(c.tickets AS DOUBLE) / s.n AS ticket_share "
+            "FROM (SELECT business_type, category, count(*) AS issues, count(DISTINCT ticket_id) AS tickets "
+            "FROM issues GROUP BY ALL) c JOIN (SELECT business_type, count(DISTINCT ticket_id) AS n FROM issues "
+            "GROUP BY ALL) s ON s.business_type IS NOT DISTINCT FROM c.business_type"),
         "scan_taxonomy": ("SELECT tag_name, CAST(i - 1 AS INTEGER) AS pos, phrase FROM taxonomy, "
                           "unnest(raw_tags) WITH ORDINALITY AS u(phrase, i)"),
         "ticket_load_by_business": full + (
