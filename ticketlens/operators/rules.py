@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_phrase
+from ..session import cut_lineage
 
 # Category guide: the five categories and the keywords that point to each.
 CATEGORY_KEYWORDS = {
@@ -87,24 +88,26 @@ def summaries(msgs: DataFrame) -> DataFrame:
 
 def phrase_hits(sent: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """(ticket_id, pos, spos, sentence, phrase, tag_name) for every taxonomy phrase found
-    as a run of words in a merchant sentence."""
+    as a run of words in a merchant sentence.
+
+    Each word position is equi-joined with the phrases that start with that word, and a
+    candidate is kept when the words from that position spell the whole phrase.  Only
+    positions holding a phrase's first word are ever compared, so the work grows with
+    the text, not with text times phrase length.
+    """
     phrases = taxonomy.select("tag_name", F.explode("raw_tags").alias("p")).select(
         "tag_name", F.array_join(F.split(normalize_phrase(F.col("p")), WORD_BREAK), " ").alias("phrase")
-    ).where(F.col("phrase") != "").distinct()
-    longest = phrases.agg(F.max(F.size(F.split("phrase", " ")))).scalar()
+    ).where(F.col("phrase") != "").distinct().select(
+        "tag_name", "phrase", F.split("phrase", " ").alias("pw"))
+    starts = phrases.select("tag_name", "phrase", F.col("pw")[0].alias("word"), F.size("pw").alias("n"))
     words = F.filter(F.split(F.lower(F.col("sentence")), WORD_BREAK), lambda w: w != "")
-    grams = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.col("_n"), F.lit(1))),
-        lambda n: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size("w") - n + 1, F.lit(1))),
-            lambda i: F.array_join(F.slice("w", i, n), " "),
-        ),
-    ))
-    merchant = sent.where(F.col("speaker") == "Merchant").withColumn("w", words).withColumn(
-        "_n", F.least(longest, F.size("w")))
-    found = merchant.select("ticket_id", "pos", "spos", "sentence",
-                            F.explode(F.array_distinct(grams)).alias("phrase")).where(F.col("phrase") != "")
-    return found.join(phrases, "phrase", "inner")
+    merchant = sent.where(F.col("speaker") == "Merchant").withColumn("w", words)
+    positions = merchant.select("ticket_id", "pos", "spos", "sentence", "w",
+                                F.posexplode("w").alias("i", "word"))
+    found = positions.join(starts, "word", "inner").where(
+        F.array_join(F.slice("w", F.col("i") + 1, F.col("n")), " ") == F.col("phrase"))
+    return found.select("ticket_id", "pos", "spos", "sentence", "phrase", "tag_name").dropDuplicates(
+        ["ticket_id", "pos", "spos", "phrase", "tag_name"])
 
 
 def error_code_tags(sent: DataFrame) -> DataFrame:
@@ -167,8 +170,12 @@ def with_resolution(issues: DataFrame, transcripts: DataFrame) -> DataFrame:
 
 
 def rule_replies(transcripts: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """(ticket_id, reply): a JSON reply in the model's structure for every transcript."""
-    per_ticket = transcripts.select("ticket_id", "cleaned_conversation")
+    """(ticket_id, reply): a JSON reply in the model's structure for every transcript.
+
+    The transcripts feed five branches (summary, tags, issues, fixes, advice), so they
+    are stored once first instead of being rebuilt from the export in each branch.
+    """
+    per_ticket = cut_lineage(transcripts.select("ticket_id", "cleaned_conversation"), "rule-transcripts")
     msgs = messages(per_ticket)
     sent = sentences(msgs)
     tags = phrase_hits(sent, taxonomy).select("ticket_id", "pos", F.col("phrase").alias("tag")).unionByName(

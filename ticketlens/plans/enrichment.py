@@ -11,6 +11,7 @@ from ..operators import replies as rp
 from ..operators import report as rr
 from ..operators import rules as ru
 from ..operators import taxonomy as tx
+from ..session import cut_lineage
 from .workload import Workload
 
 
@@ -59,8 +60,9 @@ def analyze_tickets(spark: SparkSession, base_dir: str, model_fn=None, concurren
 
 
 def _rule_parts(spark, base_dir):
+    """The workload and its per-ticket transcripts, stored once for the rule stages."""
     w = Workload(spark, base_dir)
-    return w, w.ticket_transcripts.select("ticket_id", "cleaned_conversation")
+    return w, cut_lineage(w.ticket_transcripts.select("ticket_id", "cleaned_conversation"), "rule-transcripts")
 
 
 def summarize_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
