@@ -14,6 +14,13 @@ def report_tags(final_rows: DataFrame) -> DataFrame:
     return final_rows.select("*", F.explode(names).alias("tag_name"))
 
 
+def recurring_issues_by_month(final_rows: DataFrame, created: DataFrame) -> DataFrame:
+    """Distinct tickets and businesses per standard tag and UTC month of ticket creation."""
+    dated = report_tags(final_rows).join(created, "ticket_id", "left")
+    return dated.groupBy("tag_name", F.trunc(utc_date(F.col("created_at")), "month").alias("month")).agg(
+        F.count_distinct("ticket_id").alias("tickets"), F.count_distinct("business_id").alias("businesses"))
+
+
 def recurring_issues(final_rows: DataFrame) -> DataFrame:
     return report_tags(final_rows).groupBy("tag_name", "category", "business_type").agg(
         F.count_distinct("ticket_id").alias("tickets"), F.count_distinct("business_id").alias("businesses")

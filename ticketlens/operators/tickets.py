@@ -56,15 +56,22 @@ def parse_export_lines(export: DataFrame, keep_text: bool = False) -> DataFrame:
             "ticket_id": F.when(reason.isNull(), F.try_variant_get(doc, "$.id", "bigint")),
             "requester_id": F.when(is_integer(requester), F.try_variant_get(doc, "$.requester_id", "bigint")),
             "comments": comments,
+            "created_at": F.try_to_timestamp(F.try_variant_get(doc, "$.created_at", "string")),
         },
     )
     return parsed.select(
         "line_id", "export_file",
         (line if keep_text else F.when(F.col("reason").isNotNull(), line)).alias("line"),
-        "reason", "ticket_id", "requester_id", "comments",
+        "reason", "ticket_id", "requester_id", "comments", "created_at",
     )
 
 
+def ticket_created(export: DataFrame) -> DataFrame:
+    """Creation time of each accepted ticket (its earliest over repeated exports)."""
+    return parse_export_lines(export).where(F.col("reason").isNull()).groupBy("ticket_id").agg(
+        F.min("created_at").alias("created_at"))
+
+
 def scan_ticket_jsonl(export: DataFrame) -> DataFrame:
     """Accepted tickets: one row per accepted line, comments in array order."""
     return parse_export_lines(export).where(F.col("reason").isNull()).select(

@@ -167,6 +167,12 @@ def recurring_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     return ins.recurring_issues(issue_report_end_to_end(spark, base_dir))
 
 
+def recurring_issues_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct tickets and businesses per standard tag and month the ticket was created."""
+    w = Workload(spark, base_dir)
+    return ins.recurring_issues_by_month(w.final_rows, tk.ticket_created(w.t.ticket_export))
+
+
 def prioritize_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standard tags ranked by VIPs affected, then by affected order volume."""
     return ins.prioritize_issues(issue_report_end_to_end(spark, base_dir))

@@ -478,6 +478,11 @@ def reply_sql() -> dict[str, str]:
                 + [f"CASE WHEN left({c}, 1) IN ('=', '+', '-', '@') THEN chr(39) || {c} ELSE {c} END AS {c}"
                    for c in ("summary", "raw_discovery_tags", *ISSUE_FIELDS)])
             + " FROM final_rows"),
+        "recurring_issues_by_month": full + (
+            "SELECT g.tag_name, CAST(date_trunc('month', c.created_at AT TIME ZONE 'UTC') AS DATE) AS month, "
+            "count(DISTINCT g.ticket_id) AS tickets, count(DISTINCT g.business_id) AS businesses FROM tagged g "
+            "LEFT JOIN (SELECT ticket_id, min(TRY_CAST(json_extract_string(line, '$.created_at') AS TIMESTAMPTZ)) "
+            "AS created_at FROM tickets GROUP BY ticket_id) c ON c.ticket_id = g.ticket_id GROUP BY ALL"),
         "category_share_by_segment": full + (
             "SELECT c.business_type, c.category, c.issues, c.tickets, CAST(c.tickets AS DOUBLE) / s.n AS ticket_share "
             "FROM (SELECT business_type, category, count(*) AS issues, count(DISTINCT ticket_id) AS tickets "
