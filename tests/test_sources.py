@@ -1,4 +1,7 @@
-"""Scans of the raw file formats give the same rows as the table scans."""
+"""Scans of the raw file formats give the same rows as the table scans.
+
+The files written here (ticket lines, route rows, tags, report cells) are made up for the tests.
+"""
 
 import json
 import os
