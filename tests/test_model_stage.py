@@ -60,3 +60,29 @@ def test_rule_outputs_are_consistent(spark, base):
     assert summaries.count() == Workload(spark, base).ticket_transcripts.count()
     outcomes = ej.analyze_tickets(spark, base)
     assert outcomes.where(F.col("status") != "ok").count() == 0
+
+
+def test_rule_tag_agreement_counts_match_brute_force(spark, base):
+    from ticketlens.operators import replies as rp
+    from ticketlens.operators import rules as ru
+    from ticketlens.operators import taxonomy as tx
+
+    w = Workload(spark, base)
+    transcripts = w.ticket_transcripts.select("ticket_id", "cleaned_conversation")
+    rule_log = ru.rule_replies(transcripts, w.t.taxonomy).select(
+        F.col("ticket_id").alias("reply_id"), "ticket_id", F.lit(1).alias("attempt"),
+        F.lit(None).cast("string").alias("call_error"), "reply")
+    rule = {r.ticket_id: set(filter(None, r.subcategory.split(", "))) for r in
+            tx.standardize_tags_by_phrases(rp.parse_analyses(rule_log), w.t.taxonomy).collect()}
+    model = {r.ticket_id: set(filter(None, r.subcategory.split(", "))) for r in
+             tx.standardize_tags_by_phrases(w.chosen, w.t.taxonomy).collect()}
+    shared = {r.ticket_id for r in w.chosen.select("ticket_id").collect()} & \
+        {r.ticket_id for r in transcripts.select("ticket_id").collect()}
+    expected = {}
+    for t in shared:
+        a, b = rule.get(t, set()), model.get(t, set())
+        for tag in a | b:
+            e = expected.setdefault(tag, [0, 0, 0])
+            e[0 if tag in a and tag in b else 1 if tag in a else 2] += 1
+    got = {r.tag_name: [r.agree, r.rule_only, r.model_only] for r in ej.rule_tag_agreement(spark, base).collect()}
+    assert got == expected

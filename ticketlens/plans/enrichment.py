@@ -155,3 +155,42 @@ def run_analysis(spark: SparkSession, base_dir: str, out_dir: str, model_fn=None
         "replies_stored": spark.read.parquet(f"{out_dir}/replies/run_id={run_id}").count(),
         "outcomes": {r["status"]: r["count"] for r in written.groupBy("status").count().collect()},
     }
+
+
+def _standard_tag_rows(chosen: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """(ticket_id, tag_name) of the standard tags the phrase tagger gives each analysis."""
+    tagged = tx.standardize_tags_by_phrases(chosen, taxonomy)
+    return tagged.select("ticket_id", F.explode(F.filter(F.split("subcategory", ", "), lambda n: n != "")).alias(
+        "tag_name"))
+
+
+def rule_tag_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the offline rule backend reproduces the logged model analyses, per tag.
+
+    Over tickets that have both a transcript and a successful logged analysis, both
+    analyses are mapped to standard tags by the phrase tagger; per tag, `agree` counts
+    tickets where both give it, `rule_only` and `model_only` where one does, with the
+    rule backend's precision and recall against the model (NULL when undefined).
+    """
+    w = Workload(spark, base_dir)
+    transcripts = cut_lineage(w.ticket_transcripts.select("ticket_id", "cleaned_conversation"), "rule-transcripts")
+    rule_log = ru.rule_replies(transcripts, w.t.taxonomy).select(
+        F.col("ticket_id").alias("reply_id"), "ticket_id", F.lit(1).alias("attempt"),
+        F.lit(None).cast("string").alias("call_error"), "reply")
+    rule_parsed = rp.parse_analyses(rule_log)
+    both = w.chosen.select("ticket_id").join(rule_parsed.select("ticket_id"), "ticket_id", "inner")
+    rule_tags = _standard_tag_rows(rule_parsed.join(both, "ticket_id", "left_semi"), w.t.taxonomy).withColumn(
+        "by_rule", F.lit(True))
+    model_tags = _standard_tag_rows(w.chosen.join(both, "ticket_id", "left_semi"), w.t.taxonomy).withColumn(
+        "by_model", F.lit(True))
+    pairs = rule_tags.join(model_tags, ["ticket_id", "tag_name"], "full_outer")
+    counts = pairs.groupBy("tag_name").agg(
+        F.count_if(F.col("by_rule") & F.col("by_model")).alias("agree"),
+        F.count_if(F.col("by_rule") & F.col("by_model").isNull()).alias("rule_only"),
+        F.count_if(F.col("by_model") & F.col("by_rule").isNull()).alias("model_only"),
+    )
+    return counts.select(
+        "tag_name", "agree", "rule_only", "model_only",
+        F.try_divide(F.col("agree"), F.col("agree") + F.col("rule_only")).cast("double").alias("precision"),
+        F.try_divide(F.col("agree"), F.col("agree") + F.col("model_only")).cast("double").alias("recall"),
+    )
