@@ -105,10 +105,17 @@ def call_model(requests: DataFrame, model_fn: ModelFn, is_valid: Callable[[str |
     return source.mapInPandas(run, REPLY_LOG_SCHEMA)
 
 
-def as_reply_log(log: DataFrame) -> DataFrame:
-    """Adds reply_id and replied_at so a fresh reply log reads like a logged one."""
+def as_reply_log(log: DataFrame, run_token: str | None = None) -> DataFrame:
+    """Adds reply_id and replied_at so a fresh reply log reads like a logged one.
+
+    reply_id hashes the ticket, the attempt and a token of this run, so replies of
+    different runs (a failed ticket is asked again in a later run) never share an id.
+    """
+    import uuid
+
+    token = run_token or uuid.uuid4().hex
     return log.select(
-        F.xxhash64("ticket_id", "attempt").alias("reply_id"), "ticket_id", "attempt",
+        F.xxhash64("ticket_id", "attempt", F.lit(token)).alias("reply_id"), "ticket_id", "attempt",
         F.current_timestamp().alias("replied_at"), "reply", "call_error",
     )
 

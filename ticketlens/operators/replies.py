@@ -110,7 +110,7 @@ def failed_analyses(outcomes: DataFrame) -> DataFrame:
 def chosen_analyses(parsed: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The chosen (first valid) parsed reply of every ok ticket."""
     ok = outcomes.where(F.col("status") == "ok").select("ticket_id", "reply_id")
-    return parsed.join(ok, ["ticket_id", "reply_id"], "inner")
+    return parsed.where(F.col("valid")).join(ok, ["ticket_id", "reply_id"], "inner")
 
 
 def join_raw_tags(chosen: DataFrame) -> DataFrame:
