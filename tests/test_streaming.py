@@ -46,6 +46,9 @@ def test_reply_stream_handles_late_lower_attempts(spark, base, work_dir):
     jobs.run_analysis_reply_stream(spark, base, f"{work_dir}/out", replies_path=f"{work_dir}/replies/*", max_files=1)
     expected = Workload(spark, base).issue_rows
     assert rows(jobs.read_stream_issue_rows(spark, f"{work_dir}/out")) == rows(expected)
+    count = jobs.compact_stream_output(spark, f"{work_dir}/out", "issues", ["ticket_id"], f"{work_dir}/compact")
+    compacted = spark.read.parquet(f"{work_dir}/compact").select(*expected.columns)
+    assert count == expected.count() and rows(compacted) == rows(expected)
 
 
 def test_paid_totals_stream_counts_late_rows(spark, base, work_dir):

@@ -167,3 +167,12 @@ def paid_totals(payments: DataFrame) -> DataFrame:
         .groupBy("business_id", utc_date(F.col("created_at")).alias("day"))
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount_eur").cast("decimal(28,2)").alias("amount_eur"))
     )
+
+
+def compact_stream_output(spark: SparkSession, out_dir: str, table: str, keys: list[str], target: str) -> int:
+    """Write the current rows of a merge-on-read stream output (`issues` or `totals`) to
+    `target` as one table, so readers no longer merge batch folders; returns its rows.
+    The batch folders are left in place for the running stream."""
+    current = _latest_per_key(spark.read.parquet(f"{out_dir}/{table}"), keys)
+    current.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).count()
