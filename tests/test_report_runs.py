@@ -85,3 +85,13 @@ def test_transcript_job_writes_partitions_and_quarantine(spark, base, work_dir):
     assert sum(counts["transcripts_saved"].values()) == expected.count()
     again = tj.run_ticket_transcripts(spark, base, work_dir)
     assert again == counts
+
+
+def test_staged_run_on_dirty_tables(spark, data_dir, work_dir):
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no dirty tables")
+    ij.run_issue_report(spark, odd, work_dir)
+    assert rows(ij.read_final_report(spark, work_dir)) == rows(ij.issue_report_end_to_end(spark, odd))
+    quarantined = spark.read.parquet(f"{work_dir}/quarantine")
+    assert quarantined.where(F.col("line").isNull() | F.col("reason").isNull()).count() == 0
