@@ -95,3 +95,12 @@ def test_staged_run_on_dirty_tables(spark, data_dir, work_dir):
     assert rows(ij.read_final_report(spark, work_dir)) == rows(ij.issue_report_end_to_end(spark, odd))
     quarantined = spark.read.parquet(f"{work_dir}/quarantine")
     assert quarantined.where(F.col("line").isNull() | F.col("reason").isNull()).count() == 0
+
+
+def test_resume_job_appends_only_new_tickets(spark, base, work_dir):
+    first = ij.run_resume_issue_extraction(spark, base, work_dir)
+    stored = sinks.read_runs(spark, f"{work_dir}/issues", ij.ISSUE_TABLE_SCHEMA)
+    assert rows(stored) == rows(ij.resume_issue_extraction(spark, base))
+    assert first["report_rows_quarantined"] == ij.scan_report_csv(spark, base).where("quarantined").count()
+    again = ij.run_resume_issue_extraction(spark, base, work_dir)
+    assert again["issue_rows_added"] == 0

@@ -292,3 +292,25 @@ def issue_report_staged(spark: SparkSession, base_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "issue-report")
     run_issue_report(spark, base_dir, out_dir)
     return read_final_report(spark, out_dir)
+
+
+def run_resume_issue_extraction(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
+    """Resume extraction after a stop, against an earlier report export.
+
+    Reads the earlier report once and stores its parsed rows; rows whose ticket cell has
+    no id go to `report_quarantine/`; issue rows of tickets not already reported are
+    appended as one committed run of `issues/`, skipping tickets an earlier resume
+    already wrote.
+    """
+    w = Workload(spark, base_dir)
+    sinks.write_table(rr.scan_report_rows(w.t.prior_report), f"{out_dir}/prior_report")
+    prior = spark.read.parquet(f"{out_dir}/prior_report")
+    sinks.write_table(prior.where(F.col("quarantined")), f"{out_dir}/report_quarantine")
+    done = prior.where(~F.col("quarantined")).select("ticket_id").distinct()
+    written = sinks.read_runs(spark, f"{out_dir}/issues", ISSUE_TABLE_SCHEMA).select("ticket_id").distinct()
+    new_rows = rr.without_processed(rr.without_processed(w.issues, done), written).select(*rr.ISSUE_ROW_COLUMNS)
+    run_id = sinks.append_run(new_rows, f"{out_dir}/issues")
+    return {
+        "report_rows_quarantined": spark.read.parquet(f"{out_dir}/report_quarantine").count(),
+        "issue_rows_added": spark.read.parquet(f"{out_dir}/issues/run_id={run_id}").count(),
+    }
