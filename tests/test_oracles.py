@@ -10,12 +10,13 @@ import duckdb
 import pytest
 
 from ticketlens.plans import directory as dj
+from ticketlens.plans import enrichment as ej
 from ticketlens.plans import reference_sql
 from ticketlens.plans import issues as ij
 from ticketlens.plans import transcripts as tj
 from ticketlens.streaming import jobs as sj
 
-JOBS = {name: next(getattr(m, name) for m in (dj, tj, ij, sj) if hasattr(m, name))
+JOBS = {name: next(getattr(m, name) for m in (dj, tj, ij, ej, sj) if hasattr(m, name))
         for name in reference_sql.all_sql()}
 
 

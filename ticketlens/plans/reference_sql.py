@@ -10,6 +10,7 @@ from __future__ import annotations
 from .. import settings
 from ..functions.text import WHITESPACE
 from ..functions.time import window_start
+from ..operators.enrich import ANALYSIS_PROMPT_HEAD, ANALYSIS_PROMPT_TAIL
 from ..operators.replies import ISSUE_FIELDS
 
 
@@ -483,6 +484,11 @@ def reply_sql() -> dict[str, str]:
             "count(DISTINCT g.ticket_id) AS tickets, count(DISTINCT g.business_id) AS businesses FROM tagged g "
             "LEFT JOIN (SELECT ticket_id, min(TRY_CAST(json_extract_string(line, '$.created_at') AS TIMESTAMPTZ)) "
             "AS created_at FROM tickets GROUP BY ticket_id) c ON c.ticket_id = g.ticket_id GROUP BY ALL"),
+        "analysis_prompts": full + (
+            f"SELECT t.ticket_id, {_sql_string(ANALYSIS_PROMPT_HEAD)} || t.cleaned_conversation || "
+            f"{_sql_string(ANALYSIS_PROMPT_TAIL)} AS prompt FROM (SELECT ticket_id, cleaned_conversation FROM ("
+            "SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY line_id) AS rn FROM transcripts) "
+            "WHERE rn = 1) t WHERE t.ticket_id NOT IN (SELECT ticket_id FROM processed)"),
         "category_share_by_segment": full + (
             "SELECT c.business_type, c.category, c.issues, c.tickets, CAST(c.tickets AS DOUBLE) / s.n AS ticket_share "
             "FROM (SELECT business_type, category, count(*) AS issues, count(DISTINCT ticket_id) AS tickets "
