@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm import near_duplicates as near
-from ticketlens.llm import fingerprints, mixing, personal_data, quality, secrets
+from ticketlens.llm import training_order as order
+from ticketlens.llm import fingerprints, language_id, mixing, personal_data, quality, secrets
+from ticketlens.session import new_run_dir
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -42,3 +47,19 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
 def paragraph_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprints of every document and of an edited text, with their likeness."""
     return fingerprints.edited_fingerprints(documents(spark, base))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = documents(spark, base)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = language_id.fit_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, model, keep=[held_out.alias("held_out")])
+
+
+def training_order(spark: SparkSession, base: str) -> DataFrame:
+    """Every token sequence of the corpus in training order, read back from the shards written for it."""
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    path = new_run_dir(spark, "training-order")
+    order.write_training_order(documents(spark, base), ranks, path)
+    return order.read_training_order(spark, path)
