@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm import near_duplicates as near
 from ticketlens.llm import training_order as order
-from ticketlens.llm import fingerprints, language_id, mixing, personal_data, quality, secrets
+from ticketlens.llm import fingerprints, language_id, mixing, personal_data, quality, secrets, segmentation
 from ticketlens.session import new_run_dir
 
 
@@ -18,6 +18,11 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+def piece_model() -> bytes:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
 def line_first_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality measures and the verdict for every document."""
     return quality.measure_quality(documents(spark, base))
@@ -63,3 +68,8 @@ def training_order(spark: SparkSession, base: str) -> DataFrame:
     path = new_run_dir(spark, "training-order")
     order.write_training_order(documents(spark, base), ranks, path)
     return order.read_training_order(spark, path)
+
+
+def sampled_segmentations(spark: SparkSession, base: str) -> DataFrame:
+    """Two different sampled SentencePiece segmentations of every document."""
+    return segmentation.sample_segmentations(documents(spark, base), piece_model())

@@ -27,6 +27,7 @@ from ticketlens.llm.textbytes import TextBatch, mix, small_batches
 SCHEMA = "doc_id long, segmentations array<struct<ids: binary, log_prob: double, inclusion: double>>"
 BYTE_RANK = 100_000  # a byte piece is as likely as a piece of this rank
 TABLE_BITS = 20
+SLICE_BYTES = 4 << 20  # larger slices repeat more of their words
 
 
 class Vocabulary:
@@ -42,17 +43,22 @@ class Vocabulary:
         self.pieces = [reader.id_to_piece(i).replace("▁", " ").encode() for i in ids]
         self.bytes = np.array([reader.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.text = {**dict(zip(ids, self.pieces, strict=True)), **{int(i): bytes([b]) for b, i in enumerate(self.bytes)}}
-        batch = TextBatch(pa.array([p.decode() for p in self.pieces]))
+        # Every beginning of a piece has an entry, so a search stops where no piece goes on.
+        starts = sorted({p[:n] for p in self.pieces for n in range(1, len(p) + 1)})
+        batch = TextBatch(pa.array(starts, pa.binary()).view(pa.string()))
         hashes = batch.hashes(batch.offsets[:-1], batch.offsets[1:])
         order = np.argsort(hashes)
-        self.hashes, self.ids = np.append(hashes[order], ~np.uint64(0)), np.append(np.array(ids)[order], 0)
+        self.hashes = np.append(hashes[order], ~np.uint64(0))
+        place = {p: i for i, p in enumerate(self.pieces)}
+        which = np.array([place.get(starts[i], -1) for i in order] + [-1])
         ranks = np.argsort(np.argsort([-reader.get_score(i) for i in ids], kind="stable"), kind="stable")
-        self.logs = np.append(-np.log(ranks[order] + 2.0), 0)
+        self.ids = np.where(which >= 0, np.array(ids)[which], -1)
+        self.logs = -np.log(ranks[which] + 2.0)
         self.longest = max(map(len, self.pieces))
         self.first = np.searchsorted(self.hashes, np.arange(1 << TABLE_BITS, dtype=np.uint64) << np.uint64(64 - TABLE_BITS))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each hash in the vocabulary, or -1."""
+        """The place of each hash among the beginnings of pieces, or -1."""
         at = self.first[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
         for _ in range(8):  # pieces whose hashes share their first bits
             later = np.flatnonzero(self.hashes[at] < hashes)
@@ -82,11 +88,13 @@ class Lattice:
             if not len(at):
                 break
             piece = vocabulary.find(words.hashes(at, at + length))
-            hit = piece >= 0
+            at, piece = at[piece >= 0], piece[piece >= 0]
+            hit = vocabulary.ids[piece] >= 0
             starts.append(at[hit])
             stops.append(at[hit] + length)
             found.append(piece[hit])
-            single[at[hit & (width[at] == length)]] = True
+            if length <= 4:
+                single[at[hit & (width[at] == length)]] = True
         character = np.cumsum(lead) - 1
         raw = np.flatnonzero(~single[place[lead]][character]) if len(place) else place
         start, stop = np.concatenate([*starts, raw]), np.concatenate([*stops, raw + 1])
@@ -108,6 +116,7 @@ class Lattice:
             nodes = self.start[edges]
             groups = np.flatnonzero(np.diff(nodes, prepend=-1))
             ahead[nodes[groups]] = np.logaddexp.reduceat(log[edges] + ahead[self.stop[edges]], groups)
+        self.is_last = stop == ends[start]
         self.log = np.minimum(log + ahead[self.stop] - ahead[self.start], 0.0)  # given the edge's start
         chance = np.cumsum(np.exp(self.log))
         self.first = np.searchsorted(self.start, np.arange(len(ahead) + 1))
@@ -117,11 +126,12 @@ class Lattice:
         """An edge from each node, by its probability."""
         low, high = self.first[nodes], self.first[nodes + 1]
         total = self.before[low] + chance * (self.before[high] - self.before[low])
-        edge = low.copy()
-        going = np.flatnonzero((edge < high - 1) & (self.before[edge + 1] <= total))
+        edge = high - 1  # the longest piece, mostly the likeliest
+        going = np.flatnonzero((edge > low) & (self.before[edge] > total))
         while len(going):
-            edge[going] += 1
-            going = going[(edge[going] < high[going] - 1) & (self.before[edge[going] + 1] <= total[going])]
+            edge[going] -= 1
+            at = edge[going]
+            going = going[(at > low[going]) & (self.before[at] > total[going])]
         return edge
 
     def walk(self, nodes: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,45 +170,80 @@ def _rest(log: np.ndarray) -> np.ndarray:
         return np.log(np.where(rest > 1e-12, rest, 0.0))
 
 
-def sample(lattice: Lattice, words: np.ndarray, seed: int, k: int) -> list[tuple[np.ndarray, float, float]]:
-    """Up to k different segmentations of a text, given its words' numbers in the lattice.
+class Search:
+    """The search for one text's segmentations; `words` are its words' numbers in the lattice.
 
-    Returns (piece ids, log-probability, inclusion probability), in the order of their perturbed values.
+    Each found path leaves the parts of the space that part from it at one of its pieces. `barred` are
+    the edges that earlier paths took where this path left them.
     """
-    ends, found, parts = lattice.end[words], [], []
-    seeds = lambda salt, n: mix(np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((seed + salt * 0xD1B54A32D192ED03) & (1 << 64) - 1))
-    path, counts = lattice.walk(lattice.begin[words], ends, seeds(1, len(words)))
-    value, barred, left_at = float(_gumbel(seeds(2, 1))[0]), [], 0
-    while True:
+
+    def __init__(self, lattice: Lattice, words: np.ndarray, seed: int):
+        self.lattice, self.words, self.seed = lattice, words, seed & (1 << 64) - 1
+        self.value = float(_gumbel(self.seeds(2, 1))[0])
+        self.found, self.parts = [], []
+        self.head, self.barred, self.word = np.zeros(0, np.int64), [], 0
+        self.nodes = lattice.begin[words]
+
+    def seeds(self, salt: int, n: int) -> np.ndarray:
+        return mix(np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((self.seed + salt * 0xD1B54A32D192ED03) & (1 << 64) - 1))
+
+    def add(self, tail: np.ndarray) -> None:
+        """Complete the present path and find the best part that is left."""
+        lattice, left_at = self.lattice, max(len(self.head) - 1, 0)
+        path = np.concatenate((self.head, tail))
         logs = lattice.log[path]
         before = np.concatenate(([0.0], np.cumsum(logs)))
-        found.append((path, before[-1], value))
+        self.found.append((path, float(before[-1])))
         rest = _rest(logs)
-        if barred:  # several ways have left the lattice at this node
-            gone = sum(np.exp(lattice.log[e]) for e in [*barred, path[left_at]])
+        if self.barred:  # several ways have left the lattice at this node
+            gone = sum(np.exp(lattice.log[e]) for e in [*self.barred, path[left_at]])
             rest[left_at] = np.log(1 - gone) if gone < 1 - 1e-12 else -np.inf
-        values = _below(value, before[:-1] + rest, seeds(3 * len(found), len(path)))
+        values = _below(self.value, before[:-1] + rest, self.seeds(3 * len(self.found), len(path)))
         values[:left_at] = -np.inf  # these parts belong to the path that this one left
-        parts.append((values, path, np.repeat(np.arange(len(words)), counts), barred, left_at))
-        best = max(range(len(parts)), key=lambda i: parts[i][0].max(initial=-np.inf))
-        value = float(parts[best][0].max(initial=-np.inf))
-        if len(found) == k or value == -np.inf:
-            break
-        values, old, owner, old_barred, old_left = parts[best]
-        left_at = int(values.argmax())
-        values[left_at] = -np.inf
-        barred = [*(old_barred if left_at == old_left else []), int(old[left_at])]
-        node, word = lattice.start[old[left_at]], int(owner[left_at])
-        edges = np.setdiff1d(np.arange(lattice.first[node], lattice.first[node + 1]), barred)
+        self.parts.append((values, path, self.barred, left_at))
+        self.best = max(range(len(self.parts)), key=lambda i: self.parts[i][0].max(initial=-np.inf))
+        self.value = float(self.parts[self.best][0].max(initial=-np.inf))
+
+    def turn(self) -> None:
+        """Leave an earlier path where the best part begins; `nodes` are where words go on from there."""
+        lattice = self.lattice
+        values, old, barred, left_at = self.parts[self.best]
+        at = int(values.argmax())
+        values[at] = -np.inf
+        self.barred = [*(barred if at == left_at else []), int(old[at])]
+        node = lattice.start[old[at]]
+        edges = np.setdiff1d(np.arange(lattice.first[node], lattice.first[node + 1]), self.barred)
         weights = np.cumsum(np.exp(lattice.log[edges]))
-        turn = edges[min(np.searchsorted(weights, (int(seeds(3 * len(found) + 1, 1)[0]) >> 11) / 2.0**53 * weights[-1], "right"), len(edges) - 1)]
-        nodes = np.concatenate(([lattice.stop[turn]], lattice.begin[words[word + 1:]]))
-        more, lengths = lattice.walk(nodes, ends[word:], seeds(3 * len(found) + 2, len(nodes)))
-        path = np.concatenate((old[:left_at], [turn], more))
-        counts = np.concatenate((np.bincount(owner[:left_at], minlength=word + 1)[:word + 1], lengths[1:]))
-        counts[word] += 1 + lengths[0]
-    chance = lambda log: 1.0 if value == -np.inf else float(-np.expm1(-np.exp(min(log - value, 700.0))))
-    return [(lattice.ids[path], float(log), chance(log)) for path, log, _ in found]
+        chance = (int(self.seeds(3 * len(self.found) + 1, 1)[0]) >> 11) / 2.0**53
+        taken = edges[min(np.searchsorted(weights, chance * weights[-1], "right"), len(edges) - 1)]
+        self.word = int(np.count_nonzero(lattice.is_last[old[:at]]))
+        self.head = np.append(old[:at], taken)
+        self.nodes = np.append(lattice.stop[taken], lattice.begin[self.words[self.word + 1:]])
+
+    def results(self) -> list[tuple[np.ndarray, float, float]]:
+        """(piece ids, log-probability, inclusion probability) of each segmentation, best value first."""
+        chance = lambda log: 1.0 if self.value == -np.inf else float(-np.expm1(-np.exp(min(log - self.value, 700.0))))
+        return [(self.lattice.ids[path], log, chance(log)) for path, log in self.found]
+
+
+def sample(lattice: Lattice, texts: list[np.ndarray], seeds: list[int], k: int) -> list[list[tuple[np.ndarray, float, float]]]:
+    """Up to k different segmentations of each text; all texts take their steps together."""
+    searches = [Search(lattice, words, seed) for words, seed in zip(texts, seeds, strict=True)]
+    going = searches
+    for turn in range(k):
+        if turn:
+            going = [s for s in going if s.value > -np.inf]
+            for search in going:
+                search.turn()
+        if not going:
+            break
+        nodes = np.concatenate([s.nodes for s in going])
+        ends = lattice.end[np.concatenate([s.words[s.word:] for s in going])]
+        path, counts = lattice.walk(nodes, ends, np.concatenate([s.seeds(3 * turn + 2, len(s.nodes)) for s in going]))
+        stops = np.concatenate(([0], np.cumsum(counts)))[np.cumsum([0, *(len(s.nodes) for s in going)])]
+        for search, a, b in zip(going, stops[:-1], stops[1:], strict=True):
+            search.add(path[a:b])
+    return [s.results() for s in searches]
 
 
 def _units(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +273,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = 2, seed: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabularies.get(hash(shared.value)) or _vocabularies.setdefault(hash(shared.value), Vocabulary(shared.value))
-        for rows in small_batches(batches):
+        for rows in small_batches(batches, limit=SLICE_BYTES):
             batch = TextBatch(rows.column(1))
             cuts, bounds = _units(batch)
             _, first, which = np.unique(batch.hashes(cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
@@ -236,8 +281,8 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = 2, seed: int =
             words = [raw[a:b] for a, b in zip(cuts[first].tolist(), cuts[first + 1].tolist(), strict=True)]
             lattice = Lattice(TextBatch(pa.array(words, pa.binary()).cast(pa.string())), vocabulary)
             ids, logs, chances, sizes = [], [], [], [0]
-            for doc, a, b in zip(rows.column(0).fill_null(-1).to_pylist(), bounds[:-1], bounds[1:], strict=True):
-                found = sample(lattice, which[a:b], seed * 0x9E3779B97F4A7C15 + doc * 0xBF58476D1CE4E5B9, k)
+            keys = [seed * 0x9E3779B97F4A7C15 + doc * 0xBF58476D1CE4E5B9 for doc in rows.column(0).fill_null(-1).to_pylist()]
+            for found in sample(lattice, [which[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], keys, k):
                 ids += [x.astype("<u2").tobytes() for x, _, _ in found]
                 logs += [x for _, x, _ in found]
                 chances += [x for _, _, x in found]
