@@ -122,3 +122,14 @@ def windows(hashes: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndar
     for i in range(length):
         total = total * np.uint64(_MULTIPLIER) + hashes[i:n + i]
     return mix(total[first]), first
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one occurrence of each different key, and for every key the number of its value."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which

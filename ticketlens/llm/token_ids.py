@@ -13,7 +13,7 @@ import base64
 import numpy as np
 import tiktoken
 
-from ticketlens.llm.textbytes import _IS_SPACE, TextBatch
+from ticketlens.llm.textbytes import _IS_SPACE, TextBatch, distinct
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 4 << 20  # larger slices repeat more of their words
@@ -41,21 +41,23 @@ class WordEncoder:
             _encoders[key] = cls(ranks)
         return _encoders[key]
 
-    def _tokens_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all words in one array, and how many each has.
+    def _tokens_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words in one array, and for each word where they start and how many it has.
 
         Words that start with a space are encoded in one call: the split pattern parts them there.
         """
-        joined = [i for i, word in enumerate(words) if word[0] == 32 and len(word) > 1 and not _IS_SPACE[word[1]]]
-        alone = sorted(set(range(len(words))) - set(joined))
-        tokens = np.array(self.coder.encode_ordinary(b"".join([words[i] for i in joined]).decode()), np.uint16)
-        stops = np.searchsorted(np.cumsum(self.token_bytes[tokens]), np.cumsum([len(words[i]) for i in joined]), "left") + 1 if joined else np.zeros(0, np.int64)
-        others = [self.coder.encode_ordinary(words[i].decode()) for i in alone]
-        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        sizes[joined], starts[joined] = np.diff(stops, prepend=0), np.concatenate(([0], stops))[:len(joined)]
-        sizes[alone] = [len(x) for x in others]
-        starts[alone] = len(tokens) + np.cumsum(sizes[alone]) - sizes[alone]
-        return np.concatenate((tokens, np.array([t for x in others for t in x], np.uint16))), np.stack((starts, sizes))
+        raw = data.tobytes()
+        spaced = (data[starts] == 32) & (ends - starts > 1)
+        spaced[spaced] = ~_IS_SPACE[data[starts[spaced] + 1]]
+        joined = b"".join([raw[a:b] for a, b in zip(starts[spaced].tolist(), ends[spaced].tolist(), strict=True)])
+        tokens = np.array(self.coder.encode_ordinary(joined.decode()), np.uint16)
+        stops = np.searchsorted(np.cumsum(self.token_bytes[tokens]), np.cumsum((ends - starts)[spaced])) + 1
+        others = [self.coder.encode_ordinary(raw[a:b].decode()) for a, b in zip(starts[~spaced].tolist(), ends[~spaced].tolist(), strict=True)]
+        places = np.zeros((2, len(starts)), np.int64)
+        places[1, spaced], places[1, ~spaced] = np.diff(stops, prepend=0), [len(x) for x in others]
+        places[0, spaced] = stops - places[1, spaced]
+        places[0, ~spaced] = len(tokens) + np.cumsum(places[1, ~spaced]) - places[1, ~spaced]
+        return np.concatenate((tokens, np.array([t for x in others for t in x], np.uint16))), places
 
     def _cut(self, batch: TextBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens of the different words, where they lie, and the number of the word at every place."""
@@ -69,9 +71,8 @@ class WordEncoder:
         border[gap[data[gap - 1] == 32]] = False  # the space belongs to the word
         border[bounds], border[gap - 1] = True, True
         cuts = np.flatnonzero(border)
-        _, first, which = np.unique(batch.hashes(cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        tokens, places = self._tokens_of([raw[a:b] for a, b in zip(cuts[first].tolist(), cuts[first + 1].tolist(), strict=True)])
+        first, which = distinct(batch.hashes(cuts[:-1], cuts[1:]))
+        tokens, places = self._tokens_of(data, cuts[first], cuts[first + 1])
         places = np.concatenate((places, [[len(tokens)], [1]]), 1)  # the end token
         return np.append(tokens, np.uint16(self.end)), places, np.insert(which, np.searchsorted(cuts, bounds[1:]), len(first))
 
