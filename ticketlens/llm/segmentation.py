@@ -22,12 +22,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.textbytes import TextBatch, mix, small_batches
+from ticketlens.llm.textbytes import TextBatch, distinct, mix, small_batches
 
 SCHEMA = "doc_id long, segmentations array<struct<ids: binary, log_prob: double, inclusion: double>>"
 BYTE_RANK = 100_000  # a byte piece is as likely as a piece of this rank
 TABLE_BITS = 20
-SLICE_BYTES = 4 << 20  # larger slices repeat more of their words
+SLICE_BYTES = 3 << 20  # larger slices repeat more of their words
 
 
 class Vocabulary:
@@ -76,8 +76,9 @@ class Lattice:
 
     def __init__(self, words: TextBatch, vocabulary: Vocabulary):
         ends = np.repeat(words.offsets[1:], np.diff(words.offsets))
-        place = np.arange(len(words.data))
-        shift = np.repeat(np.arange(words.size), np.diff(words.offsets))
+        ends = ends.astype(np.int32)  # a batch is far below 2 GB
+        place = np.arange(len(words.data), dtype=np.int32)
+        shift = np.repeat(np.arange(words.size, dtype=np.int32), np.diff(words.offsets))
         lead = (words.data & 0xC0) != 0x80
         starts, stops, found = [], [], []
         at = place[lead]
@@ -96,9 +97,9 @@ class Lattice:
             if length <= 4:
                 single[at[hit & (width[at] == length)]] = True
         character = np.cumsum(lead) - 1
-        raw = np.flatnonzero(~single[place[lead]][character]) if len(place) else place
+        raw = np.flatnonzero(~single[place[lead]][character]).astype(np.int32) if len(place) else place
         start, stop = np.concatenate([*starts, raw]), np.concatenate([*stops, raw + 1])
-        piece = np.concatenate([*found, np.full(len(raw), -1)]).astype(np.int64)
+        piece = np.concatenate([*found, np.full(len(raw), -1)]).astype(np.int32)
         order = np.argsort(start, kind="stable")
         start, stop, piece = start[order], stop[order], piece[order]
         self.ids = np.where(piece >= 0, vocabulary.ids[piece], vocabulary.bytes[words.data[start]]).astype(np.uint16)
@@ -109,7 +110,7 @@ class Lattice:
         # From the ends of words backwards: the log-probability of all ways to go on from a node.
         ahead = np.zeros(len(place) + words.size + 1)
         left = ends[start] - start
-        order = np.argsort(left, kind="stable")
+        order = np.argsort(left.astype(np.int16) if left.max(initial=0) < 1 << 15 else left, kind="stable")  # small numbers sort by radix
         bounds = np.flatnonzero(np.diff(left[order], prepend=-1))
         for a, b in zip(bounds, [*bounds[1:], len(order)], strict=True):
             edges = order[a:b]
@@ -118,6 +119,7 @@ class Lattice:
             ahead[nodes[groups]] = np.logaddexp.reduceat(log[edges] + ahead[self.stop[edges]], groups)
         self.is_last = stop == ends[start]
         self.log = np.minimum(log + ahead[self.stop] - ahead[self.start], 0.0)  # given the edge's start
+        self.rest = _rest(self.log)
         chance = np.cumsum(np.exp(self.log))
         self.first = np.searchsorted(self.start, np.arange(len(ahead) + 1))
         self.before = np.concatenate(([0.0], chance))
@@ -159,8 +161,9 @@ def _gumbel(seeds: np.ndarray) -> np.ndarray:
 
 def _below(limit: np.ndarray, log_mass: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The largest perturbed value of parts with these log-probabilities, given that it is below `limit`."""
-    with np.errstate(over="ignore", divide="ignore"):
-        return np.where(log_mass > -np.inf, -np.log(np.exp(-limit) + np.exp(-(log_mass + _gumbel(seeds)))), -np.inf)
+    waits = -np.log(((mix(seeds) >> np.uint64(11)) + 0.5) / 2.0**53)  # exp(-x) of Gumbel numbers x
+    with np.errstate(over="ignore"):
+        return -np.log(np.exp(-limit) + waits * np.exp(-log_mass))
 
 
 def _rest(log: np.ndarray) -> np.ndarray:
@@ -194,7 +197,7 @@ class Search:
         logs = lattice.log[path]
         before = np.concatenate(([0.0], np.cumsum(logs)))
         self.found.append((path, float(before[-1])))
-        rest = _rest(logs)
+        rest = lattice.rest[path]
         if self.barred:  # several ways have left the lattice at this node
             gone = sum(np.exp(lattice.log[e]) for e in [*self.barred, path[left_at]])
             rest[left_at] = np.log(1 - gone) if gone < 1 - 1e-12 else -np.inf
@@ -276,7 +279,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = 2, seed: int =
         for rows in small_batches(batches, limit=SLICE_BYTES):
             batch = TextBatch(rows.column(1))
             cuts, bounds = _units(batch)
-            _, first, which = np.unique(batch.hashes(cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
+            first, which = distinct(batch.hashes(cuts[:-1], cuts[1:]))
             raw = batch.data.tobytes()
             words = [raw[a:b] for a, b in zip(cuts[first].tolist(), cuts[first + 1].tolist(), strict=True)]
             lattice = Lattice(TextBatch(pa.array(words, pa.binary()).cast(pa.string())), vocabulary)
