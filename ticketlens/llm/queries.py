@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm import near_duplicates as near
 from ticketlens.llm import training_order as order
-from ticketlens.llm import fingerprints, language_id, mixing, personal_data, quality, secrets, segmentation
+from ticketlens.llm import fingerprints, language_id, long_repeats, mixing, personal_data, quality, secrets, segmentation
 from ticketlens.session import new_run_dir
 
 
@@ -73,3 +73,8 @@ def training_order(spark: SparkSession, base: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, base: str) -> DataFrame:
     """Two different sampled SentencePiece segmentations of every document."""
     return segmentation.sample_segmentations(documents(spark, base), piece_model())
+
+
+def long_repeat_removal(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a hash of the rest."""
+    return long_repeats.remove_long_repeats(documents(spark, base)).drop("kept")
