@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.textbytes import TextBatch, distinct, small_batches
+from ticketlens.llm.textbytes import TextBatch, distinct, mix, small_batches
 from ticketlens.session import cut_lineage
 
 LENGTH, GRAM = 50, 20
@@ -91,6 +91,13 @@ def _by_document(docs: np.ndarray, places: np.ndarray, sure: np.ndarray) -> pa.R
     return pa.RecordBatch.from_arrays([pa.array(docs[begins]), cut(sure), cut(~sure)], ["doc_id", "sure", "open"])
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The findings of all tasks for this task's documents, one row for each document."""
+    _, sure, docs, places = _gather(batches)
+    if len(docs):
+        yield _by_document(docs, places, sure == 1)
+
+
 def _record(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in small_batches(batches):
@@ -102,23 +109,25 @@ def _record(buckets: int):
     return run
 
 
-def _compare_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, wholes, docs, places = _gather(batches)
-    if not len(keys):
-        return
-    one, whole = distinct(wholes)
-    earliest = _least(docs, whole, len(one))
-    some, anchor = distinct(keys)
-    low, high = _least(docs, anchor, len(some)), -_least(-docs, anchor, len(some))
-    kinds = np.bincount(anchor[one], minlength=len(some))
-    sure = earliest[whole] < docs
-    matter = sure | ((kinds > 1) & (low < high))[anchor]
-    if matter.any():
-        yield _by_document(docs[matter], places[matter], sure[matter])
+def _compare_records(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, wholes, docs, places = _gather(batches)
+        if not len(keys):
+            return
+        one, whole = distinct(wholes)
+        earliest = _least(docs, whole, len(one))
+        some, anchor = distinct(keys)
+        low, high = _least(docs, anchor, len(some)), -_least(-docs, anchor, len(some))
+        kinds = np.bincount(anchor[one], minlength=len(some))
+        sure = earliest[whole] < docs
+        matter = sure | ((kinds > 1) & (low < high))[anchor]
+        if matter.any():
+            yield _by_bucket(buckets, mix(docs[matter].astype(np.uint64)), sure[matter].astype(np.uint64), docs[matter], places[matter])
+    return run
 
 
 def _spans(lists: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(x or ()), np.int64) for x in lists.to_pylist()]
+    return [np.frombuffer(x or b"", np.int64) for x in lists.to_pylist()]
 
 
 def _single(buckets: int):
@@ -137,14 +146,16 @@ def _single(buckets: int):
     return run
 
 
-def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, _, docs, places = _gather(batches)
-    if not len(keys):
-        return
-    some, which = distinct(keys)
-    gone = _least(docs, which, len(some))[which] < docs
-    if gone.any():
-        yield _by_document(docs[gone], places[gone], np.ones(int(gone.sum()), bool))
+def _compare_strings(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, _, docs, places = _gather(batches)
+        if not len(keys):
+            return
+        some, which = distinct(keys)
+        gone = _least(docs, which, len(some))[which] < docs
+        if gone.any():
+            yield _by_bucket(buckets, mix(docs[gone].astype(np.uint64)), np.ones(int(gone.sum()), np.uint64), docs[gone], places[gone])
+    return run
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,10 +186,10 @@ def remove_long_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = lambda records: records.repartitionById(buckets, F.col("bucket"))
-    gathered = lambda found: found.groupBy("doc_id").agg(F.collect_list("sure").alias("sure"), F.collect_list("open").alias("open"))
+    by_document = lambda findings: dealt(findings).mapInArrow(_unpack, PLACES)
 
-    found = cut_lineage(gathered(dealt(docs.mapInArrow(_record(buckets), RECORDS)).mapInArrow(_compare_records, PLACES)), "repeats")
+    found = cut_lineage(by_document(dealt(docs.mapInArrow(_record(buckets), RECORDS)).mapInArrow(_compare_records(buckets), RECORDS)), "repeats")
     asked = docs.join(found.select("doc_id", "open"), "doc_id")
-    more = gathered(dealt(asked.mapInArrow(_single(buckets), RECORDS)).mapInArrow(_compare_strings, PLACES)).select("doc_id", F.col("sure").alias("more"))
+    more = by_document(dealt(asked.mapInArrow(_single(buckets), RECORDS)).mapInArrow(_compare_strings(buckets), RECORDS)).select("doc_id", F.col("sure").alias("more"))
     return docs.join(found.select("doc_id", "sure"), "doc_id", "left").join(more, "doc_id", "left") \
         .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
