@@ -1,6 +1,6 @@
 """Strict JSON checks and the unwrapping of logged model replies.
 
-`try_parse_json` rejects single quotes, NaN, leading zeros and duplicate keys, but it
+`try_parse_json` rejects single quotes, NaN, leading zeros, but it
 stops after the first value and ignores whatever follows.  `single_json_value` closes
 that gap without leaving the JVM: a text holding exactly one JSON value gives an array of
 length 1 when wrapped as '[t]' and of length 2 as '[t,0]'.  Trailing text either breaks
@@ -22,8 +22,8 @@ def single_json_value(text: Column, parsed: Column | None = None) -> Column:
     """True when `text`, outer JSON white space aside, is exactly one strict JSON value.
 
     `parsed` is the text's `try_parse_json`, when the caller already has it as a column;
-    it supplies the strictness (no single quotes, unescaped control characters, NaN,
-    leading zeros or repeated keys), the two array lengths the 'nothing follows' part.
+    it supplies the strictness (no single quotes, unescaped control characters, NaN or
+    leading zeros), the two array lengths the 'nothing follows' part.
     """
     parsed = F.try_parse_json(text) if parsed is None else parsed
     one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
@@ -46,7 +46,9 @@ def is_integer(value: Column) -> Column:
 
 def with_strict_object(df: DataFrame, text: str, out: str) -> DataFrame:
     """Adds column `out`: `text` parsed as a variant when it is exactly one strict JSON
-    object, else NULL.  The parse is its own column, so it is evaluated once."""
+    object, else NULL.  The parse is its own column, so it is evaluated once.  Where a key
+    is repeated, its last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = f"_{out}_parsed"
     return df.withColumn(parsed, F.try_parse_json(F.col(text))).withColumn(
         out, F.when(single_json_value(F.col(text), F.col(parsed)) & is_object(F.col(parsed)), F.col(parsed))

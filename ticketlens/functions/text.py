@@ -17,10 +17,8 @@ def _char_class(chars: str) -> str:
 WS_CLASS = _char_class(WHITESPACE)
 WS_NO_NEWLINE_CLASS = _char_class(WHITESPACE.replace("\n", ""))
 
-# A newline, then any white space, then a newline, as one longest run.  Written as a
-# newline followed by repeated (non-newline white space, newline) groups with a
-# possessive inner run, so long white space runs are matched in linear time.
-NEWLINE_RUN = "\\n(?:" + WS_NO_NEWLINE_CLASS + "*+\\n)+"
+# A newline, then any white space, then a newline, as one longest run.
+NEWLINE_RUN = "\\n" + WS_CLASS + "*\\n"
 
 # A tag: '<', one or more characters other than '>', then '>'.
 TAG = "<[^>]+>"

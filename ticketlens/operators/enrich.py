@@ -73,6 +73,17 @@ def call_model(requests: DataFrame, model_fn: ModelFn, is_valid: Callable[[str |
     `concurrency`, when given, is the number of partitions and so of parallel callers.
     """
 
+    def ask(prompts: list[str]) -> list:
+        """A reply or an error for each prompt; a failing call is halved until the bad prompt stands alone."""
+        try:
+            replies = list(model_fn(prompts))
+            if len(replies) != len(prompts):
+                raise ValueError("model returned a different number of replies")
+            return replies
+        except Exception as error:
+            half = len(prompts) // 2
+            return ask(prompts[:half]) + ask(prompts[half:]) if half else [error]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, prompts = batch["ticket_id"].tolist(), batch["prompt"].tolist()
@@ -80,12 +91,7 @@ def call_model(requests: DataFrame, model_fn: ModelFn, is_valid: Callable[[str |
             for attempt in range(1, max_attempts + 1):
                 if not pending:
                     break
-                try:
-                    replies = list(model_fn([prompts[i] for i in pending]))
-                    if len(replies) != len(pending):
-                        raise ValueError("model returned a different number of replies")
-                except Exception as error:  # a failed call fails only this attempt
-                    replies = [error] * len(pending)
+                replies = ask([prompts[i] for i in pending])
                 retry = []
                 for i, reply in zip(pending, replies):
                     if isinstance(reply, BaseException) or reply is None:
@@ -129,13 +135,9 @@ mistakes made by the merchant's own customer when support explained how to get a
 and, unless a fault in the platform caused them, pending verification, suspended orders,
 documents the customer has not sent, and bank withdrawals that are merely late.
 
-Give each problem one category:
-- Platform Functionality: sign-up, account access, user interface, notifications, reporting, performance
-- Payments & Funds: deposits, withdrawals, refunds, order processing, fiat or crypto conversion
-- KYC & Verification: document submission or rejection, live identity checks, compliance holds,
-  jurisdiction, shareholders
-- API & Integrations: endpoint errors, authentication, callbacks, plugins, SDKs, white-label setups
-- Other: security, missing features
+Give each problem the category of the part of the platform where it must be fixed:
+Platform Functionality, Payments & Funds, KYC & Verification, API & Integrations, or Other
+when it belongs to none of these.
 
 Conversation:
 """

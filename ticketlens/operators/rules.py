@@ -48,9 +48,11 @@ FAULT_WORDS = ["error", "bug", "fault", "outage", "timeout", "crash", "failed"]
 RESOLUTION_PHRASES = ["deployed a fix", "has been fixed", "is fixed", "resolved", "works now", "was released",
                       "payout was released"]
 
+NEGATION = r"(?i)(?<!\p{L})(not|never|cannot|until|once|when|if)(?!\p{L})|n't(?!\p{L})"
+
 ERROR_CODE = r"(?i)\b(?:error|http|status|code)\s*[:#]?\s*[0-9]{3}\b"
 SENTENCE_END = r"(?<=[.!?])\s+"
-QUOTED = r"\"([^\"]{3,200})\""
+QUOTED = r"\"([^\"]{3,})\""
 COMPONENTS = ["callback", "webhook", "plugin", "checkout", "dashboard", "api", "payout", "invoice", "refund",
               "2fa", "login", "export", "sandbox", "settlement"]
 
@@ -62,6 +64,13 @@ def _any_of(col, words):
     return col.rlike(pattern)
 
 
+def _reports_fix(text):
+    """True when a sentence says that the problem is fixed, in whole words and not negated."""
+    phrases = "|".join(w.replace(" ", r"\s+") for w in RESOLUTION_PHRASES)
+    said = rf"(?i)(?<!\p{{L}})({phrases})(?!\p{{L}})"
+    return F.exists(F.split(text, SENTENCE_END), lambda s: s.rlike(said) & ~s.rlike(NEGATION))
+
+
 def messages(transcripts: DataFrame) -> DataFrame:
     """(ticket_id, pos, speaker, text) of each transcript message."""
     parts = transcripts.select("ticket_id", F.posexplode(F.split("cleaned_conversation", "\n\n")).alias("pos", "m"))
@@ -148,7 +157,7 @@ def candidate_issues(transcripts: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def unresolved_issues(issues: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Drops issues fixed in a later agent message and ignored topics without a fault."""
     msgs = messages(transcripts)
-    fixes = msgs.where((F.col("speaker") == "Agent") & _any_of(F.col("text"), RESOLUTION_PHRASES)).groupBy(
+    fixes = msgs.where((F.col("speaker") == "Agent") & _reports_fix(F.col("text"))).groupBy(
         "ticket_id").agg(F.max("pos").alias("last_fix"), F.max_by("text", "pos").alias("fix_text"))
     text = F.col("user_intent_failed")
     ignored = _any_of(text, IGNORED_TOPICS) & ~_any_of(text, FAULT_WORDS)

@@ -51,7 +51,7 @@ def analyze_tickets(spark: SparkSession, base_dir: str, model_fn=None, concurren
     backend answers.  Production runs write the reply log before parsing it.
     """
     w = Workload(spark, base_dir)
-    parsed = rp.parse_analyses(analysis_reply_log(w, model_fn, concurrency))
+    parsed = rp.parse_analyses(cut_lineage(analysis_reply_log(w, model_fn, concurrency), "replies"))  # asks once
     outcomes = rp.attempt_outcomes(parsed, w.max_attempts)
     chosen = rp.chosen_analyses(parsed, outcomes).select("ticket_id", "summary", "tags", "issue_count")
     return outcomes.join(chosen, "ticket_id", "left").select(
@@ -119,7 +119,8 @@ def standardize_tags(spark: SparkSession, base_dir: str, model_fn=None, concurre
         return requests.join(matched, "ticket_id", "left").select(
             "summary", "raw_discovery_tags", F.lit("ok").alias("status"),
             F.coalesce("subcategory", F.lit("")).alias("subcategory"))
-    log = en.as_reply_log(en.call_model(requests, model_fn, en.tagging_reply_is_valid, w.max_attempts, concurrency))
+    log = cut_lineage(en.as_reply_log(en.call_model(
+        requests, model_fn, en.tagging_reply_is_valid, w.max_attempts, concurrency)), "replies")
     first = rp.first_tag_reply(rp.parse_tag_names(log), w.max_attempts)
     named = rp.set_subcategory(first, w.t.taxonomy)
     return requests.join(named, "ticket_id", "left").select(

@@ -29,7 +29,7 @@ def write_text_column(df: DataFrame, column: str, path: str) -> None:
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
     """Parquet partitioned by one column; replaces the whole earlier output."""
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -50,7 +50,9 @@ def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or an empty one with `schema` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

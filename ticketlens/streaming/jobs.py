@@ -24,10 +24,12 @@ from ..sources.tables import TABLE_SCHEMAS, Tables, table_path
 def _stream(spark: SparkSession, path: str, name: str, max_files: int | None) -> DataFrame:
     """A file stream of one table.  `path` is a folder of Parquet files, or a single
     file, in which case its folder is watched for that file name only."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    is_folder = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if path.endswith(".parquet"):
+    if not is_folder:
         folder, _, file_name = path.rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
     return reader.parquet(path)
@@ -125,32 +127,23 @@ def analysis_reply_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_paid_totals_stream(spark: SparkSession, base_dir: str, out_dir: str, payments_path: str | None = None,
-                           max_files: int | None = None, lateness: str = "60 days") -> None:
+                           max_files: int | None = None) -> None:
     """Daily paid counts and EUR per business kept current as payment rows land.
 
-    A watermark on created_at, `lateness` behind the newest row, bounds the state while
-    still counting rows that arrive up to ~45 days after their creation.  Each batch
-    writes the (business, day) totals it changed.
+    Each batch writes the totals of its own rows, and readers add the batches up.  So the
+    stream keeps no state, and no row is too late or too far in the future to count.
     """
     payments = _stream(spark, payments_path or table_path(base_dir, "payments"), "payments", max_files)
-    totals = (
-        payments.where((F.col("status") == "paid") & F.col("business_id").isNotNull())
-        .withWatermark("created_at", lateness)
-        .groupBy("business_id", F.window("created_at", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount_eur").alias("amount_eur"))
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select("business_id", utc_date(F.col("w.start")).alias("day"), "orders", "amount_eur").write.mode(
-            "overwrite").parquet(f"{out_dir}/totals/batch_id={batch_id}")
+        paid_totals(batch).write.mode("overwrite").parquet(f"{out_dir}/totals/batch_id={batch_id}")
 
-    _run(totals, out_dir, handle, output_mode="update")
+    _run(payments, out_dir, handle)
 
 
 def read_stream_paid_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = spark.read.parquet(f"{out_dir}/totals")
-    return _latest_per_key(rows, ["business_id", "day"]).select(
-        "business_id", "day", "orders", F.col("amount_eur").cast("decimal(28,2)").alias("amount_eur"))
+    return spark.read.parquet(f"{out_dir}/totals").groupBy("business_id", "day").agg(
+        F.sum("orders").alias("orders"), F.sum("amount_eur").cast("decimal(28,2)").alias("amount_eur"))
 
 
 def paid_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,6 +166,7 @@ def compact_stream_output(spark: SparkSession, out_dir: str, table: str, keys: l
     """Write the current rows of a merge-on-read stream output (`issues` or `totals`) to
     `target` as one table, so readers no longer merge batch folders; returns its rows.
     The batch folders are left in place for the running stream."""
-    current = _latest_per_key(spark.read.parquet(f"{out_dir}/{table}"), keys)
+    current = read_stream_paid_totals(spark, out_dir) if table == "totals" else _latest_per_key(
+        spark.read.parquet(f"{out_dir}/{table}"), keys)
     current.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).count()
