@@ -25,11 +25,11 @@ def _stream(spark: SparkSession, path: str, name: str, max_files: int | None) ->
     """A file stream of one table.  `path` is a folder of Parquet files, or a single
     file, in which case its folder is watched for that file name only."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    is_folder = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+    is_folder = place.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(place)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if not is_folder:
+    if path.endswith(".parquet") and not is_folder:
         folder, _, file_name = path.rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
     return reader.parquet(path)
