@@ -27,7 +27,7 @@ from ticketlens.llm.textbytes import TextBatch, distinct, mix, small_batches
 SCHEMA = "doc_id long, segmentations array<struct<ids: binary, log_prob: double, inclusion: double>>"
 BYTE_RANK = 100_000  # a byte piece is as likely as a piece of this rank
 TABLE_BITS = 20
-SLICE_BYTES = 3 << 20  # larger slices repeat more of their words
+SLICE_BYTES = 3 << 19  # larger slices repeat more of their words
 
 
 class Vocabulary:
@@ -112,7 +112,7 @@ class Lattice:
         left = ends[start] - start
         order = np.argsort(left.astype(np.int16) if left.max(initial=0) < 1 << 15 else left, kind="stable")  # small numbers sort by radix
         bounds = np.flatnonzero(np.diff(left[order], prepend=-1))
-        for a, b in zip(bounds, [*bounds[1:], len(order)], strict=True):
+        for a, b in zip(bounds, [*bounds[1:], len(order)][:len(bounds)], strict=True):
             edges = order[a:b]
             nodes = self.start[edges]
             groups = np.flatnonzero(np.diff(nodes, prepend=-1))
