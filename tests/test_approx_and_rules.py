@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import enrich as en
 from ticketlens.operators import insights as ins
+from ticketlens.operators import rules as ru
 from ticketlens.operators import replies as rp
 from ticketlens.operators import segments as sg
 from ticketlens.plans import directory as dj
@@ -81,3 +82,15 @@ def test_analysis_prompts_wrap_pending_transcripts(spark, data_dir):
     pending = {r.ticket_id: r.cleaned_conversation for r in ej.pending_transcripts(w).collect()}
     prompts = {r.ticket_id: r.prompt for r in ej.analysis_prompts(spark, base).collect()}
     assert prompts == {t: en.ANALYSIS_PROMPT_HEAD + text + en.ANALYSIS_PROMPT_TAIL for t, text in pending.items()}
+
+
+def test_issue_fields_come_from_what_agents_state(spark):
+    # Made-up conversations.
+    talks = [(1, "Merchant:\nThe rapid view broke.\n\nAgent:\nDue to a bad key it stopped. You can add a new key.\n\nAgent:\nWe are checking."),
+             (2, "Merchant:\nHelp.\n\nAgent:\nWe are checking.")]
+    transcripts = spark.createDataFrame(talks, "ticket_id long, cleaned_conversation string")
+    got = {r.ticket_id: r for r in ru.with_resolution(transcripts.select("ticket_id"), transcripts).collect()}
+    assert got[1].resolution.endswith("You can add a new key.") and got[1].root_cause_hypothesis == "Due to a bad key it stopped"
+    assert (got[2].resolution, got[2].root_cause_hypothesis) == ("", "")
+    texts = spark.createDataFrame([("a rapid monkey",), ("two APIs",)], "t string")
+    assert [r[0] for r in texts.select(ru.category_of(F.col("t"))).collect()] == ["Other", "API & Integrations"]

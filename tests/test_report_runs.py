@@ -104,3 +104,26 @@ def test_resume_job_appends_only_new_tickets(spark, base, work_dir):
     assert first["report_rows_quarantined"] == ij.scan_report_csv(spark, base).where("quarantined").count()
     again = ij.run_resume_issue_extraction(spark, base, work_dir)
     assert again["issue_rows_added"] == 0
+
+
+def test_resumed_tagging_appends_once(spark, base, work_dir):
+    assert ij.run_resume_tag_standardization(spark, base, work_dir) == ij.resume_tag_standardization(spark, base).count()
+    assert ij.run_resume_tag_standardization(spark, base, work_dir) == 0
+    assert rows(ij.read_final_report(spark, work_dir)) == rows(ij.resume_tag_standardization(spark, base))
+
+
+def test_written_export_reads_back(spark, base, work_dir):
+    for _ in range(2):  # the second run replaces the first
+        cells = ij.write_report_export(spark, base, f"{work_dir}/csv")
+    read = spark.read.schema(cells.schema).options(**files.REPORT_CSV_READ_OPTIONS).csv(f"{work_dir}/csv")
+    assert rows(read.na.fill("")) == rows(cells) and cells.count() > 0
+
+
+def test_run_stores_its_counts(spark, base, work_dir):
+    first = ij.run_issue_report(spark, base, work_dir)
+    ij.run_issue_report(spark, base, work_dir)
+    counts = {(r.stage, r.saved): r for r in sinks.read_runs(spark, f"{work_dir}/stage_counts", ij.STAGE_COUNTS_SCHEMA).collect()}
+    n = first["issue_rows_added"]
+    assert counts["issues", n].skipped == 0 and counts["issues", 0].skipped == n
+    assert counts["report", 0].skipped == first["report_rows_added"]
+    assert spark.read.parquet(f"{work_dir}/unknown_tags").columns == ij.unknown_tag_names(spark, base).columns

@@ -23,12 +23,14 @@ GUARDED_PREFIXES = ("=", "+", "-", "@")
 
 
 def transcript_per_ticket(transcripts: DataFrame) -> DataFrame:
-    """One transcript per ticket: the one from its lowest line_id."""
-    best = F.min(F.struct("line_id", "business_id", "business_order_count", "business_type", "cleaned_conversation"))
-    return transcripts.groupBy("ticket_id").agg(best.alias("t")).select(
-        "ticket_id", "t.line_id", "t.business_id", "t.business_order_count", "t.business_type",
-        "t.cleaned_conversation",
-    )
+    """One transcript per ticket: the one from its lowest line_id.
+
+    The text is carried along only if `transcripts` has it; drop it where just the business
+    columns are read, so that it is not shuffled.
+    """
+    columns = ["line_id", "business_id", "business_order_count", "business_type"]
+    columns += [c for c in transcripts.columns if c == "cleaned_conversation"]
+    return transcripts.groupBy("ticket_id").agg(F.min(F.struct(*columns)).alias("t")).select("ticket_id", "t.*")
 
 
 def extract_ticket_issues(ticket_transcripts: DataFrame, issue_rows: DataFrame) -> DataFrame:

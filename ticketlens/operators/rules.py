@@ -48,6 +48,12 @@ FAULT_WORDS = ["error", "bug", "fault", "outage", "timeout", "crash", "failed"]
 RESOLUTION_PHRASES = ["deployed a fix", "has been fixed", "is fixed", "resolved", "works now", "was released",
                       "payout was released"]
 
+# Agent phrasing that tells the merchant what to do.
+ADVICE_PHRASES = ["you can", "you should", "you need to", "make sure", "try", "please (?:use|check|update|resubmit|"
+                  "upload|send|add|set|enable|contact|confirm|clear|verify)"]
+
+CAUSE = r"(?i)(?<!\p{L})((?:because|due to|caused by)(?!\p{L})[^.!?]*)"
+
 NEGATION = r"(?i)(?<!\p{L})(not|never|cannot|until|once|when|if)(?!\p{L})|n't(?!\p{L})"
 
 ERROR_CODE = r"(?i)\b(?:error|http|status|code)\s*[:#]?\s*[0-9]{3}\b"
@@ -60,8 +66,9 @@ WORD_BREAK = r"[^\p{L}\p{N}%]+"
 
 
 def _any_of(col, words):
-    pattern = "(?i)(" + "|".join(w.replace(" ", r"\s+") for w in words) + ")"
-    return col.rlike(pattern)
+    """True when `col` holds one of the words, whole or in the plural."""
+    either = "|".join(w.replace(" ", r"\s+") for w in words)
+    return col.rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])({either})(?:e?s)?(?![\p{{L}}\p{{N}}])")
 
 
 def _reports_fix(text):
@@ -127,9 +134,8 @@ def error_code_tags(sent: DataFrame) -> DataFrame:
 
 def category_of(text):
     """Category with the most keyword hits in `text`; ties follow the guide's order."""
-    lower = F.lower(text)
     scores = [F.struct(
-        F.size(F.filter(F.array(*[F.lit(k) for k in words]), lambda k: F.instr(lower, k) > 0)).alias("hits"),
+        sum((_any_of(text, [k]).cast("int") for k in words), F.lit(0)).alias("hits"),
         F.lit(-i).alias("order"), F.lit(name).alias("name"))
         for i, (name, words) in enumerate(CATEGORY_KEYWORDS.items())]
     best = F.greatest(*scores)
@@ -148,8 +154,7 @@ def candidate_issues(transcripts: DataFrame, taxonomy: DataFrame) -> DataFrame:
         s.alias("user_intent_failed"),
         F.coalesce(F.regexp_extract(s, ERROR_CODE, 0), F.lit("")).alias("error_code"),
         F.regexp_extract(s, QUOTED, 1).alias("system_message"),
-        F.coalesce(F.get(F.filter(F.array(*[F.lit(c) for c in COMPONENTS]),
-                                  lambda c: F.instr(F.lower(s), c) > 0), 0), F.lit("")).alias("affected_component"),
+        F.coalesce(*[F.when(_any_of(s, [c]), c) for c in COMPONENTS], F.lit("")).alias("affected_component"),
         F.concat(F.col("tag_name"), F.lit(": "), s).alias("description"),
     )
 
@@ -167,11 +172,14 @@ def unresolved_issues(issues: DataFrame, transcripts: DataFrame) -> DataFrame:
 
 
 def with_resolution(issues: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Adds the agent's last advice as resolution and any stated cause as root cause."""
-    agent = messages(transcripts).where(F.col("speaker") == "Agent")
+    """Adds the agent's latest fix or advice as resolution and the latest stated cause as root
+    cause, each '' when no agent message has one."""
+    agent = messages(transcripts).where(F.col("speaker") == "Agent").withColumn(
+        "stated", F.regexp_extract("text", CAUSE, 1))
+    helps = _reports_fix(F.col("text")) | _any_of(F.col("text"), ADVICE_PHRASES)
     advice = agent.groupBy("ticket_id").agg(
-        F.max_by("text", "pos").alias("resolution"),
-        F.max_by(F.regexp_extract("text", r"(?i)((?:because|due to|caused by)[^.!?]*)", 1), "pos").alias("cause"),
+        F.max_by("text", F.when(helps, F.col("pos"))).alias("resolution"),
+        F.max_by("stated", F.when(F.col("stated") != "", F.col("pos"))).alias("cause"),
     )
     return issues.join(advice, "ticket_id", "left").select(
         "*", F.coalesce("resolution", F.lit("")).alias("_r"), F.coalesce("cause", F.lit("")).alias("_c")

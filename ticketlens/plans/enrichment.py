@@ -113,8 +113,10 @@ def standardize_tags(spark: SparkSession, base_dir: str, model_fn=None, concurre
     requests = tx.tagging_prompts(w.tagged, w.t.taxonomy).withColumn(
         "ticket_id", F.xxhash64("summary", "raw_discovery_tags"))
     if model_fn is None:
-        tags = F.filter(F.transform(F.split("raw_discovery_tags", ","), lambda t: t), lambda t: t != "")
-        chosen = requests.select("ticket_id", tags.alias("tags"))
+        # The tags as the analyses list them: the joined text cannot tell a comma within a tag.
+        listed = w.chosen.select(F.xxhash64("summary", F.array_join("tags", ",")).alias("ticket_id"), "tags")
+        chosen = listed.join(requests, "ticket_id", "left_semi").groupBy("ticket_id").agg(
+            F.flatten(F.collect_set("tags")).alias("tags"))
         matched = tx.standardize_tags_by_phrases(chosen, w.t.taxonomy)
         return requests.join(matched, "ticket_id", "left").select(
             "summary", "raw_discovery_tags", F.lit("ok").alias("status"),

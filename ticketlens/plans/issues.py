@@ -3,7 +3,7 @@ report, tag standardization, restarts against an earlier report and the export."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings
@@ -12,7 +12,7 @@ from ..operators import replies as rp
 from ..operators import report as rr
 from ..operators import taxonomy as tx
 from ..operators import tickets as tk
-from ..session import new_run_dir
+from ..session import cut_lineage, new_run_dir
 from ..sources import sinks
 from .workload import Workload
 
@@ -210,6 +210,22 @@ def export_report_csv(spark: SparkSession, base_dir: str, ticket_base: str = TIC
     return rr.export_cells(issue_report_end_to_end(spark, base_dir), ticket_base, business_base)
 
 
+def write_report_export(spark: SparkSession, base_dir: str, out_dir: str, ticket_base: str = TICKET_URL,
+                        business_base: str = BUSINESS_URL) -> DataFrame:
+    """Write the final report's cells as CSV with a header to `out_dir`, replacing an earlier export.
+
+    The cells are stored first, so the returned table and the CSV hold the same rows.
+    """
+    cells = cut_lineage(export_report_csv(spark, base_dir, ticket_base, business_base), "report-cells")
+    sinks.write_report_csv(cells, out_dir)
+    return cells
+
+
+def report_export_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The final report written as CSV in a fresh run folder; returns the written cells."""
+    return write_report_export(spark, base_dir, new_run_dir(spark, "report-csv"))
+
+
 def issue_report_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """The final standardized issue report, all stages composed in one lazy plan."""
     return Workload(spark, base_dir).final_rows
@@ -221,6 +237,7 @@ ISSUE_TABLE_SCHEMA = ", ".join(
 )
 FINAL_TABLE_SCHEMA = ISSUE_TABLE_SCHEMA + ", tag_status string"
 FAILURES_SCHEMA = "ticket_id bigint, attempts int, last_error string"
+STAGE_COUNTS_SCHEMA = "stage string, loaded bigint, saved bigint, skipped bigint"
 
 
 def run_issue_report(spark: SparkSession, base_dir: str, out_dir: str, export: DataFrame | None = None) -> dict:
@@ -234,6 +251,8 @@ def run_issue_report(spark: SparkSession, base_dir: str, out_dir: str, export: D
       failures/      tickets whose analysis failed, with attempts and last error (replaced)
       issues/        committed runs of issue rows; tickets already there are skipped
       report/        committed runs of standardized rows; tickets already there are skipped
+      unknown_tags/  tag names that the taxonomy lacks, with their tickets (replaced)
+      stage_counts/  committed runs of rows loaded, saved and skipped by each stage
     All rows of a ticket are written in the same run, so a stop never splits a ticket.
     `export` replaces the helpdesk export table (for a run over part of it).
     """
@@ -259,26 +278,33 @@ def run_issue_report(spark: SparkSession, base_dir: str, out_dir: str, export: D
 
     done_issues = sinks.read_runs(spark, f"{out_dir}/issues", ISSUE_TABLE_SCHEMA).select("ticket_id").distinct()
     issues = rr.extract_ticket_issues(per_ticket, rp.explode_issues(rp.chosen_analyses(parsed, outcomes)))
-    new_issues = rr.without_processed(issues, done_issues)
+    issues_seen, final_seen = Observation(), Observation()
+    new_issues = rr.without_processed(issues.observe(issues_seen, F.count(F.lit(1)).alias("n")), done_issues)
     issue_run = sinks.append_run(new_issues, f"{out_dir}/issues")
     all_issues = sinks.read_runs(spark, f"{out_dir}/issues", ISSUE_TABLE_SCHEMA).select(*rr.ISSUE_ROW_COLUMNS)
 
     tagging = rp.parse_tag_names(spark.read.parquet(f"{out_dir}/raw_replies/tagging"))
     subcategories = rp.set_subcategory(rp.first_tag_reply(tagging, w.max_attempts), w.t.taxonomy)
     done_report = sinks.read_runs(spark, f"{out_dir}/report", FINAL_TABLE_SCHEMA).select("ticket_id").distinct()
-    new_final = rr.without_processed(
-        rr.standardize_issue_tags(rr.keep_tagged_rows(all_issues), subcategories), done_report)
+    final = rr.standardize_issue_tags(rr.keep_tagged_rows(all_issues), subcategories)
+    new_final = rr.without_processed(final.observe(final_seen, F.count(F.lit(1)).alias("n")), done_report)
     report_run = sinks.append_run(new_final, f"{out_dir}/report")
+    sinks.write_table(rp.unknown_tag_names(subcategories), f"{out_dir}/unknown_tags")
 
     def run_rows(table, run_id):
         return spark.read.parquet(f"{out_dir}/{table}/run_id={run_id}").count()
 
+    saved = {"transcripts": transcripts.count(), "issues": run_rows("issues", issue_run), "report": run_rows("report", report_run)}
+    loaded = {"transcripts": parsed_lines.count(), "issues": issues_seen.get.get("n", 0), "report": final_seen.get.get("n", 0)}
+    sinks.append_run(spark.createDataFrame(
+        [(stage, loaded[stage], n, loaded[stage] - n) for stage, n in saved.items()], STAGE_COUNTS_SCHEMA),
+        f"{out_dir}/stage_counts", report_run)
     return {
         "quarantined": spark.read.parquet(f"{out_dir}/quarantine").count(),
-        "transcripts_saved": transcripts.count(),
+        "transcripts_saved": saved["transcripts"],
         "failed_tickets": spark.read.parquet(f"{out_dir}/failures").count(),
-        "issue_rows_added": run_rows("issues", issue_run),
-        "report_rows_added": run_rows("report", report_run),
+        "issue_rows_added": saved["issues"],
+        "report_rows_added": saved["report"],
     }
 
 
@@ -314,3 +340,15 @@ def run_resume_issue_extraction(spark: SparkSession, base_dir: str, out_dir: str
         "report_rows_quarantined": spark.read.parquet(f"{out_dir}/report_quarantine").count(),
         "issue_rows_added": spark.read.parquet(f"{out_dir}/issues/run_id={run_id}").count(),
     }
+
+
+def run_resume_tag_standardization(spark: SparkSession, base_dir: str, out_dir: str) -> int:
+    """Resume tagging after a stop, against an earlier report export; returns the rows added.
+
+    Standardized rows of tickets that neither the earlier report nor an earlier resume has are
+    appended as one committed run of `report/`.
+    """
+    written = sinks.read_runs(spark, f"{out_dir}/report", FINAL_TABLE_SCHEMA).select("ticket_id").distinct()
+    new_rows = rr.without_processed(resume_tag_standardization(spark, base_dir), written)
+    run_id = sinks.append_run(new_rows, f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report/run_id={run_id}").count()

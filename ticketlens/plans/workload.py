@@ -132,7 +132,8 @@ class Workload:
 
     @cached_property
     def issues(self) -> DataFrame:
-        return rr.extract_ticket_issues(self.ticket_transcripts, self.issue_rows)
+        routed = rr.transcript_per_ticket(self.transcripts.drop("cleaned_conversation"))
+        return rr.extract_ticket_issues(routed, self.issue_rows)
 
     @cached_property
     def tagged(self) -> DataFrame:
