@@ -94,3 +94,8 @@ def test_issue_fields_come_from_what_agents_state(spark):
     assert (got[2].resolution, got[2].root_cause_hypothesis) == ("", "")
     texts = spark.createDataFrame([("a rapid monkey",), ("two APIs",)], "t string")
     assert [r[0] for r in texts.select(ru.category_of(F.col("t"))).collect()] == ["Other", "API & Integrations"]
+
+
+def test_a_tag_with_a_comma_is_matched_whole(spark, base):
+    rows = [r for r in ej.standardize_tags(spark, base).collect() if "document blurry, resubmit" in r.raw_discovery_tags]
+    assert rows and all("Identity Document Rejected" in r.subcategory for r in rows)

@@ -50,7 +50,7 @@ RESOLUTION_PHRASES = ["deployed a fix", "has been fixed", "is fixed", "resolved"
 
 # Agent phrasing that tells the merchant what to do.
 ADVICE_PHRASES = ["you can", "you should", "you need to", "make sure", "try", "please (?:use|check|update|resubmit|"
-                  "upload|send|add|set|enable|contact|confirm|clear|verify)"]
+                  "upload|add|set|enable|contact|clear|verify)"]
 
 CAUSE = r"(?i)(?<!\p{L})((?:because|due to|caused by)(?!\p{L})[^.!?]*)"
 
