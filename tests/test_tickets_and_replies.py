@@ -105,7 +105,7 @@ def test_outcomes_and_flattening(spark):
     outcomes = {r.ticket_id: (r.status, r.attempts, r.reply_id, r.last_error)
                 for r in rp.attempt_outcomes(parsed).collect()}
     assert outcomes == {7: ("ok", 3, 3, None), 8: ("failed", 2, None, "timeout"), 9: ("ok", 1, 8, None)}
-    issues = rp.explode_issues(rp.chosen_analyses(parsed, rp.attempt_outcomes(parsed)))
+    issues = rp.explode_issues(rp.chosen_analyses(parsed))
     rows = {(r.ticket_id, r.position): r for r in issues.collect()}
     assert set(rows) == {(7, 0), (9, 0)}
     assert rows[(7, 0)].error_code == "502" and rows[(7, 0)].resolution == ""
@@ -129,3 +129,14 @@ def test_tag_names_known_and_unknown(spark):
     got = {r.ticket_id: (r.status, r.subcategory, r.unknown_tags) for r in rp.set_subcategory(first, t.taxonomy).collect()}
     assert got == {7: ("ok", "A, B", "Zed"), 8: ("ok", "A", ""), 9: ("failed", "", ""),
                    10: ("failed", "", ""), 11: ("ok", "", "")}
+
+
+def test_issue_fields_keep_numbers_and_key_order(spark):
+    # Made up for the test.
+    text = ('{"summary": "s", "technical_issues": [{"error_code": 4.10, "category": 1e3, "description": '
+            '{"z": 1.50, "a": ["4.10", 2]}, "resolution": "took 1.50 \\"EUR\\"", "subcategory": true}, {"error_code": -0.0}]}')
+    parsed = rp.parse_analyses(MemoryTables(spark, analysis_replies=[reply(1, 1, 1, text)]).analysis_replies)
+    first, second = rp.explode_issues(rp.chosen_analyses(parsed)).orderBy("position").collect()
+    assert (first.error_code, first.category, first.subcategory) == ("4.10", "1e3", "true")
+    assert first.description == '{"z":1.50,"a":["4.10",2]}' and first.resolution == 'took 1.50 "EUR"'
+    assert second.error_code == "-0.0" and second.description == ""

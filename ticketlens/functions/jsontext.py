@@ -66,10 +66,29 @@ def with_parsed(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
-def field_text(value: Column, key: str) -> Column:
-    """A field as report text: strings as given, numbers and booleans as their JSON text,
-    objects and arrays as compact JSON, '' when missing or null."""
-    return F.coalesce(F.try_variant_get(value, f"$.{key}", "string"), F.lit(""))
+# The next number of a JSON text, after any strings and other characters before it.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A number that stands as text behind a NUL, which no strict JSON text contains unescaped.
+_QUOTED_NUMBER = r'"\\u0000(-?[0-9][0-9.eE+-]*+)"'
+
+
+def objects_as_text(text: Column, key: str, fields: tuple[str, ...]) -> Column:
+    """The objects of array `key` of a strict JSON object, each as a struct of texts.
+
+    Strings come as given, numbers and booleans as their JSON text, objects and arrays as
+    compact JSON with keys in their order, missing and null fields as ''. The JSON reader would
+    rewrite numbers (4.10 to 4.1), so they pass through it as marked strings.
+    """
+    marked = F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0000$2"')
+    entry = ", ".join(f"{f}: string" for f in fields)
+    objects = F.from_json(marked, f"{key} array<struct<{entry}>>")[key]
+
+    def plain(value: Column) -> Column:
+        unmarked = F.when(value.startswith("\0"), F.substring(value, 2, 2**31 - 1)).otherwise(
+            F.regexp_replace(value, _QUOTED_NUMBER, "$1"))
+        return F.coalesce(unmarked, F.lit(""))
+
+    return F.transform(objects, lambda o: F.struct(*[plain(o[f]).alias(f) for f in fields]))
 
 
 # A leading fence line: three backticks, the rest of that line and its newline.

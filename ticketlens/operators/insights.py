@@ -41,26 +41,20 @@ def category_share_by_segment(issues: DataFrame) -> DataFrame:
 def prioritize_issues(final_rows: DataFrame) -> DataFrame:
     """Tags ranked by VIP businesses affected, then by the affected businesses' order sum.
 
-    Each (tag, business) is reduced first, so a business with many rows counts once.
-    The final dense rank runs over one row per tag, a set bounded by the taxonomy.
+    Each (tag, business) is reduced first, so a business with many rows counts once. A ticket
+    has one business, so the businesses' ticket counts add up. The final dense rank runs over
+    one row per tag, a set bounded by the taxonomy.
     """
-    tagged = report_tags(final_rows)
-    per_business = (
-        tagged.where(F.col("business_id").isNotNull())
-        .groupBy("tag_name", "business_id")
-        .agg(F.max(F.coalesce("business_order_count", F.lit(0))).alias("orders"),
-             F.max((F.col("business_type") == "vip").cast("int")).alias("vip"))
+    known = F.col("business_id").isNotNull()
+    total = lambda name: F.coalesce(F.sum(F.when(known, F.col(name))), F.lit(0)).cast("bigint").alias(name)
+    ranked = (
+        report_tags(final_rows).groupBy("tag_name", "business_id")
+        .agg(F.max(F.coalesce("business_order_count", F.lit(0))).alias("order_sum"),
+             F.max((F.col("business_type") == "vip").cast("int")).alias("vip_businesses"),
+             F.count_distinct("ticket_id").alias("tickets"))
         .groupBy("tag_name")
-        .agg(F.sum("vip").cast("bigint").alias("vip_businesses"), F.count(F.lit(1)).alias("businesses"),
-             F.sum("orders").cast("bigint").alias("order_sum"))
-    )
-    tickets = tagged.groupBy("tag_name").agg(F.count_distinct("ticket_id").alias("tickets"))
-    ranked = tickets.join(per_business, "tag_name", "left").select(
-        "tag_name",
-        F.coalesce("vip_businesses", F.lit(0)).cast("bigint").alias("vip_businesses"),
-        F.coalesce("businesses", F.lit(0)).cast("bigint").alias("businesses"),
-        F.coalesce("order_sum", F.lit(0)).cast("bigint").alias("order_sum"),
-        "tickets",
+        .agg(total("vip_businesses"), F.count("business_id").alias("businesses"), total("order_sum"),
+             F.sum("tickets").alias("tickets"))
     )
     order = Window.orderBy(F.col("vip_businesses").desc(), F.col("order_sum").desc())
     return ranked.withColumn("priority", F.dense_rank().over(order).cast("int"))

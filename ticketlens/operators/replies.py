@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import settings
-from ..functions.jsontext import field_text, kind, with_parsed, with_strict_object, with_unwrapped
+from ..functions.jsontext import kind, objects_as_text, with_parsed, with_strict_object, with_unwrapped
 from ..functions.text import trim_ws
 
 ISSUE_FIELDS = (
@@ -65,7 +65,7 @@ def with_analysis_fields(df: DataFrame, reply: str = "reply") -> DataFrame:
         *[c for c in df.columns if not c.startswith("_")],
         F.when(F.col("valid"), F.try_variant_get(summary, "$", "string")).alias("summary"),
         F.when(F.col("valid"), F.coalesce(F.try_variant_get(tags, "$", "array<string>"), empty_tags)).alias("tags"),
-        F.when(F.col("valid"), F.try_variant_get(issues, "$", "array<variant>")).alias("issues"),
+        F.when(F.col("valid"), objects_as_text(F.col("_text"), "technical_issues", ISSUE_FIELDS)).alias("issues"),
     )
 
 
@@ -107,10 +107,16 @@ def failed_analyses(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("status") == "failed").select("ticket_id", "attempts")
 
 
-def chosen_analyses(parsed: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The chosen (first valid) parsed reply of every ok ticket."""
-    ok = outcomes.where(F.col("status") == "ok").select("ticket_id", "reply_id")
-    return parsed.where(F.col("valid")).join(ok, ["ticket_id", "reply_id"], "inner")
+def chosen_analyses(parsed: DataFrame, max_attempts: int = settings.MAX_ATTEMPTS) -> DataFrame:
+    """The first valid parsed reply of every ticket, by the same rule as `attempt_outcomes`.
+
+    The fields travel with the choice, so the log is read and parsed once."""
+    fields = F.struct("reply_id", "summary", "tags", "issues", "issue_count")
+    return (
+        parsed.where(F.col("valid") & F.col("attempt").between(1, max_attempts))
+        .groupBy("ticket_id").agg(F.min_by(fields, F.struct("attempt", "reply_id")).alias("c"))
+        .select("ticket_id", "c.*")
+    )
 
 
 def join_raw_tags(chosen: DataFrame) -> DataFrame:
@@ -130,7 +136,7 @@ def explode_issues(chosen: DataFrame) -> DataFrame:
         F.coalesce(F.array_join("tags", ","), F.lit("")).alias("raw_discovery_tags"),
         F.posexplode_outer("issues").alias("pos", "issue"),
     )
-    fields = [field_text(F.col("issue"), name).alias(name) for name in ISSUE_FIELDS]
+    fields = [F.coalesce(F.col("issue")[name], F.lit("")).alias(name) for name in ISSUE_FIELDS]
     return rows.select(
         "ticket_id",
         F.coalesce(F.col("pos"), F.lit(0)).cast("int").alias("position"),

@@ -53,7 +53,7 @@ def analyze_tickets(spark: SparkSession, base_dir: str, model_fn=None, concurren
     w = Workload(spark, base_dir)
     parsed = rp.parse_analyses(cut_lineage(analysis_reply_log(w, model_fn, concurrency), "replies"))  # asks once
     outcomes = rp.attempt_outcomes(parsed, w.max_attempts)
-    chosen = rp.chosen_analyses(parsed, outcomes).select("ticket_id", "summary", "tags", "issue_count")
+    chosen = rp.chosen_analyses(parsed, w.max_attempts).select("ticket_id", "summary", "tags", "issue_count")
     return outcomes.join(chosen, "ticket_id", "left").select(
         "ticket_id", "status", "attempts", "summary",
         F.array_join("tags", ",").alias("raw_discovery_tags"), "issue_count", "last_error")
@@ -152,7 +152,7 @@ def run_analysis(spark: SparkSession, base_dir: str, out_dir: str, model_fn=None
     parsed = rp.parse_analyses(stored)
     outcomes = rp.attempt_outcomes(parsed, w.max_attempts)
     sinks.write_table(outcomes, f"{out_dir}/outcomes")
-    sinks.write_table(rp.explode_issues(rp.chosen_analyses(parsed, outcomes)), f"{out_dir}/issue_rows")
+    sinks.write_table(rp.explode_issues(rp.chosen_analyses(parsed, w.max_attempts)), f"{out_dir}/issue_rows")
     written = spark.read.parquet(f"{out_dir}/outcomes")
     return {
         "replies_stored": spark.read.parquet(f"{out_dir}/replies/run_id={run_id}").count(),

@@ -248,6 +248,7 @@ def run_issue_report(spark: SparkSession, base_dir: str, out_dir: str, export: D
       quarantine/    export lines that yield no ticket (replaced each run)
       transcripts/   routed transcripts partitioned by segment (replaced each run)
       raw_replies/   the reply logs as read, stored before any parsing
+      parsed_replies/ the analysis log parsed once; failures and issues both read it (replaced)
       failures/      tickets whose analysis failed, with attempts and last error (replaced)
       issues/        committed runs of issue rows; tickets already there are skipped
       report/        committed runs of standardized rows; tickets already there are skipped
@@ -269,7 +270,8 @@ def run_issue_report(spark: SparkSession, base_dir: str, out_dir: str, export: D
 
     sinks.write_table(w.t.analysis_replies, f"{out_dir}/raw_replies/analysis")
     sinks.write_table(w.t.tagging_replies, f"{out_dir}/raw_replies/tagging")
-    parsed = rp.parse_analyses(spark.read.parquet(f"{out_dir}/raw_replies/analysis"))
+    sinks.write_table(rp.parse_analyses(spark.read.parquet(f"{out_dir}/raw_replies/analysis")), f"{out_dir}/parsed_replies")
+    parsed = spark.read.parquet(f"{out_dir}/parsed_replies")
     outcomes = rp.attempt_outcomes(parsed, w.max_attempts)
     per_ticket = rr.transcript_per_ticket(transcripts)
     failures = outcomes.where(F.col("status") == "failed").join(
@@ -277,7 +279,7 @@ def run_issue_report(spark: SparkSession, base_dir: str, out_dir: str, export: D
     sinks.write_table(failures, f"{out_dir}/failures")
 
     done_issues = sinks.read_runs(spark, f"{out_dir}/issues", ISSUE_TABLE_SCHEMA).select("ticket_id").distinct()
-    issues = rr.extract_ticket_issues(per_ticket, rp.explode_issues(rp.chosen_analyses(parsed, outcomes)))
+    issues = rr.extract_ticket_issues(per_ticket, rp.explode_issues(rp.chosen_analyses(parsed, w.max_attempts)))
     issues_seen, final_seen = Observation(), Observation()
     new_issues = rr.without_processed(issues.observe(issues_seen, F.count(F.lit(1)).alias("n")), done_issues)
     issue_run = sinks.append_run(new_issues, f"{out_dir}/issues")

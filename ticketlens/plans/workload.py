@@ -124,7 +124,7 @@ class Workload:
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return rp.chosen_analyses(self.parsed_analyses, self.outcomes)
+        return rp.chosen_analyses(self.parsed_analyses, self.max_attempts)
 
     @cached_property
     def issue_rows(self) -> DataFrame:
