@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from ticketlens.operators import insights as ins
+from ticketlens.plans import directory as dj
 
 
 def rows(df):
@@ -31,3 +32,11 @@ def test_versions_count_distinct_sync_times(spark):
                                    F.col("synced_at").cast("timestamp").alias("synced_at"))
     (row,) = ins.payment_latest_status(batch).collect()
     assert (row.status, row.versions) == ("paid", 2)
+
+
+def test_stored_payments_take_batches_in_any_order(spark, data_dir, work_dir):
+    payments = spark.read.parquet(os.path.join(data_dir, "sf0.001", "payments.parquet"))
+    late = F.col("synced_at") >= "2024-06-01"
+    dj.merge_payments(spark, payments.where(late), work_dir)
+    dj.merge_payments(spark, payments.where(~late), work_dir)
+    assert rows(dj.merge_payments(spark, payments.where(late), work_dir)) == rows(ins.payment_latest_status(payments))

@@ -127,3 +127,23 @@ def test_run_stores_its_counts(spark, base, work_dir):
     assert counts["issues", n].skipped == 0 and counts["issues", 0].skipped == n
     assert counts["report", 0].skipped == first["report_rows_added"]
     assert spark.read.parquet(f"{work_dir}/unknown_tags").columns == ij.unknown_tag_names(spark, base).columns
+
+
+def test_ledger_accounts_for_everything_loaded(spark, base, work_dir):
+    ledger = {r.stage: r for r in ij.run_resumed_report(spark, base, work_dir).collect()}
+    assert set(ledger) == {"transcripts", "extraction", "standardization"}
+    assert all(r.loaded == r.saved + r.skipped + r.failed for r in ledger.values())
+    assert ledger["extraction"].saved == ij.resume_issue_extraction(spark, base).select("ticket_id").distinct().count()
+    assert ledger["standardization"].saved == ij.resume_tag_standardization(spark, base).count()
+    assert rows(spark.read.parquet(f"{work_dir}/ledger")) == sorted(tuple(r) for r in ledger.values())
+
+
+def test_spikes_need_history_and_a_jump(spark):
+    import datetime as dt
+    from ticketlens.operators import insights as ins
+    days = [0, 20] + [30] * 4 + [31]                     # made up: one ticket each on most days, four on one
+    report = spark.createDataFrame([(i, "A, B" if i == 0 else "A") for i in range(len(days))], "ticket_id long, subcategory string")
+    created = spark.createDataFrame(
+        [(i, dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=d)) for i, d in enumerate(days)] + [(99, None)], "ticket_id long, created_at timestamp")
+    got = {(r.tag_name, r.day.day + 31 * (r.day.month - 1) - 1): (r.tickets, round(r.baseline * 28), r.spike) for r in ins.issue_spikes(report, created).collect()}
+    assert got == {("A", 0): (1, 0, False), ("B", 0): (1, 0, False), ("A", 20): (1, 1, False), ("A", 30): (4, 1, True), ("A", 31): (1, 5, False)}

@@ -142,12 +142,28 @@ def test_directory_job_writes_and_matches_plan(spark, data_dir, work_dir):
     assert spark.read.parquet(f"{work_dir}/directory").count() == count
 
 
-def test_segment_changes_merge_into_stored_directory(spark, data_dir):
+def test_directory_refresh_applies_only_the_differences(spark, data_dir, work_dir):
     import os
     from ticketlens.plans import directory as dj
+    from ticketlens.sources import sinks
     base = os.path.join(data_dir, "sf0.001")
-    before = dj.business_segments(spark, base, as_of="2024-06-30")
-    after = dj.business_segments(spark, base, as_of="2024-12-31")
-    changes = dj.directory_segment_changes(spark, base, "2024-06-30", "2024-12-31")
-    merged = dj.refresh_stored_segments(before.select("business_id", "business_type"), changes)
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, after.select("business_id", "business_type").collect()))
+
+    def stored():
+        return sorted(map(str, sinks.read_current(spark, work_dir, dr.DIRECTORY_SCHEMA).collect()))
+
+    added = dj.run_directory_refresh(spark, base, work_dir, "2024-06-30")
+    assert {r.change for r in added.collect()} == {"added"}
+    before = stored()
+    changes = dj.run_directory_refresh(spark, base, work_dir, "2024-12-31")
+    assert 0 < changes.count() and stored() != before
+    assert stored() == sorted(map(str, dj.build_business_directory(spark, base, "2024-12-31").collect()))
+    assert dj.run_directory_refresh(spark, base, work_dir, "2024-12-31").count() == 0
+
+
+def test_directory_changes_compare_every_column(spark):
+    row = lambda i, emails, total=None: (i, "vip", None, emails, 1, total, None)
+    old = spark.createDataFrame([row(1, ["a"]), row(2, ["a", "b"]), row(3, []), row(4, ["x"])], dr.DIRECTORY_SCHEMA)
+    new = spark.createDataFrame([row(1, ["a"]), row(2, ["b", "a"]), row(4, ["x"], 2.0), row(5, [])], dr.DIRECTORY_SCHEMA)
+    changes = dr.directory_changes(old, new)
+    assert {r.business_id: r.change for r in changes.collect()} == {2: "changed", 3: "removed", 4: "changed", 5: "added"}
+    assert sorted(map(str, dr.apply_directory_changes(old, changes).collect())) == sorted(map(str, new.collect()))

@@ -6,10 +6,11 @@ The files written here (ticket lines, route rows, tags, report cells) are made u
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.operators import tickets as tk
-from ticketlens.sources import files
+from ticketlens.sources import files, sinks
 
 
 def local(path):
@@ -67,3 +68,23 @@ def test_report_csv_reads_cells_as_text(spark, work_dir):
     (r,) = files.scan_report_csv(spark, path).collect()
     assert r.ticket_id == '=HYPERLINK("https://t.example/7", "7")' and r.summary == "two\nlines"
     assert r.business_id == "" and r.business_order_count == "3"
+
+
+def test_transcript_arrays_come_back_unchanged(spark, work_dir):
+    columns = "ticket_id bigint, business_id bigint, business_order_count bigint, business_type string, cleaned_conversation string"
+    rows = [(1, 10, 3, "vip", 'Agent:\nsaid "é" \\ 😀\n\nMerchant:\nok'), (2, None, None, "vip", ""), (1, 10, 3, "verified", "x")]
+    sinks.write_transcript_json(spark.createDataFrame(rows, columns), work_dir)
+    assert sorted(map(tuple, files.scan_transcript_json(spark, work_dir).collect()), key=str) == \
+        sorted([(t, b, n, kind, text) for t, b, n, kind, text in rows], key=str)
+
+
+def test_transcript_files_by_hand_and_missing_segments(spark, work_dir):
+    folder = local(work_dir)
+    os.makedirs(folder)
+    with open(f"{folder}/vip_conversations.json", "w") as out:
+        out.write('[\n {"cleaned_conversation": "a", "note": 1,\n  "Id": 5},\n {"Id": 6, "business_id": null}]')
+    with open(f"{folder}/verified_conversations.json", "w") as out:
+        out.write("[]")
+    with pytest.warns(UserWarning, match="unverified"):
+        got = files.scan_transcript_json(spark, work_dir)
+    assert sorted(map(tuple, got.collect())) == [(5, None, None, "vip", "a"), (6, None, None, "vip", None)]

@@ -200,6 +200,29 @@ def directory_json_lines(directory: DataFrame) -> DataFrame:
     return directory.select("business_id", F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
 
 
+DIRECTORY_SCHEMA = ("business_id bigint, business_type string, main_email string, role_emails array<string>, "
+                    "order_count bigint, total_amount_eur double, verification_date timestamp")
+
+
+def directory_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Businesses whose directory record differs: `change` is added, removed or changed, the other
+    columns are those of `new`, or of `stored` for a removed business."""
+    fields = [c for c in new.columns if c != "business_id"]
+    old = stored.select("business_id", F.struct(*fields).alias("old"))
+    now = new.select("business_id", F.struct(*fields).alias("now"))
+    change = (F.when(F.col("old").isNull(), F.lit("added")).when(F.col("now").isNull(), F.lit("removed")).otherwise(F.lit("changed")))
+    return (
+        old.join(now, "business_id", "full_outer").where(~F.col("old").eqNullSafe(F.col("now")))
+        .select("business_id", change.alias("change"), F.coalesce("now", "old").alias("r")).select("business_id", "change", "r.*")
+    )
+
+
+def apply_directory_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """`stored` with added and changed records put in and removed ones taken out."""
+    kept = stored.join(changes.select("business_id"), "business_id", "left_anti")
+    return kept.unionByName(changes.where(F.col("change") != "removed").drop("change"))
+
+
 def segment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Businesses whose segment differs between two segmentations; NULL means none."""
     b = before.select("business_id", F.col("business_type").alias("type_before"))

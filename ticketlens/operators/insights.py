@@ -21,6 +21,23 @@ def recurring_issues_by_month(final_rows: DataFrame, created: DataFrame) -> Data
         F.count_distinct("ticket_id").alias("tickets"), F.count_distinct("business_id").alias("businesses"))
 
 
+def issue_spikes(final_rows: DataFrame, created: DataFrame, days: int = 28, least: int = 3, factor: float = 3) -> DataFrame:
+    """Tickets per standard tag and UTC day against the tag's mean over the `days` days before.
+
+    A day is a spike with at least `least` tickets and more than `factor` times that mean, once
+    `days` days of history exist.  Tickets without a creation time are left out.
+    """
+    dated = report_tags(final_rows).select("ticket_id", "tag_name").join(created.where(F.col("created_at").isNotNull()), "ticket_id")
+    counts = dated.groupBy("tag_name", utc_date(F.col("created_at")).alias("day")).agg(F.count_distinct("ticket_id").alias("tickets"))
+    before = Window.partitionBy("tag_name").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    first_day = counts.agg(F.min("day")).scalar()
+    baseline = F.coalesce(F.sum("tickets").over(before), F.lit(0)) / F.lit(float(days))
+    return counts.withColumn("baseline", baseline).select(
+        "tag_name", "day", "tickets", "baseline",
+        ((F.col("tickets") >= least) & (F.col("tickets") > factor * F.col("baseline"))
+         & (F.datediff(F.col("day"), first_day) >= days)).alias("spike"))
+
+
 def recurring_issues(final_rows: DataFrame) -> DataFrame:
     return report_tags(final_rows).groupBy("tag_name", "category", "business_type").agg(
         F.count_distinct("ticket_id").alias("tickets"), F.count_distinct("business_id").alias("businesses")
@@ -94,7 +111,8 @@ def payment_latest_status(payments: DataFrame) -> DataFrame:
     return current_payments(merge_payment_versions(None, payments))
 
 
-PAYMENT_STATE_COLUMNS = ("order_id", "business_id", "status", "amount_eur", "created_at", "synced_at", "seen")
+PAYMENT_STATE_SCHEMA = ("order_id bigint, business_id bigint, status string, amount_eur decimal(18,2), "
+                        "created_at timestamp, synced_at timestamp, seen array<timestamp>")
 
 
 def merge_payment_versions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -102,19 +120,21 @@ def merge_payment_versions(state: DataFrame | None, batch: DataFrame) -> DataFra
 
     The state keeps, per order, the row of its latest synced_at and the set of synced_at
     values seen, so applying rows in any order or in any split of batches, repeats
-    included, gives the same state.  Each order is reduced with a partially aggregated
-    max_by, so an order with many versions never gathers them in one task.
+    included, gives the same state.  The batch is reduced to one row per order before it
+    meets the state.
     """
-    rows = batch.select(
-        "order_id", "business_id", "status", "amount_eur", "created_at", "synced_at",
-        F.array("synced_at").alias("seen"),
-    )
-    if state is not None:
-        rows = state.select(*PAYMENT_STATE_COLUMNS).unionByName(rows)
     latest = F.max_by(F.struct("business_id", "status", "amount_eur", "created_at", "synced_at"), F.col("synced_at"))
-    return rows.groupBy("order_id").agg(
-        latest.alias("r"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")
-    ).select("order_id", "r.business_id", "r.status", "r.amount_eur", "r.created_at", "r.synced_at", "seen")
+    new = batch.groupBy("order_id").agg(latest.alias("r"), F.collect_set("synced_at").alias("seen"))
+    if state is None:
+        return new.select("order_id", "r.*", "seen")
+    held = state.select("order_id", F.struct("business_id", "status", "amount_eur", "created_at", "synced_at").alias("held"),
+                        F.col("seen").alias("held_seen"))
+    newer = F.col("held").isNull() | (F.col("r.synced_at") > F.col("held.synced_at"))
+    none = F.array().cast("array<timestamp>")
+    return new.join(held, "order_id", "full_outer").select(
+        "order_id", F.when(newer, F.col("r")).otherwise(F.col("held")).alias("r"),
+        F.array_union(F.coalesce("seen", none), F.coalesce("held_seen", none)).alias("seen"),
+    ).select("order_id", "r.*", "seen")
 
 
 def current_payments(state: DataFrame) -> DataFrame:

@@ -72,6 +72,12 @@ def ticket_created(export: DataFrame) -> DataFrame:
         F.min("created_at").alias("created_at"))
 
 
+def first_export_created(export: DataFrame) -> DataFrame:
+    """Creation time of each accepted ticket as its lowest line has it; NULL if unreadable there."""
+    return parse_export_lines(export).where(F.col("reason").isNull()).groupBy("ticket_id").agg(
+        F.min_by("created_at", "line_id").alias("created_at"))
+
+
 def scan_ticket_jsonl(export: DataFrame) -> DataFrame:
     """Accepted tickets: one row per accepted line, comments in array order."""
     return parse_export_lines(export).where(F.col("reason").isNull()).select(

@@ -9,6 +9,7 @@ from .. import settings
 from ..operators import directory as dr
 from ..operators import insights as ins
 from ..operators import segments as sg
+from ..session import cut_lineage, new_run_dir
 from ..sources import sinks
 from .workload import Workload
 
@@ -160,13 +161,23 @@ def directory_segment_changes(spark: SparkSession, base_dir: str, a1=settings.DE
     return dr.segment_changes(before, after)
 
 
-def refresh_stored_segments(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply segment changes to a stored (business_id, business_type, ...) table by merge:
-    changed businesses are upserted, businesses that lost their segment are deleted."""
-    kept = stored.join(changes.select("business_id"), "business_id", "left_anti")
-    upserts = changes.where(F.col("type_after").isNotNull()).select(
-        "business_id", F.col("type_after").alias("business_type"))
-    return kept.select("business_id", "business_type").unionByName(upserts)
+def run_directory_refresh(spark: SparkSession, base_dir: str, table_path: str, as_of=AS_OF) -> DataFrame:
+    """Bring the stored directory at `table_path` to `as_of` and return the applied differences.
+
+    The first run finds an empty directory and adds every business.
+    """
+    stored = sinks.read_current(spark, table_path, dr.DIRECTORY_SCHEMA)
+    changes = cut_lineage(dr.directory_changes(stored, Workload(spark, base_dir, as_of).directory), "directory-changes")
+    sinks.replace_current(dr.apply_directory_changes(stored, changes), table_path)
+    return changes
+
+
+def refresh_business_directory(spark: SparkSession, base_dir: str, a1=settings.DEFAULT_EARLIER_AS_OF,
+                               a2=AS_OF) -> DataFrame:
+    """Differences that bring a stored directory from date a1 to date a2, after applying them."""
+    table_path = new_run_dir(spark, "directory")
+    run_directory_refresh(spark, base_dir, table_path, a1)
+    return run_directory_refresh(spark, base_dir, table_path, a2)
 
 
 def monthly_paid_revenue_by_segment(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
@@ -175,9 +186,16 @@ def monthly_paid_revenue_by_segment(spark: SparkSession, base_dir: str, as_of=AS
     return ins.monthly_paid_revenue_by_segment(w.t.payments, w.t.businesses, w.segments)
 
 
+def merge_payments(spark: SparkSession, payments: DataFrame, table_path: str) -> DataFrame:
+    """Merge newly extracted payment rows into the stored table of current orders; returns its rows."""
+    state = sinks.read_current(spark, table_path, ins.PAYMENT_STATE_SCHEMA)
+    sinks.replace_current(ins.merge_payment_versions(state, payments), table_path)
+    return ins.current_payments(sinks.read_current(spark, table_path, ins.PAYMENT_STATE_SCHEMA))
+
+
 def payment_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per order from its re-extracted versions."""
-    return ins.payment_latest_status(Workload(spark, base_dir).t.payments)
+    """One current row per order from its re-extracted versions, merged into a fresh table."""
+    return merge_payments(spark, Workload(spark, base_dir).t.payments, new_run_dir(spark, "payments"))
 
 
 def approx_order_amount_quantiles(spark: SparkSession, base_dir: str, as_of=AS_OF,

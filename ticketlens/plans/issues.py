@@ -173,6 +173,12 @@ def recurring_issues_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return ins.recurring_issues_by_month(w.final_rows, tk.ticket_created(w.t.ticket_export))
 
 
+def issue_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a standard tag is reported far more often than in the four weeks before."""
+    w = Workload(spark, base_dir)
+    return ins.issue_spikes(w.final_rows, tk.first_export_created(w.t.ticket_export))
+
+
 def prioritize_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standard tags ranked by VIPs affected, then by affected order volume."""
     return ins.prioritize_issues(issue_report_end_to_end(spark, base_dir))
@@ -322,6 +328,44 @@ def issue_report_staged(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_final_report(spark, out_dir)
 
 
+def run_resumed_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Run all stages for the tickets that an earlier report lacks, and account for everything loaded.
+
+    Writes `parsed_lines/`, `transcripts/`, `extracted/` (issue rows of all tickets), `issues/` and
+    `report/` (rows of new tickets) and `ledger/`: per stage what was loaded, saved, skipped and
+    failed, counted in the written tables. Extraction counts tickets, the other stages rows.
+    """
+    w = Workload(spark, base_dir)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        sinks.write_table(rows, f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    processed = stored(w.processed, "processed")
+    lines = stored(tk.parse_export_lines(w.t.ticket_export), "parsed_lines")
+    accepted = lines.where(F.col("reason").isNull())
+    transcripts = stored(tk.build_transcripts(accepted.select("line_id", "ticket_id", "requester_id", "comments"), w.first_routes), "transcripts")
+    extracted = stored(rr.extract_ticket_issues(rr.transcript_per_ticket(transcripts.drop("cleaned_conversation")), w.issue_rows), "extracted")
+    issues = stored(rr.without_processed(extracted, processed), "issues")
+    report = stored(rr.standardize_issue_tags(rr.keep_tagged_rows(issues), w.subcategories), "report")
+
+    n_lines, n_accepted, n_transcripts = lines.count(), accepted.count(), transcripts.count()
+    tickets = transcripts.select("ticket_id").distinct()
+    n_tickets, n_done = tickets.count(), tickets.join(processed, "ticket_id", "left_semi").count()
+    n_new = issues.select("ticket_id").distinct().count()
+    n_extracted, n_report = extracted.count(), report.count()
+    return stored(spark.createDataFrame([
+        ("transcripts", n_lines, n_transcripts, n_accepted - n_transcripts, n_lines - n_accepted),
+        ("extraction", n_tickets, n_new, n_done, n_tickets - n_done - n_new),
+        ("standardization", n_extracted, n_report, n_extracted - n_report, 0),
+    ], "stage string, loaded bigint, saved bigint, skipped bigint, failed bigint"), "ledger")
+
+
+def run_stage_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a resumed run in a fresh folder loaded, saved, skipped and failed at each stage."""
+    return run_resumed_report(spark, base_dir, new_run_dir(spark, "resumed-report"))
+
+
 def run_resume_issue_extraction(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Resume extraction after a stop, against an earlier report export.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from .. import settings
 from ..operators import directory as dr
 from ..operators import tickets as tk
-from ..sources import sinks
+from ..session import cut_lineage, new_run_dir
+from ..sources import files, sinks
 from .workload import Workload
 
 
@@ -73,6 +74,13 @@ def build_ticket_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Workload(spark, base_dir).transcripts
 
 
+def scan_transcript_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segment transcripts written as JSON arrays and read back, as the extraction stage gets them."""
+    folder = new_run_dir(spark, "transcript-json")
+    sinks.write_transcript_json(cut_lineage(build_ticket_transcripts(spark, base_dir), "transcripts"), folder)
+    return files.scan_transcript_json(spark, folder)
+
+
 def match_tickets_to_businesses(spark: SparkSession, base_dir: str, as_of=settings.DEFAULT_AS_OF) -> DataFrame:
     """Route rows produced from the directory: requester e-mail to claiming business."""
     w = Workload(spark, base_dir, as_of)

@@ -22,6 +22,3 @@ ROUTE_FILE_SUFFIX = "_conversations.csv"
 # Base URLs of the spreadsheet hyperlink formulas in report exports.
 TICKET_BASE_URL = "https://support.example.test/agent/tickets/"
 BUSINESS_BASE_URL = "https://admin.example.test/businesses/"
-
-# Hash buckets of incrementally maintained tables; a merge rewrites only touched buckets.
-STATE_BUCKETS = 64

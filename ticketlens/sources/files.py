@@ -4,11 +4,18 @@ runs unchanged on files or on tables."""
 
 from __future__ import annotations
 
+import functools
+import warnings
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import settings
 from .tables import TABLE_SCHEMAS
 
+TRANSCRIPT_FILES = "{}_conversations.json"  # a file, or a folder of part files, for each segment
+
 # CSV dialect of the reports: quotes doubled, newlines kept inside quoted cells, empty
 # text written as "" and read back as '', no white space trimming.
 REPORT_CSV_OPTIONS = {
@@ -60,6 +67,28 @@ def scan_segment_csv(spark: SparkSession, path: str, ticket_id_column: str = "Id
     return rows
 
 
+def scan_transcript_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Transcripts of every segment from `<segment>_conversations.json`, each a file or a folder of files.
+
+    Every file holds one JSON array of objects, on one line or many.  Missing keys give NULL, other
+    keys are ignored.  A segment without a file gives a warning and no rows.
+    """
+    schema = "Id bigint, business_id bigint, business_order_count bigint, cleaned_conversation string"
+    parts = [spark.createDataFrame([], schema).withColumn("business_type", F.lit(None).cast("string"))]
+    for segment in settings.SEGMENT_ORDER:
+        path = f"{folder}/{TRANSCRIPT_FILES.format(segment)}"
+        try:
+            rows = spark.read.schema(schema).option("multiLine", "true").json(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            warnings.warn(f"no transcripts for segment {segment}: {path} does not exist", stacklevel=2)
+            continue
+        parts.append(rows.withColumn("business_type", F.lit(segment)))
+    return functools.reduce(DataFrame.unionByName, parts).select(
+        F.col("Id").alias("ticket_id"), "business_id", "business_order_count", "business_type", "cleaned_conversation")
+
+
 def scan_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """An earlier report CSV with every cell as text ('' for empty cells, quoted or not)."""
     cells = spark.read.schema(TABLE_SCHEMAS["prior_report"]).options(**REPORT_CSV_READ_OPTIONS).csv(path)
