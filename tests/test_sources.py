@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import tickets as tk
 from ticketlens.sources import files, sinks
+from ticketlens.sources.tables import Tables
 
 
 def local(path):
@@ -88,3 +89,22 @@ def test_transcript_files_by_hand_and_missing_segments(spark, work_dir):
     with pytest.warns(UserWarning, match="unverified"):
         got = files.scan_transcript_json(spark, work_dir)
     assert sorted(map(tuple, got.collect())) == [(5, None, None, "vip", "a"), (6, None, None, "vip", None)]
+
+
+def test_segment_csv_files_follow_their_own_headers(spark, work_dir):
+    folder = local(work_dir) + "/my routes"
+    os.makedirs(folder)
+    with open(f"{folder}/vip_conversations.csv", "w") as out:
+        out.write("Id,business_id,business_order_count\n7,1,3\n")
+    with open(f"{folder}/verified_conversations.csv", "w") as out:
+        out.write("business_id,extra,Id\n5,e,8\n6,,9\n")
+    routes = files.scan_segment_csv(spark, folder).orderBy("seq").collect()
+    assert [(r.ticket_id, r.business_id, r.business_order_count, r.extra) for r in routes] == [
+        (8, 5, None, "e"), (9, 6, None, None), (7, 1, 3, None)]
+
+
+def test_tables_without_a_declared_column_are_refused(spark, work_dir):
+    spark.createDataFrame([(1, "x", "y")], "business_id long, main string, verification_status string").write.parquet(
+        f"{work_dir}/businesses.parquet")
+    with pytest.raises(ValueError, match="email"):
+        Tables(spark, work_dir).businesses

@@ -140,3 +140,11 @@ def test_issue_fields_keep_numbers_and_key_order(spark):
     assert (first.error_code, first.category, first.subcategory) == ("4.10", "1e3", "true")
     assert first.description == '{"z":1.50,"a":["4.10",2]}' and first.resolution == 'took 1.50 "EUR"'
     assert second.error_code == "-0.0" and second.description == ""
+
+
+def test_shared_address_goes_to_the_first_business_of_the_highest_segment(spark):
+    contacts = [(i, "verified", i, "team@agency.example") for i in range(5, 400)] + [(900, "vip", 3, "team@agency.example"), (1, "vip", 9, "one@shop.example")]
+    tickets = spark.createDataFrame([(1, 50), (1, 50), (2, 51), (3, None), (4, 52)], "ticket_id long, requester_id long")
+    users = spark.createDataFrame([(50, "team@agency.example"), (51, "one@shop.example"), (52, "else@shop.example")], "user_id long, email string")
+    got = tk.requester_routes(tickets, users, spark.createDataFrame(contacts, "business_id long, business_type string, order_count long, email string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 900, "vip", 3, "team@agency.example"), (2, 1, "vip", 9, "one@shop.example")]

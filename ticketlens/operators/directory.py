@@ -92,20 +92,17 @@ def emails_by_domain(vips: DataFrame, valid_users: DataFrame) -> DataFrame:
 def merge_vip_emails(vips: DataFrame, role_lists: DataFrame, domain_users: DataFrame) -> DataFrame:
     """A VIP's contacts: its role list, then its domain e-mails (sorted, duplicates kept)
     that do not equal an element of the original role list."""
-    domain_lists = domain_users.groupBy("business_id").agg(
+    vip_roles = role_lists.join(F.broadcast(vips.select("business_id")), "business_id", "left_semi")
+    listed = vip_roles.select("business_id", F.explode("role_emails").alias("email"))
+    domain_lists = domain_users.join(listed, ["business_id", "email"], "left_anti").groupBy("business_id").agg(
         F.sort_array(F.collect_list("email")).alias("domain_emails")
     )
     empty = F.array().cast("array<string>")
-    roles = F.coalesce(F.col("role_emails"), empty)
-    extra = F.filter(
-        F.coalesce(F.col("domain_emails"), empty),
-        lambda e: ~F.exists(roles, lambda r: r.eqNullSafe(e)),
-    )
     return (
         vips.select("business_id")
-        .join(role_lists, "business_id", "left")
+        .join(vip_roles, "business_id", "left")
         .join(domain_lists, "business_id", "left")
-        .select("business_id", F.concat(roles, extra).alias("role_emails"))
+        .select("business_id", F.concat(F.coalesce("role_emails", empty), F.coalesce("domain_emails", empty)).alias("role_emails"))
     )
 
 

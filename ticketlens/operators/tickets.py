@@ -238,21 +238,19 @@ def requester_routes(tickets: DataFrame, users: DataFrame, contacts: DataFrame)
     requester's address exactly; first by segment order, then lowest business id.
 
     `contacts` is the long (business_id, business_type, order_count, email) table of the
-    directory (see `directory.contact_rows`); it is equi-joined on the address and a min
-    over (priority, business_id) picks the claimant per ticket.
+    directory (see `directory.contact_rows`).  A min over (priority, business_id) picks one
+    claimant per address before the join, so an address that many businesses share adds no rows.
     """
     requests = (
         tickets.select("ticket_id", "requester_id").where(F.col("requester_id").isNotNull())
         .join(users.select(F.col("user_id").alias("requester_id"), "email"), "requester_id", "inner")
         .where(F.col("email").isNotNull())
     )
-    best = F.min(F.struct(
-        segment_priority(F.col("business_type")).alias("p"), "business_id", "business_type",
-        "order_count", F.col("email").alias("requester_email"),
-    ))
+    claim = F.struct(segment_priority(F.col("business_type")).alias("p"), "business_id", "business_type", "order_count")
+    claims = contacts.where(F.col("email").isNotNull()).groupBy("email").agg(F.min(claim).alias("claim"))
     return (
-        requests.join(contacts.where(F.col("email").isNotNull()), "email", "inner")
-        .groupBy("ticket_id").agg(best.alias("m"))
-        .select("ticket_id", "m.business_id", "m.business_type",
-                F.col("m.order_count").alias("business_order_count"), "m.requester_email")
+        requests.join(claims, "email", "inner")
+        .groupBy("ticket_id").agg(F.min(F.struct("claim", F.col("email").alias("requester_email"))).alias("m"))
+        .select("ticket_id", "m.claim.business_id", "m.claim.business_type",
+                F.col("m.claim.order_count").alias("business_order_count"), "m.requester_email")
     )

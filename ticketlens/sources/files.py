@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import functools
 import warnings
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +52,16 @@ def scan_segment_csv(spark: SparkSession, path: str, ticket_id_column: str = "Id
     """Segment route CSV files as route rows; the file name becomes route_file.
 
     The ticket id column (`Id` in the exported files) becomes ticket_id; extra columns
-    pass through as text.  Files are read unsplit (one task per file), so seq follows
-    each file's row order.
+    pass through as text.  Each file is read by its own header, so the order of columns may
+    differ; a column that a file lacks is NULL there.  Files are read unsplit (one task per
+    file) and in the order of their names, so seq follows the row order.
     """
-    rows = (
-        spark.read.options(**REPORT_CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
-        .withColumn("route_file", F.col("_metadata.file_name"))
-        .withColumn("seq", F.monotonically_increasing_id())
-    )
+    def scan(place: str) -> DataFrame:
+        return spark.read.options(**REPORT_CSV_READ_OPTIONS).option("inferSchema", "false").csv(place)
+
+    parts = [scan(unquote(f)).withColumn("route_file", F.col("_metadata.file_name")) for f in sorted(scan(path).inputFiles())]
+    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).withColumn(
+        "seq", F.monotonically_increasing_id())
     if ticket_id_column in rows.columns and ticket_id_column != "ticket_id":
         rows = rows.withColumnRenamed(ticket_id_column, "ticket_id")
     for name in ("ticket_id", "business_id", "business_order_count"):

@@ -1,7 +1,7 @@
 """Declared schemas of the warehouse extracts, logs and exports, and their Parquet scan.
 
-Each table is read with its declared schema, never an inferred one, so a drifting
-upstream file fails loudly instead of silently changing types.  Scans are lazy: the
+Each table is read with its declared schema, never an inferred one, and a table that lacks
+a declared column is refused, since it would read as NULL.  Scans are lazy: the
 filters and projections the jobs apply later reach the Parquet reader as pushed filters
 and a pruned read schema.
 """
@@ -54,14 +54,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def check_columns(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Raise ValueError when the stored table lacks a declared column."""
+    found = spark.read.parquet(table_path(base_dir, name)).columns
+    missing = [c for c in spark.createDataFrame([], TABLE_SCHEMAS[name]).columns if c not in found]
+    if missing:
+        raise ValueError(f"table {name} in {base_dir} lacks {', '.join(missing)}")
+
+
 class Tables:
     """Lazy accessor for the input tables of one folder: `Tables(spark, base).payments`."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._checked: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
+        if name not in self._checked:
+            check_columns(self.spark, self.base_dir, name)
+            self._checked.add(name)
         return read_table(self.spark, self.base_dir, name)
