@@ -15,9 +15,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ticketlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder + "/lineage")
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ticketlens-tests-"))
     yield session
 
 
