@@ -86,3 +86,15 @@ def test_rule_tag_agreement_counts_match_brute_force(spark, base):
             e[0 if tag in a and tag in b else 1 if tag in a else 2] += 1
     got = {r.tag_name: [r.agree, r.rule_only, r.model_only] for r in ej.rule_tag_agreement(spark, base).collect()}
     assert got == expected
+
+
+def test_summaries_and_tags_come_from_a_given_model(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+
+    def model(prompts):  # made-up replies
+        return ['{"summary": "In English.", "raw_discovery_tags": ["error 502"], "technical_issues": []}' for _ in prompts]
+
+    tickets = ej.summarize_tickets(spark, base).count()
+    summaries = ej.summarize_tickets(spark, base, model_fn=model).collect()
+    assert len(summaries) == tickets and {r.summary for r in summaries} == {"In English."}
+    assert {tuple(r.tags) for r in ej.extract_diagnostic_tags(spark, base, model_fn=model).collect()} == {("error 502",)}

@@ -65,16 +65,34 @@ def _rule_parts(spark, base_dir):
     return w, cut_lineage(w.ticket_transcripts.select("ticket_id", "cleaned_conversation"), "rule-transcripts")
 
 
-def summarize_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One or two sentence summary of each routed ticket (rule backend)."""
-    _, transcripts = _rule_parts(spark, base_dir)
+def _model_analyses(w: Workload, transcripts: DataFrame, model_fn, concurrency: int | None) -> DataFrame:
+    """The first valid analysis that `model_fn` gives for each ticket; its replies are stored first."""
+    log = en.call_model(en.analysis_prompts(transcripts), model_fn, en.analysis_reply_is_valid, w.max_attempts, concurrency)
+    return rp.chosen_analyses(rp.parse_analyses(cut_lineage(en.as_reply_log(log), "replies")), w.max_attempts)
+
+
+def summarize_tickets(spark: SparkSession, base_dir: str, model_fn=None, concurrency: int | None = None) -> DataFrame:
+    """One or two sentence summary of each routed ticket, '' when there is none.
+
+    A language model passed as `model_fn` (prompts -> replies) summarizes in English; without one the
+    rule backend takes the merchant's own first sentences.
+    """
+    w, transcripts = _rule_parts(spark, base_dir)
+    if model_fn is not None:
+        found = _model_analyses(w, transcripts, model_fn, concurrency).select("ticket_id", "summary")
+        return transcripts.select("ticket_id").join(found, "ticket_id", "left").select(
+            "ticket_id", F.coalesce("summary", F.lit("")).alias("summary"))
     return transcripts.select("ticket_id").join(ru.summaries(ru.messages(transcripts)), "ticket_id", "left").select(
         "ticket_id", F.coalesce("summary", F.lit("")).alias("summary"))
 
 
-def extract_diagnostic_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Error codes and known failure phrases mentioned by each merchant (rule backend)."""
+def extract_diagnostic_tags(spark: SparkSession, base_dir: str, model_fn=None, concurrency: int | None = None) -> DataFrame:
+    """Error codes and failure phrases of each routed ticket, by `model_fn` or else by the rule backend."""
     w, transcripts = _rule_parts(spark, base_dir)
+    if model_fn is not None:
+        found = _model_analyses(w, transcripts, model_fn, concurrency).select("ticket_id", "tags")
+        return transcripts.select("ticket_id").join(found, "ticket_id", "left").select(
+            "ticket_id", F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))
     replies = ru.rule_replies(transcripts, w.t.taxonomy)
     return replies.select("ticket_id", F.from_json("reply", "raw_discovery_tags array<string>")
                           ["raw_discovery_tags"].alias("tags"))
