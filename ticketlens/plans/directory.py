@@ -189,7 +189,7 @@ def monthly_paid_revenue_by_segment(spark: SparkSession, base_dir: str, as_of=AS
 def merge_payments(spark: SparkSession, payments: DataFrame, table_path: str) -> DataFrame:
     """Merge newly extracted payment rows into the stored table of current orders; returns its rows."""
     state = sinks.read_current(spark, table_path, ins.PAYMENT_STATE_SCHEMA)
-    sinks.replace_current(ins.merge_payment_versions(state, payments), table_path)
+    sinks.replace_current(ins.merge_payment_versions(None if state.isEmpty() else state, payments), table_path)
     return ins.current_payments(sinks.read_current(spark, table_path, ins.PAYMENT_STATE_SCHEMA))
 
 
