@@ -48,6 +48,12 @@ def test_fingerprints_ignore_paragraph_order(spark):
     assert fingerprints.edited_fingerprints(df.limit(0)).count() == 0
 
 
+def test_fingerprints_count_every_run_of_a_long_text(spark):
+    df = spark.createDataFrame([(1,), (2,)], "doc_id long").selectExpr("doc_id", "repeat('\n', 2200000 + int(doc_id)) as text")
+    got = fingerprints.edited_fingerprints(df).collect()
+    assert len({r.fingerprint for r in got}) == 2 and all(r.near_next > 0.999 for r in got)
+
+
 def test_context_reveals_identifiers_of_unknown_form(spark):
     rows = [(i, f"Please use contact line: +1 202 555 01{i:02d} today.") for i in range(12)] + [(20, "Please use contact line: 88-1234-5678 today."), (21, "In version 20240 all is well.")]
     got = {r.doc_id: r.spans for r in personal_data.personal_data_digest(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

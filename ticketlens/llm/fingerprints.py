@@ -5,9 +5,9 @@ depend on the order of paragraphs, and a paragraph is inserted or deleted by add
 vector (M. Bellare and D. Micciancio, "A New Paradigm for Collision-Free Hashing", 1997). A vector has
 
 * eight 32-bit lanes hashed from the whole paragraph, which decide whether texts are equal, and
-* 63 lanes of 21 bits that count, for the hash of every run of up to three words, which bits are set.
-  Texts that share most runs have similar counts, so these lanes tell how alike two texts are. They
-  pass their power at two million runs in one text, beyond which likeness loses its precision.
+* 64 lanes that count, for the hash of every run of up to three words, which bits are set. Texts that
+  share most runs have similar counts, so these lanes tell how alike two texts are. Two lanes share a
+  long; a text has fewer than 2^31 bytes, and so fewer runs than either lane can count.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EQUAL_HASHES = 4
-LANE_BITS = 21
-LANE_MASK = 1 + (1 << LANE_BITS) + (1 << 2 * LANE_BITS)
+LANE_BITS = 32
+LANE_MASK = 1 + (1 << LANE_BITS)
 LOW = 0xFFFFFFFF
 SUMS = [f"s{i}" for i in range(2 * EQUAL_HASHES + LANE_BITS)] + ["runs"]
 
@@ -46,7 +46,7 @@ def fingerprint_text() -> Column:
 
 def likeness_lanes() -> Column:
     """How far each lane's count is from half of all runs."""
-    return F.array(*[2 * F.shiftright(F.col(s), i * LANE_BITS).bitwiseAND((1 << LANE_BITS) - 1) - F.col("runs") for s in SUMS[2 * EQUAL_HASHES:-1] for i in range(3)])
+    return F.array(*[2 * F.shiftright(F.col(s), i * LANE_BITS).bitwiseAND(LOW) - F.col("runs") for s in SUMS[2 * EQUAL_HASHES:-1] for i in range(2)])
 
 
 def likeness(a: Column, b: Column) -> Column:
