@@ -1,8 +1,10 @@
 """Corpus operators against brute force on small tables. All texts, secrets and personal data are made up."""
 
 import os
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from ticketlens.llm import fingerprints, language_id, long_repeats, mixing, near_duplicates, personal_data, quality, secrets, segmentation, training_order
@@ -23,6 +25,31 @@ def test_near_duplicates_link_copies_and_leave_empty_texts_alone(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_many_short_near_duplicates_take_little_memory():
+    n, shared = 6000, 20
+    key = np.concatenate((np.tile(np.arange(shared), n), np.arange(n) + shared))
+    owner = np.concatenate((np.repeat(np.arange(n), shared), np.arange(n)))
+    tracemalloc.start()
+    links = near_duplicates.confirmed_links(np.arange(n), key, owner, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(0, i) for i in range(1, n)] and peak < 300 << 20
+
+
+def test_families_of_many_documents_are_compared_in_blocks(spark, monkeypatch):
+    confirm = near_duplicates._confirm(80)
+
+    def bounded(table):
+        assert table.num_rows < 50
+        return confirm(table)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 10)
+    monkeypatch.setattr(near_duplicates, "_confirm", lambda percent: bounded)
+    words = [f"w{i}" for i in range(60)]
+    df = spark.createDataFrame([(i, " ".join([*words, f"end{i}"])) for i in range(60)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(df).collect()} == {0}
+
+
 def test_long_repeats_match_brute_force(docs):
     seen, want = {}, {}
     for i, text in enumerate(TEXTS):

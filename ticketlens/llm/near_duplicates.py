@@ -31,7 +31,9 @@ from ticketlens.session import cut_lineage
 BANDS, ROWS = 25, 5  # misses a pair of similarity 0.8 with a probability of 5 in 100,000
 SLOTS = BANDS * ROWS
 BLOCK_SHINGLES = 400_000  # of a family's shingles, in one block
+BLOCK_DOCUMENTS = 4096  # of a family, in one block
 COLUMNS = 2048
+CELLS = 1 << 22  # of a matrix held at once
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -118,7 +120,8 @@ def confirmed_links(ids: np.ndarray, key: np.ndarray, owner: np.ndarray, percent
     """Links that join the documents whose sets are similar enough, at most one for each document.
 
     `owner` holds the index into `ids` of each shingle in `key`. Intersections are counted exactly, as
-    products of incidence matrices over a few shingles at a time.
+    products of incidence matrices over a few shingles at a time, for a strip of documents against all.
+    Only one bit is kept for each pair.
     """
     n = len(ids)
     sizes = np.bincount(owner, minlength=n)
@@ -128,20 +131,27 @@ def confirmed_links(ids: np.ndarray, key: np.ndarray, owner: np.ndarray, percent
     owner, column = owner[shared], number[column[shared]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((n, n), np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        a, b = np.searchsorted(column, (start, start + COLUMNS))
-        part = np.zeros((n, COLUMNS), np.float32)
-        part[owner[a:b], column[a:b] - start] = 1
-        common += part @ part.T
-    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    n_columns = int(column[-1]) + 1 if len(column) else 0
+    height, width = max(1, CELLS // max(n, 1)), max(1, min(COLUMNS, n_columns, CELLS // max(n, 1)))
+    similar = np.zeros((n, -(-n // 8)), np.uint8)
+    for top in range(0, n, height):
+        strip = slice(top, min(top + height, n))
+        common = np.zeros((strip.stop - top, n), np.float32)
+        for start in range(0, n_columns, width):
+            a, b = np.searchsorted(column, (start, start + width))
+            part = np.zeros((n, width), np.float32)
+            part[owner[a:b], column[a:b] - start] = 1
+            if part[strip].any():
+                common += part[strip] @ part.T
+        common = common.astype(np.int64)
+        similar[strip] = np.packbits(100 * common >= percent * (sizes[strip, None] + sizes - common), axis=1)
     links, waiting = [], np.ones(n, bool)
     for root in range(n):  # breadth first through each component
         if not waiting[root]:
             continue
         waiting[root], queue = False, [root]
         while queue:
-            near = np.flatnonzero(similar[queue.pop()] & waiting)
+            near = np.flatnonzero(np.unpackbits(similar[queue.pop()], count=n).view(bool) & waiting)
             waiting[near] = False
             links += [(int(ids[root]), int(ids[x])) for x in near]
             queue += near.tolist()
@@ -175,7 +185,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     families = connect(banded.join(hubs, "band").select(F.col("first_id").alias("a"), F.col("hub").alias("b")))
 
     sized = families.join(firsts.select(F.col("first_id").alias("node"), "n_shingles"), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    blocks = sized.groupBy("component").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
     dealt = sized.join(blocks, "component").select(
         F.col("node").alias("doc_id"), "component", F.pmod(F.xxhash64("node"), "blocks").alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
     ).select("doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
