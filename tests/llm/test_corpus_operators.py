@@ -87,6 +87,12 @@ def test_context_reveals_identifiers_of_unknown_form(spark):
     assert got[20] == "context:25:37" and got[21] == "" and got[0].startswith("phone:25:")
 
 
+def test_context_of_frequent_words_reveals_identifiers(spark):
+    rows = [(i, f"My number is +1 202 555 01{i:02d} today.") for i in range(12)] + [(20, "My number is 88-1234-5678 today.")] + [(i, "This is what it is.") for i in range(30, 130)]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_digest(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[20] == "context:13:25" and got[30] == ""
+
+
 def test_random_strings_are_secrets_and_uuids_are_not(spark):
     rows = [(1, "key 9fK2xQ7vLm4Zt8Rb3Wc6Yp1N end"), (2, "id 123e4567-e89b-12d3-a456-426614174000 end"), (3, "aaaaaaaaaaaaaaaaaaaaaaaa1111"), (4, None)]
     got = {r.doc_id: r.spans for r in secrets.secret_digest(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

@@ -5,7 +5,7 @@ own. Other identifiers (passport, account or national numbers) have none, but pe
 with the same words. Starting from the known forms as seeds, patterns (the two words before an
 identifier) and instances (the identifiers) form a graph that is scored in turns: a pattern is as
 good as its instances, an instance as good as its best pattern. Patterns with enough different trusted
-instances, whose last word mostly introduces identifiers, then mark identifiers of unknown form.
+instances, which introduce identifiers in a fair share of their uses, then mark identifiers of unknown form.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ CONTEXT_CHARS = 80
 TURNS = 3
 MIN_INSTANCES = 3
 MIN_SCORE = 0.7
-MIN_CUE_SHARE = 0.2  # of a word's occurrences that introduce identifiers
+MIN_SHARE = 0.2  # of a pattern's occurrences that introduce identifiers
+WORD_PAIRS = r"(?<!\p{L})(?=(\p{L}++[^\p{L}0-9]++\p{L}++))"
 
 
 def _digits(value: Column) -> Column:
@@ -86,10 +87,6 @@ def score_patterns(edges: DataFrame) -> DataFrame:
             "trust", F.when(F.col("seed"), 1.0).otherwise(F.col("best"))).drop("best"), "patterns")
 
 
-def _cue(pattern: Column) -> Column:
-    return F.regexp_extract(pattern, r"(\p{L}++)$", 1)
-
-
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: spans of the known forms (`base`) and those found by context (`context`).
 
@@ -100,13 +97,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     mentions = found.select("doc_id", F.inline("mentions")).where("pattern <> ''")
     patterns = score_patterns(mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
     unknown = mentions.where("not seed").select("pattern").distinct()
-    good = cut_lineage(patterns.where(F.col("score") >= MIN_SCORE).join(unknown, "pattern").withColumn("cue", _cue(F.col("pattern"))), "patterns")
+    good = cut_lineage(patterns.where(F.col("score") >= MIN_SCORE).join(unknown, "pattern").select("pattern"), "patterns")
 
     text = F.lower(F.col("text").cast("string"))
-    words = docs.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("cue")).join(good.select("cue").distinct(), "cue", "left_semi").groupBy("cue").agg(F.count("*").alias("uses"))
-    introduced = mentions.withColumn("cue", _cue(F.col("pattern"))).join(good.select("cue").distinct(), "cue", "left_semi").groupBy("cue").agg(F.count("*").alias("introduces"))
-    cues = words.join(introduced, "cue").where(F.col("introduces") >= MIN_CUE_SHARE * F.col("uses")).select("cue")
-    trusted = good.join(cues, "cue", "left_semi").select("pattern")
+    pairs = docs.select(F.explode(F.regexp_extract_all(text, F.lit(WORD_PAIRS), F.lit(1))).alias("pattern"))
+    uses = pairs.join(good, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("uses"))
+    introduced = mentions.join(good, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("introduces"))
+    trusted = uses.join(introduced, "pattern").where(F.col("introduces") >= MIN_SHARE * F.col("uses")).select("pattern")
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("context").alias("kind"))
     more = mentions.where("not seed").join(trusted, "pattern", "left_semi").groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("context"))
     return found.select("doc_id", "base").join(more, "doc_id", "left").select("doc_id", "base", F.coalesce("context", F.filter("base", lambda s: F.lit(False))).alias("context"))
