@@ -93,6 +93,14 @@ def test_context_of_frequent_words_reveals_identifiers(spark):
     assert got[20] == "context:13:25" and got[30] == ""
 
 
+def test_identifiers_found_by_context_lead_to_further_patterns(spark):
+    numbers = [f"88-1234-56{i}" for i in range(10, 16)]
+    texts = [f"Please use contact line: +1 202 555 01{i:02d} today." for i in range(12)] + [f"Please use contact line: {n} today." for n in numbers[:5]]
+    texts += [f"Send it from savings account {n} now." for n in numbers]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_digest(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[len(texts) - 1] == "context:29:41"
+
+
 def test_random_strings_are_secrets_and_uuids_are_not(spark):
     rows = [(1, "key 9fK2xQ7vLm4Zt8Rb3Wc6Yp1N end"), (2, "id 123e4567-e89b-12d3-a456-426614174000 end"), (3, "aaaaaaaaaaaaaaaaaaaaaaaa1111"), (4, None)]
     got = {r.doc_id: r.spans for r in secrets.secret_digest(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, payment cards and international phone numbers ha
 own. Other identifiers (passport, account or national numbers) have none, but people introduce them
 with the same words. Starting from the known forms as seeds, patterns (the two words before an
 identifier) and instances (the identifiers) form a graph that is scored in turns: a pattern is as
-good as its instances, an instance as good as its best pattern. Patterns with enough different trusted
-instances, which introduce identifiers in a fair share of their uses, then mark identifiers of unknown form.
+good as its instances, an instance as good as its best pattern. Only patterns that introduce identifiers
+in a fair share of their uses take part. Trusted patterns mark identifiers of unknown form, and these
+lead to further patterns in turn, until no more are found.
 """
 
 from __future__ import annotations
@@ -71,20 +72,45 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def score_patterns(edges: DataFrame) -> DataFrame:
-    """(pattern, score, instances) from distinct edges (pattern, instance, seed).
+    """(pattern, score) from distinct edges (pattern, instance, seed, known).
 
-    Only patterns with enough different instances and a seed among them take part.
+    `known` is how far an instance is trusted beforehand, 0 to 1. Only patterns with enough different
+    instances take part, and only with a seed or enough known instances among them.
     """
-    firm = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.max("seed").alias("seeded")) \
-        .where((F.col("instances") >= MIN_INSTANCES) & F.col("seeded")).select("pattern")
-    edges = cut_lineage(edges.join(firm, "pattern"), "patterns").withColumn("trust", F.col("seed").cast("double"))
+    firm = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.max("seed").alias("seeded"), F.count_if(F.col("known") > 0).alias("found")) \
+        .where((F.col("instances") >= MIN_INSTANCES) & (F.col("seeded") | (F.col("found") >= MIN_INSTANCES))).select("pattern")
+    edges = cut_lineage(edges.join(firm, "pattern"), "patterns").withColumn("trust", F.col("known"))
     for turn in range(TURNS):
-        patterns = edges.groupBy("pattern").agg(F.avg("trust").alias("score"), F.count("*").alias("instances"))
+        patterns = edges.groupBy("pattern").agg(F.avg("trust").alias("score"))
         if turn == TURNS - 1:
             return patterns
-        instances = edges.select("pattern", "instance", "seed").join(patterns, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
-        edges = cut_lineage(edges.drop("trust").join(instances, "instance").withColumn(
-            "trust", F.when(F.col("seed"), 1.0).otherwise(F.col("best"))).drop("best"), "patterns")
+        instances = edges.select("pattern", "instance").join(patterns, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
+        edges = cut_lineage(edges.drop("trust").join(instances, "instance").withColumn("trust", F.greatest("known", "best")).drop("best"), "patterns")
+
+
+def trusted_patterns(edges: DataFrame) -> DataFrame:
+    """(pattern, score) of the patterns good enough to mark identifiers, from distinct edges (pattern, instance, seed).
+
+    What trusted patterns introduce is known when patterns are scored again, until no more are found.
+    """
+    scored, n = edges.withColumn("known", F.col("seed").cast("double")), 0
+    while True:
+        trusted = cut_lineage(score_patterns(scored).where(F.col("score") >= MIN_SCORE), "patterns")
+        found = trusted.count()
+        if found == n:
+            return trusted
+        n = found
+        best = edges.join(trusted, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
+        scored = cut_lineage(edges.join(best, "instance", "left").withColumn(
+            "known", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best"), "patterns")
+
+
+def _precise(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The patterns with enough different instances that introduce identifiers in enough of their uses."""
+    frequent = cut_lineage(edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.sum("times").alias("introduces")).where(F.col("instances") >= MIN_INSTANCES), "patterns")
+    pairs = docs.select(F.explode(F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(WORD_PAIRS), F.lit(1))).alias("pattern"))
+    uses = pairs.join(frequent, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("uses"))
+    return frequent.join(uses, "pattern").where(F.col("introduces") >= MIN_SHARE * F.col("uses")).select("pattern")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -95,15 +121,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = cut_lineage(_mentions(docs), "mentions")
     mentions = found.select("doc_id", F.inline("mentions")).where("pattern <> ''")
-    patterns = score_patterns(mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
-    unknown = mentions.where("not seed").select("pattern").distinct()
-    good = cut_lineage(patterns.where(F.col("score") >= MIN_SCORE).join(unknown, "pattern").select("pattern"), "patterns")
-
-    text = F.lower(F.col("text").cast("string"))
-    pairs = docs.select(F.explode(F.regexp_extract_all(text, F.lit(WORD_PAIRS), F.lit(1))).alias("pattern"))
-    uses = pairs.join(good, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("uses"))
-    introduced = mentions.join(good, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("introduces"))
-    trusted = uses.join(introduced, "pattern").where(F.col("introduces") >= MIN_SHARE * F.col("uses")).select("pattern")
+    edges = cut_lineage(mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.count("*").alias("times")), "patterns")
+    trusted = trusted_patterns(cut_lineage(edges.join(_precise(docs, edges), "pattern", "left_semi").drop("times"), "patterns"))
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("context").alias("kind"))
     more = mentions.where("not seed").join(trusted, "pattern", "left_semi").groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("context"))
     return found.select("doc_id", "base").join(more, "doc_id", "left").select("doc_id", "base", F.coalesce("context", F.filter("base", lambda s: F.lit(False))).alias("context"))
