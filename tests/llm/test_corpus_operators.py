@@ -68,6 +68,12 @@ def test_quality_keeps_prose_and_drops_menus(docs):
     assert quality.clean_documents(docs).columns == docs.columns
 
 
+def test_quality_keeps_long_lines_that_mention_a_notice_phrase(spark):
+    article = PROSE + " The site sets a cookie, and its code is licensed."
+    df = spark.createDataFrame([(1, article), (2, PROSE + "\nThis site uses cookies."), (3, "Cookie, privacy policy, terms of use. " * 8)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in quality.clean_documents(df).collect()} == {1: article, 2: PROSE + "\n"}
+
+
 def test_fingerprints_ignore_paragraph_order(spark):
     df = spark.createDataFrame([(1, "a b\nc"), (2, "c\na b"), (3, "a b\nd"), (4, None), (5, "")], "doc_id long, text string")
     got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(df).collect()}

@@ -20,8 +20,10 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_LOST_SHARE = 0.6
 REPEAT_RUN = 8
+NOTICE_WORDS = 20  # a line with fewer is a notice by a single phrase
+NOTICE_SHARE = 0.1  # of a longer line's letters, in such phrases
 
-# Lower-case phrases that mark a line as a notice about the page or its licence.
+# Lower-case phrases that mark a line as a notice about the page or its licence, if it is short or full of them.
 BOILERPLATE = (
     b"all rights reserved", b"licensed under", b"is licensed", b"released under the", b"terms of use",
     b"privacy policy", b"cookie", b"subscribe to our", b"sign up for", b"click here", b"javascript",
@@ -78,14 +80,17 @@ def judge(texts: pa.Array) -> tuple[dict[str, np.ndarray], TextBatch, np.ndarray
 
     capitals, small = in_line((data >= 65) & (data <= 90)), in_line((data >= 97) & (data <= 122))
     separators, clutter = in_line(_SEPARATORS[data]), in_line(_CLUTTER[data])
-    notice = np.zeros(len(line_start), bool)
+    in_phrase = np.zeros(len(data), bool)
     lowered = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8).tobytes()
     for phrase in BOILERPLATE:
         at = lowered.find(phrase)
         while at >= 0:
             line = np.searchsorted(line_start, at, "right") - 1
-            notice[line] |= at + len(phrase) <= line_end[line]
+            if at + len(phrase) <= line_end[line]:
+                in_phrase[at:at + len(phrase)] = True
             at = lowered.find(phrase, at + 1)
+    phrased = in_line(in_phrase & solid)
+    notice = (phrased > 0) & ((line_words < NOTICE_WORDS) | (phrased >= NOTICE_SHARE * letters))
     navigation = (separators >= 2) & (separators * 6 >= line_words)
     shouting = (capitals > 2 * small) & (line_words >= 3)
     # Prose has some punctuation: a long line without a single mark is a list of terms.
