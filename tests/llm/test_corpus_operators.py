@@ -5,6 +5,7 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ticketlens.llm import fingerprints, language_id, long_repeats, mixing, near_duplicates, personal_data, quality, secrets, segmentation, training_order
@@ -74,6 +75,12 @@ def test_quality_keeps_long_lines_that_mention_a_notice_phrase(spark):
     assert {r.doc_id: r.text for r in quality.clean_documents(df).collect()} == {1: article, 2: PROSE + "\n"}
 
 
+def test_quality_counts_letters_of_every_script(spark):
+    lines = ["Сегодня представители NATO встретились в столице, чтобы обсудить новые планы.", "आज NATO की बैठक में कई देशों के नेता शामिल हुए।", "今天 NATO 会议 在 首都 举行。"]
+    df = spark.createDataFrame([(i, PROSE + "\n" + x) for i, x in enumerate([*lines, "BUY ÉCLAIRS ÀNÉW NOW", "КУПИТЕ ЭТО СЕЙЧАС"])], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in quality.clean_documents(df).collect()} == {i: PROSE + "\n" + (lines[i] if i < 3 else "") for i in range(5)}
+
+
 def test_fingerprints_ignore_paragraph_order(spark):
     df = spark.createDataFrame([(1, "a b\nc"), (2, "c\na b"), (3, "a b\nd"), (4, None), (5, "")], "doc_id long, text string")
     got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(df).collect()}

@@ -7,6 +7,7 @@ pass. A document is rejected when the lines that went held too much of its text.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,9 @@ _SEPARATORS[list(b"|>")] = True
 _CLUTTER = np.zeros(256, bool)
 _CLUTTER[list(b"#*$%&|<>{}[]\\~^=_!")] = True
 
+# 2 for capitals, 1 for other letters, by code point; the last entry stands for the ideographs beyond.
+_LETTERS = np.array([{"Lu": 2}.get(c, int(c[0] == "L")) for c in map(unicodedata.category, map(chr, range(0x20000)))] + [1], np.uint8)
+
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lost_share double, base_failed boolean, kept boolean"
 
 
@@ -53,6 +57,18 @@ def _salted(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return hashes ^ mix(owner.astype(np.uint64) + np.uint64(1))
 
 
+def _letter_kinds(data: np.ndarray) -> np.ndarray:
+    """For the first byte of every UTF-8 character: 2 for a capital, 1 for another letter, 0 for the rest."""
+    kinds = np.where(data < 0x80, _LETTERS[data], 0).astype(np.uint8)
+    at = np.flatnonzero(data >= 0xC0)
+    more = 1 + (data[at] >= 0xE0) + (data[at] >= 0xF0)  # bytes that follow
+    point = data[at].astype(np.int32) & (0x3F >> more)
+    for i in range(1, 4):
+        point = np.where(more >= i, point << 6 | np.take(data, at + i, mode="clip") & 0x3F, point)
+    kinds[at] = _LETTERS[np.minimum(point, len(_LETTERS) - 1)]
+    return kinds
+
+
 def judge(texts: pa.Array) -> tuple[dict[str, np.ndarray], TextBatch, np.ndarray]:
     """The measures of each text, the scanned batch, and a mark for every byte in a kept line."""
     batch = TextBatch(texts)
@@ -78,7 +94,8 @@ def judge(texts: pa.Array) -> tuple[dict[str, np.ndarray], TextBatch, np.ndarray
     repeated = np.zeros(len(line_start), bool)
     repeated[filled] = later
 
-    capitals, small = in_line((data >= 65) & (data <= 90)), in_line((data >= 97) & (data <= 122))
+    kinds = _letter_kinds(data)
+    capitals, small = in_line(kinds == 2), in_line(kinds == 1)
     separators, clutter = in_line(_SEPARATORS[data]), in_line(_CLUTTER[data])
     in_phrase = np.zeros(len(data), bool)
     lowered = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8).tobytes()
