@@ -133,6 +133,13 @@ def test_languages(spark):
     assert {r.doc_id: r.lang_pred for r in language_id.identify_languages(asked, model).collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_languages_with_large_alphabets_of_their_own():
+    samples = {f"l{i}": ["".join(chr(0x4E00 + 500 * i + 37 * k % 300) for k in range(600))] for i in range(4)}  # made-up texts
+    model = language_id.LanguageModel(samples)
+    assert model.predict(pa.array([x[0][50:90] for x in samples.values()]))[0] == sorted(samples)
+    assert len(set(model.phrases(pa.array(["\u0436" * 9]))[0][0])) == 1 and model.phrases(pa.array(["\u0436" * 9]))[0][0][0] == 9
+
+
 def test_training_order_holds_every_token_once(docs, work_dir):
     ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
     n = training_order.write_training_order(docs.coalesce(1), ranks, work_dir, length=16, per_shard=10)

@@ -24,7 +24,6 @@ from ticketlens.llm.textbytes import small_batches
 UNKNOWN = "und"
 SAMPLE_PIECES = 200  # for each language, of SAMPLE_CHARS characters from as many documents
 SAMPLE_CHARS = 200
-ALPHABET = 64  # the most frequent letters of all samples; others match nothing
 PIECE = 256
 
 _NOT_LETTERS = r"[^\p{L}]+"
@@ -35,37 +34,77 @@ def normalise(texts: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), _NOT_LETTERS, " "), " ")
 
 
-def suffix_automaton(codes: list[int], letters: int) -> np.ndarray:
-    """Transitions of the automaton of all substrings of `codes`: a row for each state, 0 for none.
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Transitions of the automaton of all substrings of `codes`: for each state, the next one by letter.
 
     State 1 is the start. Each letter adds one state and at most one copy (A. Blumer et al., 1985).
     """
-    go = np.zeros((2 * len(codes) + 2, letters), np.int32)
-    link, length = [0, 0], [0, 0]
+    go, link, length = [{}, {}], [0, 0], [0, 0]
     last = 1
     for code in codes:
         new = len(link)
+        go.append({})
         link.append(1)
         length.append(length[last] + 1)
         at = last
-        while at and not go[at, code]:
-            go[at, code] = new
+        while at and code not in go[at]:
+            go[at][code] = new
             at = link[at]
         if at:
-            target = int(go[at, code])
+            target = go[at][code]
             if length[at] + 1 != length[target]:
                 copy = len(link)
+                go.append(dict(go[target]))
                 link.append(link[target])
                 length.append(length[at] + 1)
-                go[copy] = go[target]
                 link[target] = copy
-                while at and go[at, code] == target:
-                    go[at, code] = copy
+                while at and go[at].get(code) == target:
+                    go[at][code] = copy
                     at = link[at]
                 target = copy
             link[new] = target
         last = new
-    return go[:len(link)]
+    return go
+
+
+class Transitions:
+    """An automaton's transitions in a hash table, whose size does not depend on that of the alphabet."""
+
+    def __init__(self, go: list[dict[int, int]], letters: int):
+        self.letters = letters
+        self.bits = len(go).bit_length()
+        keys = np.array([state * letters + code for state, to in enumerate(go) for code in to], np.int64)
+        entries = keys << self.bits | np.array([to for row in go for to in row.values()], np.int64)
+        size = (4 * len(keys) + 1).bit_length()
+        self.shift, self.mask = np.uint64(64 - size), (1 << size) - 1
+        self.table = np.zeros(1 << size, np.int64)
+        place = self._place(keys)
+        while len(entries):  # those that find their place taken try the next
+            free = self.table[place] == 0
+            self.table[place[free]] = entries[free]
+            left = self.table[place] != entries
+            entries, place = entries[left], (place[left] + 1) & self.mask
+        self.first = np.zeros(letters, np.int64)
+        self.first[list(go[1])] = list(go[1].values())
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def follow(self, state: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The next states, 0 where there is none."""
+        keys = state * self.letters + letter
+        place = self._place(keys)
+        entry = self.table[place]
+        hit = entry >> self.bits == keys
+        to = np.where(hit, entry & (1 << self.bits) - 1, 0)
+        rest = np.flatnonzero(~hit & (entry != 0))
+        while len(rest):
+            place[rest] = (place[rest] + 1) & self.mask
+            entry = self.table[place[rest]]
+            hit = entry >> self.bits == keys[rest]
+            to[rest[hit]] = entry[hit] & (1 << self.bits) - 1
+            rest = rest[~hit & (entry != 0)]
+        return to
 
 
 class LanguageModel:
@@ -74,17 +113,16 @@ class LanguageModel:
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
         texts = [" ".join(normalise(pa.array(samples[x], pa.string())).to_pylist()) for x in self.languages]
-        points, counts = np.unique(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), return_counts=True)
-        self.letters = np.sort(points[np.argsort(-counts, kind="stable")[:ALPHABET - 1]])
-        self.automata = [suffix_automaton(self._codes(x).tolist(), ALPHABET) for x in texts]
+        self.letters = np.unique(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32))
+        self.automata = [Transitions(suffix_automaton(self._codes(x).tolist()), len(self.letters) + 1) for x in texts]
 
     def _codes(self, text: str) -> np.ndarray:
-        """Letters as 1 and up, 0 for those outside the alphabet."""
+        """Letters as 1 and up, 0 for those in no sample, which match nothing."""
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         if not len(self.letters):
-            return np.zeros(len(points), np.uint8)
+            return np.zeros(len(points), np.int32)
         at = np.minimum(np.searchsorted(self.letters, points), len(self.letters) - 1)
-        return np.where(self.letters[at] == points, at + 1, 0).astype(np.uint8)
+        return np.where(self.letters[at] == points, at + 1, 0).astype(np.int32)
 
     def phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each text needs in each language, and its normalised length."""
@@ -101,16 +139,16 @@ class LanguageModel:
         running = np.searchsorted(-length, -np.arange(PIECE), "left")
         result = np.zeros((len(sizes), len(self.languages)), np.int64)
         for i, go in enumerate(self.automata):
-            flat, state, count = go.ravel(), np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+            state, count = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
             for step in range(PIECE):
                 n = running[step]
                 if not n:
                     break
                 letter = codes[start[:n] + step]
-                to = flat[state[:n] * ALPHABET + letter]
+                to = go.follow(state[:n], letter)
                 ended = np.flatnonzero(to == 0)  # a new phrase starts with this letter
                 count[ended] += 1
-                to[ended] = flat[ALPHABET + letter[ended]]
+                to[ended] = go.first[letter[ended]]
                 state[:n] = to
             result[:, i] = np.bincount(owner, count, len(sizes))
         return result, sizes
