@@ -97,7 +97,7 @@ def trusted_patterns(edges: DataFrame) -> DataFrame:
     while True:
         trusted = cut_lineage(score_patterns(scored).where(F.col("score") >= MIN_SCORE), "patterns")
         found = trusted.count()
-        if found == n:
+        if found <= n:
             return trusted
         n = found
         best = edges.join(trusted, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
