@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm import near_duplicates as near
 from ticketlens.llm import training_order as order
-from ticketlens.llm import fingerprints, language_id, long_repeats, mixing, personal_data, quality, secrets, segmentation
+from ticketlens.llm import fingerprints, language_id, language_model, long_repeats, mixing, personal_data, quality, secrets, segmentation
 from ticketlens.session import new_run_dir
 
 
@@ -78,3 +78,12 @@ def sampled_segmentations(spark: SparkSession, base: str) -> DataFrame:
 def long_repeat_removal(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document repeats 50 bytes or more of an earlier one, and a hash of the rest."""
     return long_repeats.remove_long_repeats(documents(spark, base)).drop("kept")
+
+
+def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """How probable every document is, by a language model learnt from six sevenths of them."""
+    docs = documents(spark, base)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    trie = language_model.train_model(docs.where(~held_out))
+    return language_model.score_texts(docs, trie, [held_out.alias("held_out"), F.lit(trie.tokens).cast("long").alias("train_tokens")]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
