@@ -1,6 +1,9 @@
 """Corpus operators against brute force on small tables. All texts, secrets and personal data are made up."""
 
+import hashlib
 import os
+import random
+import re
 import tracemalloc
 from pathlib import Path
 
@@ -155,3 +158,32 @@ def test_segmentations_differ_and_decode(docs):
     for row in segmentation.sample_segmentations(docs, model, k=3).collect():
         ids = [bytes(s.ids) for s in row.segmentations]
         assert len(set(ids)) == len(ids) and {vocabulary.decode(x) for x in ids} == {TEXTS[row.doc_id] or ""}
+
+
+def test_words_far_before_an_identifier_count(spark):
+    rows = [(i, f"Please use contact line{'.' * 90} +1 202 555 01{i:02d} today.") for i in range(12)] + [(20, f"Please use contact line{'.' * 500} 88-1234-5678 today.")]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_digest(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[20] == "context:524:536"
+
+
+def test_known_forms_match_plain_patterns(spark):
+    """All addresses and numbers here are made up."""
+    draw = random.Random(8)
+    parts = ["a.b@c-d.org", "x@y", "@", "10.0.0.1", "300.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+44 (20) 7946 0958", "+1", "é", "\n", " ", "-", "7" * 14, "id", "9"]
+    texts = [None, "", *("".join(draw.choice(parts) for _ in range(draw.randrange(1, 30))) for _ in range(300)), "log 10.0.0.1 u@v.com\n" * 5000]
+
+    def luhn(digits):
+        return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
+
+    def known(text):
+        found = []
+        for rank, (kind, pattern) in enumerate({
+            "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}.items()):
+            for m in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", m[0])
+                if {"email": True, "ip": all(int(x) < 256 for x in m[0].split(".")) if kind == "ip" else 0, "card": 12 <= len(digits) <= 19 and luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]:
+                    found.append((m.start(), rank, m.end(), kind))
+        return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+    got = {r.doc_id: r.base_sha256 for r in personal_data.personal_data_digest(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {i: hashlib.sha256(known(t or "").encode()).hexdigest() for i, t in enumerate(texts)}

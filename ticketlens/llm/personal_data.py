@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.spans import NO_SPANS, find_spans, listed, tagged
+from ticketlens.llm.spans import NO_SPANS, find_spans, listed
 from ticketlens.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,11 +29,11 @@ IP_IN_RANGE = rf"^{_PART}(\.{_PART}){{3}}$"
 # An identifier of unknown form: an unbroken string that holds a digit, without marks around it.
 CANDIDATE = r"(?<![A-Za-z0-9])[A-Za-z]{0,4}+[0-9][A-Za-z0-9-]*+"
 MIN_DIGITS = 5
-CONTEXT_CHARS = 80
 TURNS = 3
 MIN_INSTANCES = 3
 MIN_SCORE = 0.7
 MIN_SHARE = 0.2  # of a pattern's occurrences that introduce identifiers
+LAST_PAIR = r"(\p{L}++[^\p{L}0-9]++\p{L}++)[^\p{L}0-9]*+$"
 WORD_PAIRS = r"(?<!\p{L})(?=(\p{L}++[^\p{L}0-9]++\p{L}++))"
 
 
@@ -41,34 +41,33 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def base_spans(text: Column) -> Column:
-    """Spans (start, rank, end, kind) of the known forms, by start."""
+def _known_forms(text: Column) -> Column:
+    """Spans (start, rank, end, kind, value, before) of the known forms, by start."""
     none = F.array().cast(NO_SPANS)
     only = lambda mark, spans: F.when(F.contains(text, F.lit(mark)), spans).otherwise(none)
-    email = only("@", find_spans(text, EMAIL))
-    ip = only(".", F.filter(find_spans(text, IP), lambda s: s["value"].rlike(IP_IN_RANGE)))
-    card = F.filter(find_spans(text, CARD), lambda s: F.length(_digits(s["value"])).between(12, 19) & F.call_function("luhn_check", _digits(s["value"])))
-    phone = only("+", F.filter(find_spans(text, PHONE), lambda s: F.length(_digits(s["value"])).between(9, 15)))
-    return F.array_sort(F.concat(*(tagged(s, kind, i) for i, (kind, s) in enumerate(zip(KINDS, (email, ip, card, phone), strict=True)))))
-
-
-def _context(text: Column, start: Column) -> Column:
-    """The two words before a position, in lower case."""
-    before = F.lower(F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS))))
-    return F.regexp_extract(before, r"(\p{L}++[^\p{L}0-9]++\p{L}++)[^\p{L}0-9]*+$", 1)
+    spans = lambda pattern: find_spans(text, pattern, before=LAST_PAIR)
+    email = only("@", spans(EMAIL))
+    ip = only(".", F.filter(spans(IP), lambda s: s["value"].rlike(IP_IN_RANGE)))
+    card = F.filter(spans(CARD), lambda s: F.length(_digits(s["value"])).between(12, 19) & F.call_function("luhn_check", _digits(s["value"])))
+    phone = only("+", F.filter(spans(PHONE), lambda s: F.length(_digits(s["value"])).between(9, 15)))
+    named = lambda kind, rank: lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value"), s["before"].alias("before"))
+    return F.array_sort(F.concat(*(F.transform(s, named(kind, i)) for i, (kind, s) in enumerate(zip(KINDS, (email, ip, card, phone), strict=True)))))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """One row per document: its text's known spans, and every identifier with its pattern."""
+    """One row per document: its text's known spans, and every identifier with its pattern.
+
+    A pattern is the last two words before an identifier, in lower case, however far before it they stand.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     read = docs.select(F.col("doc_id").cast("long"), F.inline(F.array(F.struct(
-        text.alias("text"), base_spans(text).alias("base"),
-        F.filter(find_spans(text, CANDIDATE), lambda s: F.length(_digits(s["value"])) >= MIN_DIGITS).alias("strings")))))
-    fresh = F.filter("strings", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+        _known_forms(text).alias("known"),
+        F.filter(find_spans(text, CANDIDATE, before=LAST_PAIR), lambda s: F.length(_digits(s["value"])) >= MIN_DIGITS).alias("strings")))))
+    fresh = F.filter("strings", lambda s: ~F.exists("known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     mention = lambda s, seed: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.lit(seed).alias("seed"), _context(F.col("text"), s["start"]).alias("pattern"),
-        F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]).alias("instance"))
-    return read.select("doc_id", "base", F.concat(F.transform("base", lambda s: mention(s, True)), F.transform(fresh, lambda s: mention(s, False))).alias("mentions"))
+        s["start"].alias("start"), s["end"].alias("end"), F.lit(seed).alias("seed"), F.lower(s["before"]).alias("pattern"), s["value"].alias("instance"))
+    base = F.transform("known", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return read.select("doc_id", base.alias("base"), F.concat(F.transform("known", lambda s: mention(s, True)), F.transform(fresh, lambda s: mention(s, False))).alias("mentions"))
 
 
 def score_patterns(edges: DataFrame) -> DataFrame:
@@ -109,8 +108,9 @@ def _precise(docs: DataFrame, edges: DataFrame) -> DataFrame:
     """The patterns with enough different instances that introduce identifiers in enough of their uses."""
     frequent = cut_lineage(edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.sum("times").alias("introduces")).where(F.col("instances") >= MIN_INSTANCES), "patterns")
     pairs = docs.select(F.explode(F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(WORD_PAIRS), F.lit(1))).alias("pattern"))
-    uses = pairs.join(frequent, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("uses"))
-    return frequent.join(uses, "pattern").where(F.col("introduces") >= MIN_SHARE * F.col("uses")).select("pattern")
+    uses = pairs.groupBy(F.xxhash64("pattern").alias("pair")).agg(F.count("*").alias("uses"))  # hashes are shorter than the words
+    frequent = frequent.withColumn("pair", F.xxhash64("pattern"))
+    return frequent.join(uses, "pair").where(F.col("introduces") >= MIN_SHARE * F.col("uses")).select("pattern")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
