@@ -2,10 +2,12 @@
 
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from ticketlens.operators import categories as ct
 from ticketlens.operators import enrich as en
 from ticketlens.operators import insights as ins
 from ticketlens.operators import rules as ru
@@ -84,16 +86,60 @@ def test_analysis_prompts_wrap_pending_transcripts(spark, data_dir):
     assert prompts == {t: en.ANALYSIS_PROMPT_HEAD + text + en.ANALYSIS_PROMPT_TAIL for t, text in pending.items()}
 
 
-def test_issue_fields_come_from_what_agents_state(spark):
-    # Made-up conversations.
-    talks = [(1, "Merchant:\nThe rapid view broke.\n\nAgent:\nDue to a bad key it stopped. You can add a new key.\n\nAgent:\nWe are checking."),
-             (2, "Merchant:\nHelp.\n\nAgent:\nWe are checking.")]
+TAGS = [("Payout Hold", "", ["payout on hold", "withdrawal delayed"]), ("Two-Factor Access", "", ["login loop", "2fa code not received"])]
+
+
+@pytest.fixture(scope="module")
+def taxonomy(spark):
+    return spark.createDataFrame(TAGS, "tag_name string, definition string, raw_tags array<string>")
+
+
+def found_issues(spark, taxonomy, talks):
     transcripts = spark.createDataFrame(talks, "ticket_id long, cleaned_conversation string")
-    got = {r.ticket_id: r for r in ru.with_resolution(transcripts.select("ticket_id"), transcripts).collect()}
-    assert got[1].resolution.endswith("You can add a new key.") and got[1].root_cause_hypothesis == "Due to a bad key it stopped"
+    learnt = spark.createDataFrame([("Payments & Funds", "payout held"), ("KYC & Verification", "login code")], "category string, t string")
+    issues = ru.candidate_issues(transcripts, taxonomy, ct.train_categories(learnt, F.col("t")))
+    return issues, ru.agent_statements(issues, transcripts, taxonomy)
+
+
+def test_a_fix_closes_only_the_issue_it_speaks_of(spark, taxonomy):
+    # Made-up conversations.
+    both = "Merchant:\nOur payout on hold worries us. There is also a login loop.\n\nAgent:\n"
+    talks = [(1, both + "The payout was released."), (2, both + "The login problem has been fixed. Please check the withdrawal page."),
+             (3, both + "We are checking."), (4, "Merchant:\nA login loop.\n\nAgent:\nWe deployed a fix."), (5, both + "The payout is not fixed yet.")]
+    issues, statements = found_issues(spark, taxonomy, talks)
+    open_ = ru.with_resolution(ru.unresolved_issues(issues, statements), statements).collect()
+    payout, login = "Payout Hold", "Two-Factor Access"
+    assert {(r.ticket_id, r.tag_name, r.resolution) for r in open_} == {
+        (1, login, ""), (2, payout, "Please check the withdrawal page."), (3, payout, ""), (3, login, ""), (5, payout, ""), (5, login, "")}
+
+
+def test_issue_fields_come_from_what_agents_state(spark, taxonomy):
+    # Made-up conversations.
+    talks = [(1, "Merchant:\nA login loop.\n\nAgent:\nDue to a bad key it stopped. You can add a new key.\n\nAgent:\nWe are checking."),
+             (2, "Merchant:\nPayout on hold.\n\nAgent:\nWe are checking.")]
+    issues, statements = found_issues(spark, taxonomy, talks)
+    got = {r.ticket_id: r for r in ru.with_resolution(issues, statements).collect()}
+    assert got[1].resolution == "You can add a new key." and got[1].root_cause_hypothesis == "Due to a bad key it stopped"
     assert (got[2].resolution, got[2].root_cause_hypothesis) == ("", "")
-    texts = spark.createDataFrame([("a rapid monkey",), ("two APIs",)], "t string")
-    assert [r[0] for r in texts.select(ru.category_of(F.col("t"))).collect()] == ["Other", "API & Integrations"]
+    assert (got[1].category, got[2].category) == ("KYC & Verification", "Payments & Funds")
+
+
+def test_categories_are_learnt_from_placed_issues(spark):
+    # Made-up issues, whose words tell their category but for one in ten.
+    names = {"Payments & Funds": "payout refund invoice", "API & Integrations": "callback webhook signature", "Other": "question feature"}
+    draw = random.Random(4)
+    rows = []
+    for i in range(600):
+        category = draw.choice(list(names))
+        words = names[category if draw.random() < .9 else draw.choice(list(names))].split()
+        rows.append((i, 0, category, " ".join([draw.choice(words), draw.choice(["fails", "late", "wrong"])]), "", "", None, "again"))
+    issues = spark.createDataFrame([*rows, (700, 0, "", "", "", "", "", ""), (701, 0, "No Such", "payout", "", "", "", "")],
+                                   "ticket_id long, position int, category string, subcategory string, user_intent_failed string, system_message string, affected_component string, description string")
+    got = ct.category_accuracy(issues).collect()
+    assert sum(r.right for r in got) > 0.85 * sum(r.issues for r in got) > 2 * sum(r.right_by_frequency for r in got)
+    untaught = ct.train_categories(issues.limit(0), ct.issue_text())
+    asked = issues.limit(3).drop("category")
+    assert {r.category for r in ct.classify(asked, ["ticket_id"], ct.issue_text(), untaught).collect()} == {"Other"}
 
 
 def test_a_tag_with_a_comma_is_matched_whole(spark, base):

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ticketlens.operators.rules import CATEGORY_KEYWORDS
+from ticketlens.operators.categories import CATEGORIES
 from ticketlens.plans import enrichment as ej
 from ticketlens.plans import issues as ij
 from ticketlens.plans.workload import Workload
@@ -50,7 +50,7 @@ def test_standardize_tags_with_a_model_function(spark, base):
 
 def test_rule_outputs_are_consistent(spark, base):
     categories = ej.classify_issues(spark, base)
-    assert {r.category for r in categories.collect()} <= set(CATEGORY_KEYWORDS)
+    assert {r.category for r in categories.collect()} <= set(CATEGORIES)
     unresolved = ej.keep_unresolved_issues(spark, base)
     assert unresolved.join(categories, ["ticket_id", "tag_name"], "left_anti").count() == 0
     fields = ej.extract_issue_fields(spark, base)
@@ -69,7 +69,7 @@ def test_rule_tag_agreement_counts_match_brute_force(spark, base):
 
     w = Workload(spark, base)
     transcripts = w.ticket_transcripts.select("ticket_id", "cleaned_conversation")
-    rule_log = ru.rule_replies(transcripts, w.t.taxonomy).select(
+    rule_log = ru.rule_replies(transcripts, w.t.taxonomy, w.categories).select(
         F.col("ticket_id").alias("reply_id"), "ticket_id", F.lit(1).alias("attempt"),
         F.lit(None).cast("string").alias("call_error"), "reply")
     rule = {r.ticket_id: set(filter(None, r.subcategory.split(", "))) for r in

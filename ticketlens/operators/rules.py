@@ -9,9 +9,12 @@ rules describe:
 * discovery tags: taxonomy example phrases found in merchant messages (word n-grams
   equi-joined with the normalized phrases, the n-gram length bounded by the longest
   phrase, computed as a scalar subquery) and error codes such as 'error 502';
-* issues: one per standard tag found, with category, fields and sentence;
-* unresolved: issues are dropped when a later message reports a fix, and the four
-  ignored topics are dropped unless a system fault is mentioned.
+* issues: one per standard tag found, with fields and sentence, and a category learnt from
+  the logged analyses;
+* what agents say: each reported fix, advice and cause belongs to the one issue it speaks of,
+  by the words it shares with the issue's standard tag, where words of few tags count more;
+* unresolved: an issue is dropped when a fix is reported for it, and the four ignored topics
+  are dropped unless a system fault is mentioned.
 
 Everything is built-in expressions and equi-joins: no Python runs per row.
 """
@@ -23,19 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_phrase
 from ..session import cut_lineage
-
-# Category guide: the five categories and the keywords that point to each.
-CATEGORY_KEYWORDS = {
-    "Platform Functionality": ["signup", "sign-up", "login", "log in", "2fa", "password", "dashboard", "page",
-                               "notification", "report", "export", "statement", "slow", "role", "invite"],
-    "Payments & Funds": ["payout", "withdrawal", "deposit", "refund", "invoice", "payment", "order",
-                         "conversion", "rate", "currency", "settlement", "underpaid", "network", "token"],
-    "KYC & Verification": ["document", "selfie", "passport", "identity", "kyc", "verification", "compliance",
-                           "review", "jurisdiction", "shareholder", "source of funds"],
-    "API & Integrations": ["api", "callback", "webhook", "plugin", "signature", "sandbox", "sdk", "endpoint",
-                           "key", "401", "502", "504", "white-label"],
-    "Other": ["security", "feature", "bulk"],
-}
+from .categories import WORD_BREAK, classify, words
 
 # Topics left out unless a system fault caused them, and the words that signal a fault.
 IGNORED_TOPICS = [
@@ -62,7 +53,7 @@ QUOTED = r"\"([^\"]{3,})\""
 COMPONENTS = ["callback", "webhook", "plugin", "checkout", "dashboard", "api", "payout", "invoice", "refund",
               "2fa", "login", "export", "sandbox", "settlement"]
 
-WORD_BREAK = r"[^\p{L}\p{N}%]+"
+MIN_TERM = 3  # letters of a word that can tell what a sentence speaks of
 
 
 def _any_of(col, words):
@@ -132,61 +123,73 @@ def error_code_tags(sent: DataFrame) -> DataFrame:
     ).select("ticket_id", "pos", F.lower(F.regexp_replace("tag", r"\s+", " ")).alias("tag"))
 
 
-def category_of(text):
-    """Category with the most keyword hits in `text`; ties follow the guide's order."""
-    scores = [F.struct(
-        sum((_any_of(text, [k]).cast("int") for k in words), F.lit(0)).alias("hits"),
-        F.lit(-i).alias("order"), F.lit(name).alias("name"))
-        for i, (name, words) in enumerate(CATEGORY_KEYWORDS.items())]
-    best = F.greatest(*scores)
-    return F.when(best["hits"] > 0, best["name"]).otherwise(F.lit("Other"))
-
+def candidate_issues(transcripts: DataFrame, taxonomy: DataFrame, categories: DataFrame) -> DataFrame:
+    """One issue per (ticket, standard tag) found, from its first sentence that names it.
 
-def candidate_issues(transcripts: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """One issue per (ticket, standard tag) found, from its first sentence that names it."""
+    `categories` is the model of `categories.train_categories`.
+    """
     sent = sentences(messages(transcripts))
     hits = phrase_hits(sent, taxonomy)
     first = hits.groupBy("ticket_id", "tag_name").agg(F.min(F.struct("pos", "spos", "sentence", "phrase")).alias("h"))
     s = F.col("h.sentence")
-    return first.select(
+    found = first.select(
         "ticket_id", "tag_name", F.col("h.pos").alias("pos"),
-        category_of(F.concat_ws(" ", F.col("tag_name"), s)).alias("category"),
         s.alias("user_intent_failed"),
         F.coalesce(F.regexp_extract(s, ERROR_CODE, 0), F.lit("")).alias("error_code"),
         F.regexp_extract(s, QUOTED, 1).alias("system_message"),
         F.coalesce(*[F.when(_any_of(s, [c]), c) for c in COMPONENTS], F.lit("")).alias("affected_component"),
         F.concat(F.col("tag_name"), F.lit(": "), s).alias("description"),
     )
+    return classify(found, ["ticket_id", "tag_name"], F.col("description"), categories)
+
+
+def tag_terms(taxonomy: DataFrame) -> DataFrame:
+    """(tag_name, terms): the words of each standard tag and its phrases with their weights, higher for words of few tags."""
+    said = taxonomy.select("tag_name", F.explode(words(F.concat_ws(" ", "tag_name", F.array_join("raw_tags", " ")))).alias("word")).where(F.length("word") >= MIN_TERM).distinct()
+    tags = taxonomy.agg(F.count_distinct("tag_name")).scalar()
+    weights = said.groupBy("word").agg(F.ln(1 + tags / F.count("*")).alias("weight"))
+    return said.join(weights, "word").groupBy("tag_name").agg(F.collect_list(F.struct("word", "weight")).alias("terms"))
 
 
-def unresolved_issues(issues: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Drops issues fixed in a later agent message and ignored topics without a fault."""
-    msgs = messages(transcripts)
-    fixes = msgs.where((F.col("speaker") == "Agent") & _reports_fix(F.col("text"))).groupBy(
-        "ticket_id").agg(F.max("pos").alias("last_fix"), F.max_by("text", "pos").alias("fix_text"))
+def agent_statements(issues: DataFrame, transcripts: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Fixes, advice and causes that agents state, each with the one issue it speaks of.
+
+    Columns: ticket_id, tag_name, pos, spos, sentence, fixes, helps and cause.  A sentence speaks of the
+    earlier issue whose tag's terms it shares most; without any shared term, of the issue raised last
+    before it.
+    """
+    said = sentences(messages(transcripts)).where(F.col("speaker") == "Agent")
+    fixes = _reports_fix(F.col("sentence"))
+    stated = said.select("ticket_id", "pos", "spos", "sentence", fixes.alias("fixes"), (fixes | _any_of(F.col("sentence"), ADVICE_PHRASES)).alias("helps"),
+                         F.regexp_extract("sentence", CAUSE, 1).alias("cause")).where(F.col("helps") | (F.col("cause") != ""))
+    raised = issues.select("ticket_id", "tag_name", F.col("pos").alias("raised")).join(tag_terms(taxonomy), "tag_name", "left")
+    spoken = words(F.col("sentence"))
+    shared = F.aggregate(F.filter("terms", lambda t: F.array_contains(spoken, t["word"])), F.lit(0.0), lambda total, t: total + t["weight"])
+    pairs = stated.join(raised, "ticket_id").where("raised < pos").withColumn("shared", F.coalesce(shared, F.lit(0.0)))
+    return pairs.groupBy("ticket_id", "pos", "spos").agg(
+        F.max_by("tag_name", F.struct("shared", "raised", "tag_name")).alias("tag_name"), *(F.first(c).alias(c) for c in ("sentence", "fixes", "helps", "cause")))
+
+
+def unresolved_issues(issues: DataFrame, statements: DataFrame) -> DataFrame:
+    """Drops issues that an agent reports as fixed, and ignored topics without a fault."""
+    fixed = statements.where("fixes").select("ticket_id", "tag_name").distinct()
     text = F.col("user_intent_failed")
     ignored = _any_of(text, IGNORED_TOPICS) & ~_any_of(text, FAULT_WORDS)
-    joined = issues.join(fixes, "ticket_id", "left")
-    fixed_later = F.coalesce(F.col("last_fix") > F.col("pos"), F.lit(False))
-    return joined.where(~fixed_later & ~ignored).drop("last_fix", "fix_text")
-
-
-def with_resolution(issues: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Adds the agent's latest fix or advice as resolution and the latest stated cause as root
-    cause, each '' when no agent message has one."""
-    agent = messages(transcripts).where(F.col("speaker") == "Agent").withColumn(
-        "stated", F.regexp_extract("text", CAUSE, 1))
-    helps = _reports_fix(F.col("text")) | _any_of(F.col("text"), ADVICE_PHRASES)
-    advice = agent.groupBy("ticket_id").agg(
-        F.max_by("text", F.when(helps, F.col("pos"))).alias("resolution"),
-        F.max_by("stated", F.when(F.col("stated") != "", F.col("pos"))).alias("cause"),
+    return issues.where(~ignored).join(fixed, ["ticket_id", "tag_name"], "left_anti")
+
+
+def with_resolution(issues: DataFrame, statements: DataFrame) -> DataFrame:
+    """Adds the latest fix or advice for each issue as resolution and the latest cause stated for it
+    as root cause, each '' when no agent speaks of the issue."""
+    at = F.struct("pos", "spos")
+    advice = statements.groupBy("ticket_id", "tag_name").agg(
+        F.max_by("sentence", F.when(F.col("helps"), at)).alias("resolution"),
+        F.max_by("cause", F.when(F.col("cause") != "", at)).alias("root_cause_hypothesis"),
     )
-    return issues.join(advice, "ticket_id", "left").select(
-        "*", F.coalesce("resolution", F.lit("")).alias("_r"), F.coalesce("cause", F.lit("")).alias("_c")
-    ).drop("resolution", "cause").withColumnRenamed("_r", "resolution").withColumnRenamed("_c", "root_cause_hypothesis")
+    return issues.join(advice, ["ticket_id", "tag_name"], "left").na.fill("", ["resolution", "root_cause_hypothesis"])
 
 
-def rule_replies(transcripts: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def rule_replies(transcripts: DataFrame, taxonomy: DataFrame, categories: DataFrame) -> DataFrame:
     """(ticket_id, reply): a JSON reply in the model's structure for every transcript.
 
     The transcripts feed five branches (summary, tags, issues, fixes, advice), so they
@@ -199,7 +202,9 @@ def rule_replies(transcripts: DataFrame, taxonomy: DataFrame) -> DataFrame:
         error_code_tags(sent))
     tag_lists = tags.groupBy("ticket_id").agg(
         F.transform(F.array_sort(F.collect_set(F.struct("pos", "tag"))), lambda t: t["tag"]).alias("tags"))
-    issues = with_resolution(unresolved_issues(candidate_issues(per_ticket, taxonomy), per_ticket), per_ticket)
+    found = cut_lineage(candidate_issues(per_ticket, taxonomy, categories), "rule-issues")
+    statements = agent_statements(found, per_ticket, taxonomy)
+    issues = with_resolution(unresolved_issues(found, statements), statements)
     fields = ["category", "user_intent_failed", "error_code", "system_message", "affected_component",
               "description", "resolution", "root_cause_hypothesis"]
     issue_lists = issues.groupBy("ticket_id").agg(

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import categories as ct
 from ..operators import enrich as en
 from ..operators import replies as rp
 from ..operators import report as rr
@@ -28,7 +29,7 @@ def analysis_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_based_ticket_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offline analysis of every routed ticket: a reply in the model's JSON structure."""
     w = Workload(spark, base_dir)
-    return ru.rule_replies(w.ticket_transcripts, w.t.taxonomy)
+    return ru.rule_replies(w.ticket_transcripts, w.t.taxonomy, w.categories)
 
 
 def analysis_reply_log(w: Workload, model_fn=None, concurrency: int | None = None) -> DataFrame:
@@ -36,7 +37,7 @@ def analysis_reply_log(w: Workload, model_fn=None, concurrency: int | None = Non
     or, without a model, one attempt per ticket from the rule backend."""
     pending = pending_transcripts(w)
     if model_fn is None:
-        replies = ru.rule_replies(pending, w.t.taxonomy)
+        replies = ru.rule_replies(pending, w.t.taxonomy, w.categories)
         log = replies.select("ticket_id", F.lit(1).alias("attempt"), "reply", F.lit(None).cast("string").alias("call_error"))
     else:
         log = en.call_model(en.analysis_prompts(pending), model_fn, en.analysis_reply_is_valid,
@@ -93,32 +94,41 @@ def extract_diagnostic_tags(spark: SparkSession, base_dir: str, model_fn=None, c
         found = _model_analyses(w, transcripts, model_fn, concurrency).select("ticket_id", "tags")
         return transcripts.select("ticket_id").join(found, "ticket_id", "left").select(
             "ticket_id", F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))
-    replies = ru.rule_replies(transcripts, w.t.taxonomy)
+    replies = ru.rule_replies(transcripts, w.t.taxonomy, w.categories)
     return replies.select("ticket_id", F.from_json("reply", "raw_discovery_tags array<string>")
                           ["raw_discovery_tags"].alias("tags"))
 
 
-def keep_unresolved_issues(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Issues found in each ticket that no later message reports as fixed (rule backend)."""
+def _rule_issues(spark, base_dir):
+    """The issues found in all transcripts, stored once, and what agents say about them."""
     w, transcripts = _rule_parts(spark, base_dir)
-    issues = ru.unresolved_issues(ru.candidate_issues(transcripts, w.t.taxonomy), transcripts)
-    return issues.select("ticket_id", "tag_name", "category", "description")
+    issues = cut_lineage(ru.candidate_issues(transcripts, w.t.taxonomy, w.categories), "rule-issues")
+    return issues, ru.agent_statements(issues, transcripts, w.t.taxonomy)
+
+
+def keep_unresolved_issues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issues found in each ticket that no agent reports as fixed; a fix closes the issue it speaks of (rule backend)."""
+    return ru.unresolved_issues(*_rule_issues(spark, base_dir)).select("ticket_id", "tag_name", "category", "description")
 
 
 def classify_issues(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Category of each found issue from the category guide's keywords (rule backend)."""
+    """Category of each found issue, by a classifier trained on the logged analyses."""
     w, transcripts = _rule_parts(spark, base_dir)
-    return ru.candidate_issues(transcripts, w.t.taxonomy).select("ticket_id", "tag_name", "category")
+    return ru.candidate_issues(transcripts, w.t.taxonomy, w.categories).select("ticket_id", "tag_name", "category")
+
+
+def issue_category_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per logged category, how many issues of held-out tickets the classifier places right."""
+    return ct.category_accuracy(Workload(spark, base_dir).issue_rows)
 
 
 def extract_issue_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed intent, error code, message, component, description, resolution and cause of
     each unresolved issue, '' when unknown (rule backend)."""
-    w, transcripts = _rule_parts(spark, base_dir)
-    issues = ru.with_resolution(ru.unresolved_issues(ru.candidate_issues(transcripts, w.t.taxonomy), transcripts),
-                                transcripts)
-    return issues.select("ticket_id", "tag_name", "user_intent_failed", "error_code", "system_message",
-                         "affected_component", "description", "resolution", "root_cause_hypothesis")
+    issues, statements = _rule_issues(spark, base_dir)
+    return ru.with_resolution(ru.unresolved_issues(issues, statements), statements).select(
+        "ticket_id", "tag_name", "user_intent_failed", "error_code", "system_message",
+        "affected_component", "description", "resolution", "root_cause_hypothesis")
 
 
 def standardize_tags(spark: SparkSession, base_dir: str, model_fn=None, concurrency: int | None = None) -> DataFrame:
@@ -195,7 +205,7 @@ def rule_tag_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     w = Workload(spark, base_dir)
     transcripts = cut_lineage(w.ticket_transcripts.select("ticket_id", "cleaned_conversation"), "rule-transcripts")
-    rule_log = ru.rule_replies(transcripts, w.t.taxonomy).select(
+    rule_log = ru.rule_replies(transcripts, w.t.taxonomy, w.categories).select(
         F.col("ticket_id").alias("reply_id"), "ticket_id", F.lit(1).alias("attempt"),
         F.lit(None).cast("string").alias("call_error"), "reply")
     rule_parsed = rp.parse_analyses(rule_log)

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import settings
+from ..operators import categories as ct
 from ..operators import directory as dr
 from ..operators import replies as rp
 from ..operators import report as rr
@@ -130,6 +131,11 @@ class Workload:
     def issue_rows(self) -> DataFrame:
         return rp.explode_issues(self.chosen)
 
+    @cached_property
+    def categories(self) -> DataFrame:
+        """The issue classifier, trained on the logged analyses."""
+        return cut_lineage(ct.train_categories(self.issue_rows, ct.issue_text()), "categories")
+
     @cached_property
     def issues(self) -> DataFrame:
         routed = rr.transcript_per_ticket(self.transcripts.drop("cleaned_conversation"))
