@@ -1,7 +1,8 @@
 """Connected components of a link table, by alternating large-star and small-star steps.
 
 R. Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Links stay in a distributed
-table; every round is written to the shared folder, so a lost executor costs one round at most.
+table; every round is written to the shared folder, so a lost executor costs one round at most. A node with
+very many links is reduced before each shuffle, and adaptive execution splits its share of the joins.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.session import cut_lineage
+from ..session import cut_lineage
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
