@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.components import connect
 from ticketlens.llm.textbytes import TextBatch, mix, small_batches, windows
+from ticketlens.operators.components import connect
 from ticketlens.session import cut_lineage
 
 BANDS, ROWS = 25, 5  # misses a pair of similarity 0.8 with a probability of 5 in 100,000
