@@ -161,13 +161,12 @@ def agent_statements(issues: DataFrame, transcripts: DataFrame, taxonomy: DataFr
     said = sentences(messages(transcripts)).where(F.col("speaker") == "Agent")
     fixes = _reports_fix(F.col("sentence"))
     stated = said.select("ticket_id", "pos", "spos", "sentence", fixes.alias("fixes"), (fixes | _any_of(F.col("sentence"), ADVICE_PHRASES)).alias("helps"),
-                         F.regexp_extract("sentence", CAUSE, 1).alias("cause")).where(F.col("helps") | (F.col("cause") != ""))
+                         F.regexp_extract("sentence", CAUSE, 1).alias("cause"), words(F.col("sentence")).alias("spoken")).where(F.col("helps") | (F.col("cause") != ""))
     raised = issues.select("ticket_id", "tag_name", F.col("pos").alias("raised")).join(tag_terms(taxonomy), "tag_name", "left")
-    spoken = words(F.col("sentence"))
-    shared = F.aggregate(F.filter("terms", lambda t: F.array_contains(spoken, t["word"])), F.lit(0.0), lambda total, t: total + t["weight"])
+    shared = F.aggregate(F.filter("terms", lambda t: F.array_contains("spoken", t["word"])), F.lit(0.0), lambda total, t: total + t["weight"])
     pairs = stated.join(raised, "ticket_id").where("raised < pos").withColumn("shared", F.coalesce(shared, F.lit(0.0)))
-    return pairs.groupBy("ticket_id", "pos", "spos").agg(
-        F.max_by("tag_name", F.struct("shared", "raised", "tag_name")).alias("tag_name"), *(F.first(c).alias(c) for c in ("sentence", "fixes", "helps", "cause")))
+    return cut_lineage(pairs.groupBy("ticket_id", "pos", "spos").agg(
+        F.max_by("tag_name", F.struct("shared", "raised", "tag_name")).alias("tag_name"), *(F.first(c).alias(c) for c in ("sentence", "fixes", "helps", "cause"))), "statements")
 
 
 def unresolved_issues(issues: DataFrame, statements: DataFrame) -> DataFrame:

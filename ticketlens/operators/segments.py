@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import settings
 from ..functions.time import utc_timestamp_literal, window_start
+from .components import connect
 
 PAID = "paid"
 SUCCESS = "success"
@@ -170,3 +171,21 @@ def orders_with_business(payments: DataFrame, businesses: DataFrame) -> DataFram
         "order_id", "business_id", "status", "amount_eur", "created_at",
         "email", "verification_status", "deleted_at",
     )
+
+
+def business_groups(businesses: DataFrame, memberships: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Each business with its group: all businesses that shared members connect, directly or through others.
+
+    `memberships` has a business_id and user_id for each; `revenue` has order_count and total_amount_eur per
+    business.  Every member links its businesses to the smallest one, so a member of very many businesses
+    gives as many links as memberships, not pairs.
+    """
+    members = memberships.select("business_id", "user_id").distinct()
+    hubs = members.groupBy("user_id").agg(F.min("business_id").alias("hub"))
+    groups = connect(members.join(hubs, "user_id").select(F.col("business_id").alias("a"), F.col("hub").alias("b")))
+    placed = businesses.select("business_id").join(groups.select(F.col("node").alias("business_id"), "component"), "business_id", "left") \
+        .select("business_id", F.coalesce("component", "business_id").alias("group_id"))
+    sums = placed.join(revenue.select("business_id", "order_count", "total_amount_eur"), "business_id", "left").groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.coalesce(F.sum("order_count"), F.lit(0)).cast("bigint").alias("group_orders"),
+        F.sum("total_amount_eur").cast("decimal(28,2)").alias("group_amount_eur"))
+    return placed.join(sums, "group_id").select("business_id", "group_id", "group_size", "group_orders", "group_amount_eur")

@@ -46,6 +46,43 @@ def standardize_tags_by_phrases(chosen: DataFrame, taxonomy: DataFrame) -> DataF
     )
 
 
+MIN_FUZZY = 6  # characters from which on a phrase may be misspelt
+
+
+def _one_deleted(text):
+    """The text itself and every text that one deleted character makes of it."""
+    places = F.sequence(F.lit(1), F.length(text))
+    return F.array_distinct(F.concat(F.array(text), F.transform(
+        places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))))
+
+
+def similar_phrases(tags: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(phrase, tag_name) for each distinct `phrase` of `tags` that equals or misspells one in `phrases`.
+
+    One letter may be missing, added, replaced or swapped with the next; digits must be the same, since
+    'error 502' is no slip for 'error 504'. Two texts so close share a text with one character deleted, so an
+    equi-join on those finds them without comparing every two. An exact match rules out the others.
+    """
+    asked = tags.select("phrase").distinct()
+    exact = asked.join(phrases, "phrase")
+    index = phrases.where(F.length("phrase") >= MIN_FUZZY).select("tag_name", F.col("phrase").alias("known"), F.explode(_one_deleted(F.col("phrase"))).alias("key"))
+    rest = asked.join(phrases, "phrase", "left_anti").where(F.length("phrase") >= MIN_FUZZY)
+    met = rest.select("phrase", F.explode(_one_deleted(F.col("phrase"))).alias("key")).join(index, "key")
+    letters, digits = (lambda c: F.array_sort(F.split(c, "")), lambda c: F.regexp_replace(c, "[^0-9]", ""))
+    edits = F.levenshtein("phrase", "known")
+    close = (edits <= 1) | ((edits == 2) & (letters("phrase") == letters("known")))
+    return exact.unionByName(met.where(close & (digits("phrase") == digits("known"))).select("phrase", "tag_name")).distinct()
+
+
+def standardize_tags_by_similar_phrases(chosen: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """As `standardize_tags_by_phrases`, but misspelt discovery tags match too."""
+    ticket_tags = chosen.select("ticket_id", F.explode("tags").alias("t")).select("ticket_id", normalize_phrase(F.col("t")).alias("phrase")).distinct()
+    phrases = scan_taxonomy(taxonomy).select("tag_name", normalize_phrase(F.col("phrase")).alias("phrase")).distinct()
+    matched = ticket_tags.join(similar_phrases(ticket_tags, phrases), "phrase").groupBy("ticket_id").agg(
+        F.array_join(F.array_sort(F.collect_set("tag_name")), ", ").alias("subcategory"))
+    return chosen.where(F.size("tags") > 0).select("ticket_id").join(matched, "ticket_id", "left").na.fill("", ["subcategory"])
+
+
 def taxonomy_text(taxonomy: DataFrame):
     """The whole taxonomy as one JSON text, evaluated once as a scalar subquery.
 

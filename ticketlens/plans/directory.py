@@ -27,6 +27,12 @@ def business_revenue(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFra
     return Workload(spark, base_dir, as_of).business_revenue
 
 
+def business_groups(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Businesses connected through shared team members, with each group's size and paid revenue."""
+    w = Workload(spark, base_dir, as_of)
+    return sg.business_groups(w.t.businesses, w.roles, w.business_revenue)
+
+
 def vip_top_k(spark: SparkSession, base_dir: str, as_of=AS_OF, k: int = settings.VIP_COUNT) -> DataFrame:
     """The k businesses with the largest paid EUR sum: the VIP segment, ranked."""
     return Workload(spark, base_dir, as_of, vip_count=k).vips

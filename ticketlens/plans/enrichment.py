@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import categories as ct
 from ..operators import enrich as en
+from ..operators import phrases as ph
 from ..operators import replies as rp
 from ..operators import report as rr
 from ..operators import rules as ru
@@ -88,15 +89,23 @@ def summarize_tickets(spark: SparkSession, base_dir: str, model_fn=None, concurr
 
 
 def extract_diagnostic_tags(spark: SparkSession, base_dir: str, model_fn=None, concurrency: int | None = None) -> DataFrame:
-    """Error codes and failure phrases of each routed ticket, by `model_fn` or else by the rule backend."""
+    """Error codes and phrases that name faults in each routed ticket, by `model_fn` or else by the rule backend.
+
+    The rule backend finds the taxonomy's phrases and those mined from all merchants' messages.
+    """
     w, transcripts = _rule_parts(spark, base_dir)
     if model_fn is not None:
         found = _model_analyses(w, transcripts, model_fn, concurrency).select("ticket_id", "tags")
         return transcripts.select("ticket_id").join(found, "ticket_id", "left").select(
             "ticket_id", F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))
     replies = ru.rule_replies(transcripts, w.t.taxonomy, w.categories)
-    return replies.select("ticket_id", F.from_json("reply", "raw_discovery_tags array<string>")
-                          ["raw_discovery_tags"].alias("tags"))
+    known = replies.select("ticket_id", F.from_json("reply", "raw_discovery_tags array<string>")["raw_discovery_tags"].alias("known"))
+    said = ru.messages(transcripts).where(F.col("speaker") == "Merchant").select("ticket_id", "text")
+    mined = ph.fault_phrases(said, w.chosen.select(F.explode("tags").alias("tag"))).groupBy("ticket_id").agg(F.array_sort(F.collect_set("phrase")).alias("mined"))
+    tags = known.join(mined, "ticket_id", "left").select(
+        "ticket_id", F.array_union("known", F.coalesce("mined", F.array().cast("array<string>"))).alias("tags"))
+    within = lambda tag: F.exists("tags", lambda other: (other != tag) & F.contains(other, tag))
+    return tags.select("ticket_id", F.filter("tags", lambda tag: ~within(tag)).alias("tags"))
 
 
 def _rule_issues(spark, base_dir):
@@ -135,7 +144,7 @@ def standardize_tags(spark: SparkSession, base_dir: str, model_fn=None, concurre
     """Standard tags for each distinct (summary, discovery tags) of the tagged issue rows.
 
     With `model_fn` the tagging requests go through the batch-inference job, one call
-    per distinct input; without one the phrase-matching backend answers.
+    per distinct input; without one the phrase-matching backend answers, which forgives a slip of the pen.
     """
     w = Workload(spark, base_dir)
     requests = tx.tagging_prompts(w.tagged, w.t.taxonomy).withColumn(
@@ -145,7 +154,7 @@ def standardize_tags(spark: SparkSession, base_dir: str, model_fn=None, concurre
         listed = w.chosen.select(F.xxhash64("summary", F.array_join("tags", ",")).alias("ticket_id"), "tags")
         chosen = listed.join(requests, "ticket_id", "left_semi").groupBy("ticket_id").agg(
             F.flatten(F.collect_set("tags")).alias("tags"))
-        matched = tx.standardize_tags_by_phrases(chosen, w.t.taxonomy)
+        matched = tx.standardize_tags_by_similar_phrases(chosen, w.t.taxonomy)
         return requests.join(matched, "ticket_id", "left").select(
             "summary", "raw_discovery_tags", F.lit("ok").alias("status"),
             F.coalesce("subcategory", F.lit("")).alias("subcategory"))

@@ -3,10 +3,14 @@ report, tag standardization, restarts against an earlier report and the export."
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings
+from ..functions.time import utc_timestamp_literal
+from ..operators import history as hs
 from ..operators import insights as ins
 from ..operators import replies as rp
 from ..operators import report as rr
@@ -179,6 +183,32 @@ def issue_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ins.issue_spikes(w.final_rows, tk.first_export_created(w.t.ticket_export))
 
 
+def suggest_past_resolutions(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """For every open ticket, the solved tickets most like it and how they were resolved."""
+    w = Workload(spark, base_dir)
+    return hs.suggest_past_resolutions(hs.latest_tickets(w.t.ticket_export), w.issue_rows, k)
+
+
+def resolution_times_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long merchants wait for a first answer and for a solution, per standard tag and segment."""
+    w = Workload(spark, base_dir)
+    return hs.resolution_times(hs.latest_tickets(w.t.ticket_export), ins.report_tags(w.final_rows))
+
+
+def issue_revenue_impact(spark: SparkSession, base_dir: str, as_of=settings.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Per standard tag, the paid revenue of businesses before and after they first reported it.
+
+    A report counts only if all days after it have passed by `as_of`, a date or a UTC datetime.
+    """
+    w = Workload(spark, base_dir)
+    latest = as_of if isinstance(as_of, dt.datetime) else dt.datetime.combine(as_of, dt.time())
+    created = tk.first_export_created(w.t.ticket_export).where(F.col("created_at") <= utc_timestamp_literal(latest - dt.timedelta(days)))
+    first = ins.report_tags(w.final_rows).where(F.col("business_id").isNotNull()).select("ticket_id", "tag_name", "business_id").join(created, "ticket_id") \
+        .groupBy("tag_name", "business_id").agg(F.min("created_at").alias("reported_at"))
+    paid = ins.payment_latest_status(w.t.payments).where(F.col("status") == "paid")
+    return hs.revenue_impact(cut_lineage(first, "first-reports"), paid, days)
+
+
 def prioritize_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standard tags ranked by VIPs affected, then by affected order volume."""
     return ins.prioritize_issues(issue_report_end_to_end(spark, base_dir))
