@@ -187,3 +187,22 @@ def test_known_forms_match_plain_patterns(spark):
 
     got = {r.doc_id: r.base_sha256 for r in personal_data.personal_data_digest(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert got == {i: hashlib.sha256(known(t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_prose_may_use_the_marks_of_any_script(spark):
+    hindi = "यह एक साधारण वाक्य है जो किसी घटना के बारे में बताता है। " * 15
+    df = spark.createDataFrame([(1, " ".join(f"{w}{i}" if w != "है।" else w for i, w in enumerate(hindi.split())))], "doc_id long, text string")
+    assert [r.kept for r in quality.measure_quality(df).collect()] == [True]
+
+
+def test_mixed_documents_keep_columns_of_any_name(docs):
+    named = docs.selectExpr("*", "'x' as copies", "1 as taken_id", "2 as col")
+    taken = {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect() if r.copies}
+    mixed = mixing.mixed_documents(named)
+    assert mixed.columns == named.columns and {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == taken
+
+
+def test_an_empty_table_has_no_training_order(docs, work_dir):
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    assert training_order.write_training_order(docs.limit(0), ranks, work_dir) == 0
+    assert training_order.read_training_order(docs.sparkSession, work_dir).count() == 0

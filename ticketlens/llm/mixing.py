@@ -76,5 +76,6 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
 def mixed_documents(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), seed: int = 17) -> DataFrame:
     """The documents of the mix in the columns of `docs`, each as often as it is taken."""
     taken = mix_sources(docs, share, weights, seed).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies").distinct()
-    met = docs.join(taken, F.col("doc_id") == F.col("taken_id"))
-    return met.select(*[met[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # so that no column of theirs clashes
+    met = rows.join(taken, F.col("row.doc_id") == F.col("taken_id"))
+    return met.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -36,10 +36,11 @@ _SEPARATORS[list(b"|>")] = True
 _CLUTTER = np.zeros(256, bool)
 _CLUTTER[list(b"#*$%&|<>{}[]\\~^=_!")] = True
 
-# 2 for capitals, 1 for other letters, by code point; the last entry stands for the ideographs beyond.
-_LETTERS = np.array([{"Lu": 2}.get(c, int(c[0] == "L")) for c in map(unicodedata.category, map(chr, range(0x20000)))] + [1], np.uint8)
+# 2 for capitals, 1 for other letters, 3 for marks that divide prose, by code point; the last entry stands for the ideographs beyond.
+_KINDS = np.array([{"Lu": 2, "Po": 3}.get(c, int(c[0] == "L")) for c in map(unicodedata.category, map(chr, range(0x20000)))] + [1], np.uint8)
+_KINDS[[i for i in range(128) if _KINDS[i] == 3 and chr(i) not in ".,!?:;"]] = 0
 
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lost_share double, base_failed boolean, kept boolean"
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, lost_share double"
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,15 +58,15 @@ def _salted(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return hashes ^ mix(owner.astype(np.uint64) + np.uint64(1))
 
 
-def _letter_kinds(data: np.ndarray) -> np.ndarray:
-    """For the first byte of every UTF-8 character: 2 for a capital, 1 for another letter, 0 for the rest."""
-    kinds = np.where(data < 0x80, _LETTERS[data], 0).astype(np.uint8)
+def _character_kinds(data: np.ndarray) -> np.ndarray:
+    """For the first byte of every UTF-8 character: 2 for a capital, 1 for another letter, 3 for a mark, 0 for the rest."""
+    kinds = np.where(data < 0x80, _KINDS[data], 0).astype(np.uint8)
     at = np.flatnonzero(data >= 0xC0)
     more = 1 + (data[at] >= 0xE0) + (data[at] >= 0xF0)  # bytes that follow
     point = data[at].astype(np.int32) & (0x3F >> more)
     for i in range(1, 4):
         point = np.where(more >= i, point << 6 | np.take(data, at + i, mode="clip") & 0x3F, point)
-    kinds[at] = _LETTERS[np.minimum(point, len(_LETTERS) - 1)]
+    kinds[at] = _KINDS[np.minimum(point, len(_KINDS) - 1)]
     return kinds
 
 
@@ -94,7 +95,7 @@ def judge(texts: pa.Array) -> tuple[dict[str, np.ndarray], TextBatch, np.ndarray
     repeated = np.zeros(len(line_start), bool)
     repeated[filled] = later
 
-    kinds = _letter_kinds(data)
+    kinds = _character_kinds(data)
     capitals, small = in_line(kinds == 2), in_line(kinds == 1)
     separators, clutter = in_line(_SEPARATORS[data]), in_line(_CLUTTER[data])
     in_phrase = np.zeros(len(data), bool)
@@ -111,7 +112,7 @@ def judge(texts: pa.Array) -> tuple[dict[str, np.ndarray], TextBatch, np.ndarray
     navigation = (separators >= 2) & (separators * 6 >= line_words)
     shouting = (capitals > 2 * small) & (line_words >= 3)
     # Prose has some punctuation: a long line without a single mark is a list of terms.
-    marks = in_line((data == 46) | (data == 44) | (data == 33) | (data == 63) | (data == 58) | (data == 59))
+    marks = in_line(kinds == 3)
     stutters = np.searchsorted(starts[1:][word_hashes[1:] == word_hashes[:-1]], np.stack((line_start, line_end)))
     stuttering = 2 * (stutters[1] - stutters[0]) > np.maximum(line_words, 6)
     unpunctuated = (line_words >= 60) & (marks == 0)
@@ -127,7 +128,7 @@ def judge(texts: pa.Array) -> tuple[dict[str, np.ndarray], TextBatch, np.ndarray
     return {
         "n_words": n_words, "word_chars": word_chars, "n_symbols": batch.per_text(_SYMBOLS[data]),
         "n_dup_lines": np.bincount(line_owner[repeated], minlength=size), "n_repeat_words": n_repeat,
-        "lost_share": lost, "base_failed": base_failed, "kept": ~base_failed & (lost <= MAX_LOST_SHARE),
+        "base_failed": base_failed, "kept": ~base_failed & (lost <= MAX_LOST_SHARE), "lost_share": lost,
     }, batch, np.cumsum(keep_byte)[:-1] > 0
 
 

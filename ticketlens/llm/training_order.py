@@ -110,7 +110,11 @@ def write_training_order(docs: DataFrame, ranks: bytes, path: str, length: int =
 def read_training_order(spark: SparkSession, path: str, length: int = 512, per_shard: int = 8192, start: int = 0) -> DataFrame:
     """(slot, shard, doc_id, tokens) of every sequence from slot `start` on, read from the shards."""
     width = RECORD_HEAD + 2 * length + 1
-    files = spark.read.format("binaryFile").load(path).where(F.col("shard") >= start // per_shard).select(F.col("shard").cast("long"), "content")
+    schema = "slot long, shard long, doc_id long, tokens array<int>"
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # an empty table was written
+        return spark.createDataFrame([], schema)
+    files = files.where(F.col("shard") >= start // per_shard).select(F.col("shard").cast("long"), "content")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,4 +128,4 @@ def read_training_order(spark: SparkSession, path: str, length: int = 512, per_s
                     pa.ListArray.from_arrays(pa.array(np.arange(len(slots) + 1, dtype=np.int32) * length), pa.array(tokens)),
                 ], ["slot", "shard", "doc_id", "tokens"])
 
-    return files.mapInArrow(parse, "slot long, shard long, doc_id long, tokens array<int>")
+    return files.mapInArrow(parse, schema)
