@@ -1,17 +1,21 @@
 """Corpus operators against brute force on small tables. All texts, secrets and personal data are made up."""
 
 import hashlib
+import math
 import os
 import random
 import re
+import string
 import tracemalloc
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from ticketlens.llm import fingerprints, language_id, long_repeats, mixing, near_duplicates, personal_data, quality, secrets, segmentation, training_order
+from ticketlens.llm import fingerprints, language_id, long_repeats, mixing, near_duplicates, personal_data, quality, secrets, segmentation, spans, training_order
 
 PROSE = " ".join(f"word{i} speaks, plainly." for i in range(40))
 TEXTS = [None, "", " \n ", PROSE, PROSE, PROSE + " One more end.", "short text", "é " * 300, PROSE[:400] + "\n" + "x" * 5000, "A | B | C | D\n" * 30]
@@ -123,6 +127,29 @@ def test_random_strings_are_secrets_and_uuids_are_not(spark):
     assert got == {1: "random:4:28", 2: "", 3: "", 4: ""}
 
 
+def test_windows_of_long_strings_equal_brute_force(spark):
+    """Made-up strings: random, repetitive, and repetitive with one random stretch at a piece's edge."""
+    draw = random.Random(7)
+    letters = string.ascii_letters + string.digits
+    noise = lambda n: "".join(draw.choice(letters) for _ in range(n))
+    values = [noise(20), noise(400), "ab1" * 200, *("ab1" * k + noise(20) + "ab1" * 40 for k in range(12, 26)), "x" * 19]
+
+    def most(value):
+        windows = [Counter(value[i:i + 20]) for i in range(len(value) - 19)]
+        return max((-sum(n / 20 * math.log2(n / 20) for n in w.values()) for w in windows), default=0)
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, value string")
+    got = {r.id: r.found for r in df.select("id", secrets.has_random_window(F.col("value"), F.lit(3.7)).alias("found")).collect()}
+    assert got == {i: most(v) >= 3.7 for i, v in enumerate(values)}
+
+
+def test_spans_of_very_many_matches_equal_brute_force(spark):
+    texts = ["é 12 ab 345 " * k for k in (0, 1, 63, 64, 65, 1000)] + ["7"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {r.id: [(s.start, s.end, s.value) for s in r.s] for r in df.select("id", spans.find_spans(F.col("text"), "[0-9]+").alias("s")).collect()}
+    assert got == {i: [(*m.span(), m.group()) for m in re.finditer("[0-9]+", t)] for i, t in enumerate(texts)}
+
+
 def test_mix_respects_limits_and_repeats_itself(docs):
     mix = sorted(map(tuple, mixing.mix_sources(docs).collect()))
     assert mix == sorted(map(tuple, mixing.mix_sources(docs).collect())) and len(mix) == len(TEXTS)

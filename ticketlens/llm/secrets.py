@@ -22,6 +22,7 @@ ACCESS = r"AKIA[A-Z0-9]++"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 
 WINDOW = 20
+PIECE = 64  # windows read at a time in a long string
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # Bits per character that the most random window of a string must reach, by character class.
 MIN_BITS = {"hex": 3.0, "mixed": 3.7}
@@ -53,10 +54,20 @@ def max_window_entropy(value: Column, window: int = WINDOW) -> Column:
     return math.log2(window) - F.aggregate(moves, start, slide, lambda s: s["least"]) / window
 
 
+def has_random_window(value: Column, least: Column, window: int = WINDOW) -> Column:
+    """Whether any window of `value` reaches `least` bits per character; false for a shorter value.
+
+    Long strings are read in pieces that share all but one character of a window, so the work grows with
+    the length, and stops at the first such window's piece.
+    """
+    pieces = F.regexp_extract_all(value, F.lit(rf"(?s)(?=(.{{{window},{PIECE + window - 1}}}+)).{{1,{PIECE}}}+"), F.lit(1))
+    return F.exists(pieces, lambda piece: max_window_entropy(piece, window) >= least)
+
+
 def _random(value: Column) -> Column:
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(ALLOWED)
     least = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), MIN_BITS["hex"]).otherwise(MIN_BITS["mixed"])
-    return F.when(mixed, max_window_entropy(value) >= least).otherwise(False)
+    return F.when(mixed, has_random_window(value, least)).otherwise(False)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK = 256
+BLOCK = 128
 NO_SPANS = "array<struct<start:int,end:int,value:string,part:string,before:string>>"
 
 
@@ -28,11 +28,16 @@ def find_spans(text: Column, pattern: str, part: int = 0, before: str | None = N
     matches give the positions; sums run over blocks of pieces, so many matches stay cheap.
     """
     def place(x: Column) -> Column:
-        def span(value: Column, i: Column) -> Column:
-            block = F.floor(i / BLOCK).cast("int")
-            start = _sum(F.slice(x["blocks"], F.lit(1), block)) + _sum(F.slice(x["steps"], block * BLOCK + 1, i - block * BLOCK)) + F.get(x["gaps"], i)
-            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), F.get(x["parts"], i).alias("part"), F.get(x["befores"], i).alias("before"))
-        return F.transform(x["found"], span)
+        def block(_: Column, b: Column) -> Column:
+            first = b * BLOCK
+
+            def spans(before_block: Column) -> Column:
+                def span(value: Column, i: Column) -> Column:
+                    start = before_block + _sum(F.slice(x["steps"], first + 1, i)) + F.get(x["gaps"], first + i)
+                    return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), F.get(x["parts"], first + i).alias("part"), F.get(x["befores"], first + i).alias("before"))
+                return F.transform(F.slice(x["found"], first + 1, F.lit(BLOCK)), span)
+            return let(_sum(F.slice(x["blocks"], F.lit(1), b)), spans)
+        return F.flatten(F.transform(x["blocks"], block))
 
     def steps(x: Column) -> Column:
         return F.struct(x["found"].alias("found"), x["parts"].alias("parts"), x["befores"].alias("befores"), x["gaps"].alias("gaps"), F.zip_with(
