@@ -46,9 +46,6 @@ def test_reply_stream_handles_late_lower_attempts(spark, base, work_dir):
     jobs.run_analysis_reply_stream(spark, base, f"{work_dir}/out", replies_path=f"{work_dir}/replies/*", max_files=1)
     expected = Workload(spark, base).issue_rows
     assert rows(jobs.read_stream_issue_rows(spark, f"{work_dir}/out")) == rows(expected)
-    count = jobs.compact_stream_output(spark, f"{work_dir}/out", "issues", ["ticket_id"], f"{work_dir}/compact")
-    compacted = spark.read.parquet(f"{work_dir}/compact").select(*expected.columns)
-    assert count == expected.count() and rows(compacted) == rows(expected)
 
 
 def test_paid_totals_stream_counts_late_rows(spark, base, work_dir):
@@ -56,3 +53,33 @@ def test_paid_totals_stream_counts_late_rows(spark, base, work_dir):
     split_table(payments, f"{work_dir}/payments", 5, "synced_at")
     jobs.run_paid_totals_stream(spark, base, f"{work_dir}/out", payments_path=f"{work_dir}/payments/*", max_files=1)
     assert rows(jobs.read_stream_paid_totals(spark, f"{work_dir}/out")) == rows(jobs.paid_totals(payments))
+
+
+@pytest.mark.parametrize("stream, table, run, order", [
+    ("issues", "analysis_replies", jobs.run_analysis_reply_stream, "attempt"),
+    ("paid_totals", "payments", jobs.run_paid_totals_stream, "synced_at"),
+])
+def test_compacting_at_any_time_changes_no_result(spark, base, work_dir, stream, table, run, order):
+    split_table(spark.read.parquet(f"{base}/{table}.parquet"), f"{work_dir}/staging", 3, F.desc(order))
+    source, out = f"{work_dir}/source", f"{work_dir}/out"
+    folder, schema, _ = jobs.OUTPUTS[stream]
+    for i in (1, 2, 3):
+        spark.read.parquet(f"{work_dir}/staging/part{i:03d}").write.mode("append").parquet(source)
+        run(spark, base, out, source)
+        if i < 3:
+            for _ in range(i):  # once after the first batch, twice after the second
+                jobs.compact_output(spark, out, stream)
+    # A compaction and a batch that were stopped before their end leave files that nobody may read.
+    partial = spark.read.parquet(f"{out}/{folder}/batch_id=0")
+    partial.write.parquet(f"{out}/current/{stream}/rows/stopped")
+    partial.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/{folder}/batch_id=99")
+    w = Workload(spark, base)
+    expected = rows((w.issue_rows if stream == "issues" else jobs.paid_totals(w.t.payments)).select(*spark.createDataFrame([], schema).columns))
+    assert rows(jobs.read_current_output(spark, out, stream)) == expected
+    assert rows(jobs.compact_output(spark, out, stream)) == expected
+
+
+def test_compacted_outputs_hold_every_stream(spark, base):
+    got = {r.stream: r.n for r in jobs.compact_stream_outputs(spark, base).groupBy("stream").agg(F.count("*").alias("n")).collect()}
+    w = Workload(spark, base)
+    assert got == {"transcripts": w.transcripts.count(), "issues": w.issue_rows.count(), "paid_totals": jobs.paid_totals(w.t.payments).count()}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_phrase
+from ..session import cut_lineage
 
 
 def scan_taxonomy(taxonomy: DataFrame) -> DataFrame:
@@ -113,3 +114,25 @@ def tagging_prompts(tagged: DataFrame, taxonomy: DataFrame) -> DataFrame:
         F.lit("Standard tags (name, definition, example phrases):\n"), taxonomy_text(taxonomy),
     )
     return inputs.select("summary", "raw_discovery_tags", "tickets", prompt.alias("prompt"))
+
+
+def review_phrases(chosen: DataFrame, subcategories: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The taxonomy's example phrases next to the tags that tickets with those phrases really get.
+
+    One row per phrase and standard tag that the taxonomy lists or a ticket has together, with the tickets
+    that have both, the phrase and the tag.  `lift` above 1 means that they meet more often than by chance.
+    """
+    phrases = lambda tags: F.array_distinct(F.filter(F.transform(tags, normalize_phrase), lambda p: p != ""))
+    names = F.array_distinct(F.filter(F.split("subcategory", ", "), lambda n: n != ""))
+    tickets = cut_lineage(subcategories.where("status = 'ok'").join(chosen.select("ticket_id", "tags"), "ticket_id").select(
+        phrases(F.col("tags")).alias("phrases"), names.alias("names")), "ticket-phrases")
+    count = F.count("*")
+    both = tickets.select(F.explode("phrases").alias("phrase"), "names").select("phrase", F.explode("names").alias("tag_name")).groupBy("phrase", "tag_name").agg(count.alias("tickets_both"))
+    having = tickets.select(F.explode("phrases").alias("phrase")).groupBy("phrase").agg(count.alias("tickets_phrase"))
+    tagged = tickets.select(F.explode("names").alias("tag_name")).groupBy("tag_name").agg(count.alias("tickets_tag"))
+    listed = taxonomy.select(F.explode(phrases(F.col("raw_tags"))).alias("phrase"), "tag_name").distinct().withColumn("listed", F.lit(True))
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    met = listed.join(both, ["phrase", "tag_name"], "full_outer").join(having, "phrase", "left").join(tagged, "tag_name", "left").select(
+        "phrase", "tag_name", F.coalesce("listed", F.lit(False)).alias("listed"), *map(zero, ("tickets_both", "tickets_phrase", "tickets_tag")))
+    chance = F.col("tickets_phrase").cast("double") * F.col("tickets_tag")
+    return met.withColumn("lift", F.when(chance > 0, F.col("tickets_both").cast("double") * tickets.agg(count).scalar() / chance))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings
+from ..operators import activity as ac
 from ..operators import directory as dr
 from ..operators import insights as ins
 from ..operators import segments as sg
@@ -33,6 +36,16 @@ def business_groups(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFram
     return sg.business_groups(w.t.businesses, w.roles, w.business_revenue)
 
 
+def predict_silent_businesses(spark: SparkSession, base_dir: str, as_of=AS_OF, horizon: int = 60) -> DataFrame:
+    """The chance that an active business has no paid order in the `horizon` days from `as_of` on.
+
+    `as_of` is a date or a UTC datetime.
+    """
+    w = Workload(spark, base_dir)
+    moment = as_of if isinstance(as_of, dt.datetime) else dt.datetime.combine(as_of, dt.time())
+    return ac.silence_risks(w.t.payments, w.t.businesses, moment, horizon)
+
+
 def vip_top_k(spark: SparkSession, base_dir: str, as_of=AS_OF, k: int = settings.VIP_COUNT) -> DataFrame:
     """The k businesses with the largest paid EUR sum: the VIP segment, ranked."""
     return Workload(spark, base_dir, as_of, vip_count=k).vips

@@ -12,6 +12,7 @@ from .. import settings
 from ..functions.time import utc_timestamp_literal
 from ..operators import history as hs
 from ..operators import insights as ins
+from ..operators import named_orders as no
 from ..operators import replies as rp
 from ..operators import report as rr
 from ..operators import taxonomy as tx
@@ -195,6 +196,34 @@ def resolution_times_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     return hs.resolution_times(hs.latest_tickets(w.t.ticket_export), ins.report_tags(w.final_rows))
 
 
+def run_merchant_dashboard(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write each merchant's issue history to `out_dir`, replacing an earlier one, and return it.
+
+    Rows are stored by business, so a reader who asks for one skips the files and row groups of the others.
+    """
+    w = Workload(spark, base_dir)
+    rows = hs.merchant_dashboard(hs.latest_tickets(w.t.ticket_export), ins.report_tags(w.final_rows))
+    sinks.write_table(rows.repartitionByRange("business_id").sortWithinPartitions("business_id", "tag_name"), out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def merchant_issue_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each merchant's issue history: problems reported, open or back again, and how common they are."""
+    return run_merchant_dashboard(spark, base_dir, new_run_dir(spark, "merchant-dashboard"))
+
+
+def link_tickets_to_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The payment orders that merchants name in their tickets, with each order's current state."""
+    w = Workload(spark, base_dir)
+    return no.link_tickets_to_orders(w.tickets, w.first_routes, w.t.payments)
+
+
+def review_taxonomy_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Example phrases of the taxonomy against the tags that tickets really get."""
+    w = Workload(spark, base_dir)
+    return tx.review_phrases(w.chosen, w.subcategories, w.t.taxonomy)
+
+
 def issue_revenue_impact(spark: SparkSession, base_dir: str, as_of=settings.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Per standard tag, the paid revenue of businesses before and after they first reported it.
 

@@ -18,6 +18,7 @@ from ..functions.time import utc_date
 from ..operators import replies as rp
 from ..operators import tickets as tk
 from ..session import new_run_dir
+from ..sources import sinks
 from ..sources.tables import TABLE_SCHEMAS, Tables, table_path
 
 
@@ -162,11 +163,68 @@ def paid_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def compact_stream_output(spark: SparkSession, out_dir: str, table: str, keys: list[str], target: str) -> int:
-    """Write the current rows of a merge-on-read stream output (`issues` or `totals`) to
-    `target` as one table, so readers no longer merge batch folders; returns its rows.
-    The batch folders are left in place for the running stream."""
-    current = read_stream_paid_totals(spark, out_dir) if table == "totals" else _latest_per_key(
-        spark.read.parquet(f"{out_dir}/{table}"), keys)
-    current.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).count()
+# What each stream writes: its folder, its columns, and the key that a later batch replaces or adds to.
+ISSUE_ROW_SCHEMA = "ticket_id bigint, position int, summary string, raw_discovery_tags string, " + ", ".join(f"{c} string" for c in rp.ISSUE_FIELDS)
+TOTALS_SCHEMA = "business_id bigint, day date, orders bigint, amount_eur decimal(28,2)"
+OUTPUTS = {
+    "transcripts": ("transcripts", TRANSCRIPT_SCHEMA, ["line_id"]),
+    "issues": ("issues", ISSUE_ROW_SCHEMA, ["ticket_id"]),
+    "paid_totals": ("totals", TOTALS_SCHEMA, ["business_id", "day"]),
+}
+
+
+def _last_finished_batch(spark: SparkSession, folder: str) -> int:
+    """The latest batch that was written to its end, or -1.  Batches follow each other, so all before it are whole."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found or []), default=-1)
+
+
+def _merged(rows: DataFrame, stream: str) -> DataFrame:
+    """One current row per key, with the latest batch that it includes."""
+    _, schema, keys = OUTPUTS[stream]
+    if stream == "paid_totals":
+        return rows.groupBy(*keys).agg(F.sum("orders").alias("orders"), F.sum("amount_eur").cast("decimal(28,2)").alias("amount_eur"), F.max("batch_id").alias("batch_id"))
+    return rows.join(rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id")), [*keys, "batch_id"], "left_semi")
+
+
+def _current_rows(spark: SparkSession, out_dir: str, stream: str) -> DataFrame:
+    folder, schema, _ = OUTPUTS[stream]
+    schema += ", batch_id bigint"
+    compacted = sinks.read_current(spark, f"{out_dir}/current/{stream}", schema)
+    included = compacted.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    last = _last_finished_batch(spark, f"{out_dir}/{folder}")
+    batches = sinks.read_optional(spark, f"{out_dir}/{folder}", schema)
+    return _merged(compacted.unionByName(batches.where((F.col("batch_id") > included) & (F.col("batch_id") <= last))), stream)
+
+
+def read_current_output(spark: SparkSession, out_dir: str, stream: str) -> DataFrame:
+    """The current rows of a stream's output: its compacted table and the batches finished since."""
+    return _current_rows(spark, out_dir, stream).drop("batch_id")
+
+
+def compact_output(spark: SparkSession, out_dir: str, stream: str) -> DataFrame:
+    """Bring the current table of a stream's output up to its last finished batch, and return its rows.
+
+    `stream` is a key of OUTPUTS.  Only batches that the table lacks are read.  Each of its rows carries
+    the latest batch it includes, so the table itself tells where to go on, and its new version appears at
+    once: compacting may be stopped, repeated or left out at any time, while the stream goes on.  Batch
+    folders stay for running readers; those that the table includes are no longer needed.
+    """
+    table = f"{out_dir}/current/{stream}"
+    sinks.replace_current(_current_rows(spark, out_dir, stream), table)
+    return sinks.read_current(spark, table, OUTPUTS[stream][1])
+
+
+def compact_stream_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current tables of all three streams, run and compacted in fresh folders, as one table with the stream's name."""
+    runs = {"transcripts": run_ticket_export_stream, "issues": run_analysis_reply_stream, "paid_totals": run_paid_totals_stream}
+    tables = []
+    for stream, run in runs.items():
+        out_dir = new_run_dir(spark, f"compacted-{stream}")
+        run(spark, base_dir, out_dir)
+        tables.append(compact_output(spark, out_dir, stream).withColumn("stream", F.lit(stream)))
+    columns = ["stream", "line_id", "ticket_id", "position", "business_id", "day", "business_order_count", "business_type", "cleaned_conversation",
+               "summary", "raw_discovery_tags", *rp.ISSUE_FIELDS, "orders", "amount_eur"]
+    transcripts, issues, totals = tables
+    return transcripts.unionByName(issues, True).unionByName(totals, True).select(*columns)
