@@ -21,14 +21,19 @@ def recurring_issues_by_month(final_rows: DataFrame, created: DataFrame) -> Data
         F.count_distinct("ticket_id").alias("tickets"), F.count_distinct("business_id").alias("businesses"))
 
 
+def tickets_per_day(final_rows: DataFrame, created: DataFrame) -> DataFrame:
+    """Distinct tickets per standard tag and UTC day; tickets without a creation time are left out."""
+    dated = report_tags(final_rows).select("ticket_id", "tag_name").join(created.where(F.col("created_at").isNotNull()), "ticket_id")
+    return dated.groupBy("tag_name", utc_date(F.col("created_at")).alias("day")).agg(F.count_distinct("ticket_id").alias("tickets"))
+
+
 def issue_spikes(final_rows: DataFrame, created: DataFrame, days: int = 28, least: int = 3, factor: float = 3) -> DataFrame:
     """Tickets per standard tag and UTC day against the tag's mean over the `days` days before.
 
     A day is a spike with at least `least` tickets and more than `factor` times that mean, once
     `days` days of history exist.  Tickets without a creation time are left out.
     """
-    dated = report_tags(final_rows).select("ticket_id", "tag_name").join(created.where(F.col("created_at").isNotNull()), "ticket_id")
-    counts = dated.groupBy("tag_name", utc_date(F.col("created_at")).alias("day")).agg(F.count_distinct("ticket_id").alias("tickets"))
+    counts = tickets_per_day(final_rows, created)
     before = Window.partitionBy("tag_name").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     first_day = counts.agg(F.min("day")).scalar()
     baseline = F.coalesce(F.sum("tickets").over(before), F.lit(0)) / F.lit(float(days))

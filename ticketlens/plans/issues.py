@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import settings
 from ..functions.time import utc_timestamp_literal
+from ..operators import forecast as fc
 from ..operators import history as hs
 from ..operators import insights as ins
 from ..operators import named_orders as no
@@ -184,6 +185,12 @@ def issue_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ins.issue_spikes(w.final_rows, tk.first_export_created(w.t.ticket_export))
 
 
+def forecast_issue_tickets(spark: SparkSession, base_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    """How many tickets each standard tag will bring on each of the `days` days from `as_of` on."""
+    w = Workload(spark, base_dir)
+    return fc.forecast_tickets(ins.tickets_per_day(w.final_rows, tk.first_export_created(w.t.ticket_export)), as_of, days)
+
+
 def suggest_past_resolutions(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """For every open ticket, the solved tickets most like it and how they were resolved."""
     w = Workload(spark, base_dir)
