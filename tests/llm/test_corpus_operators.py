@@ -163,6 +163,29 @@ def test_languages(spark):
     assert {r.doc_id: r.lang_pred for r in language_id.identify_languages(asked, model).collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_phrases_equal_those_of_a_parse_letter_by_letter():
+    rng = random.Random(5)
+    samples = {"a": ["".join(rng.choices("abc d", k=300)), "xyzxyz"], "b": ["".join(rng.choices("aab ", k=200)), "ccc"]}
+    model = language_id.LanguageModel(samples)
+    joined = ["".join(rng.choices(letters, k=n)) for letters in ("abc", "abcd q", "a") for n in (1, 255, 256, 257, 900, 3000)]
+    texts = pa.array([None, "", *joined, "c" * 2000, " ".join(samples["a"]) * 5, "\u4e00" * 600])
+    counts, sizes = model.phrases(texts)
+
+    def parse(text, sample):
+        at = found = 0
+        while at < len(text):
+            to = at + 1
+            while to < len(text) and text[at:to + 1] in sample:
+                to += 1
+            at, found = to, found + 1
+        return found
+
+    plain = language_id.normalise(texts).to_pylist()
+    sources = [" ".join(language_id.normalise(pa.array(samples[x])).to_pylist()) for x in model.languages]
+    assert counts.tolist() == [[parse(text, sample) for sample in sources] for text in plain]
+    assert sizes.tolist() == list(map(len, plain))
+
+
 def test_languages_with_large_alphabets_of_their_own():
     samples = {f"l{i}": ["".join(chr(0x4E00 + 500 * i + 37 * k % 300) for k in range(600))] for i in range(4)}  # made-up texts
     model = language_id.LanguageModel(samples)

@@ -5,8 +5,9 @@ parsed into phrases, each the longest match with the sample from where the last
 language that needs the fewest phrases wins (J. Ziv and N. Merhav, "A measure of relative entropy
 between individual sequences with application to universal classification", 1993).
 
-The automata are fitted on a bounded sample and sent to every task. Texts are parsed whole, in pieces
-of equal length side by side, so that one NumPy step advances thousands of pieces by one letter.
+The automata are fitted on a bounded sample and sent to every task. A text is parsed from many places at
+once, so that one NumPy step advances thousands of parses by one letter, and these are joined to the one
+from its first letter. The result is that of parsing it from end to end.
 """
 
 from __future__ import annotations
@@ -107,6 +108,42 @@ class Transitions:
         return to
 
 
+def _parse(go: Transitions, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Phrases from each `start` to the `end` of its text; starts ascend.
+
+    All starts are parsed side by side. Where a phrase begins decides all that follow, so a parse stops
+    as soon as it begins a phrase where a later start's parse did, and takes over the rest of that one's.
+    """
+    state, count = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+    parse_at, phrase_at = np.full(len(codes), -1, np.int32), np.zeros(len(codes), np.int32)
+    joined, skipped = np.full(len(start), -1), np.zeros(len(start), np.int64)
+    open_, step = np.arange(len(start)), 0
+    while len(open_):
+        at = start[open_] + step
+        letter = codes[at]
+        to = go.follow(state[open_], letter)
+        begins = np.flatnonzero(to == 0)  # a new phrase begins with this letter
+        mine, place = open_[begins], at[begins]
+        to[begins] = go.first[letter[begins]]
+        state[open_] = to
+        goes_on = at + 1 < end[open_]
+        if step >= PIECE:
+            known = parse_at[place] >= 0
+            joined[mine[known]], skipped[mine[known]] = parse_at[place[known]], phrase_at[place[known]]
+            goes_on[begins[known]] = False
+            mine, place = mine[~known], place[~known]
+        parse_at[place], phrase_at[place] = mine, count[mine]
+        count[mine] += 1
+        if not goes_on.all():
+            open_ = open_[goes_on]
+        step += 1
+    total, joined, skipped = count.tolist(), joined.tolist(), skipped.tolist()
+    for k in range(len(total) - 1, -1, -1):
+        if joined[k] >= 0:
+            total[k] += total[joined[k]] - skipped[k]
+    return np.array(total, np.int64)
+
+
 class LanguageModel:
     """Suffix automata by language. `samples` maps each language to a few pieces of its text."""
 
@@ -130,27 +167,13 @@ class LanguageModel:
         sizes = pc.utf8_length(plain).to_numpy(zero_copy_only=False).astype(np.int64)
         codes = self._codes("".join(plain.to_pylist()))
         pieces = -(-sizes // PIECE)
+        first_piece, text_end = np.cumsum(pieces) - pieces, np.cumsum(sizes)
         owner = np.repeat(np.arange(len(sizes)), pieces)
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = np.repeat(np.cumsum(sizes) - sizes, pieces) + within * PIECE
-        length = np.minimum(np.repeat(sizes, pieces) - within * PIECE, PIECE)
-        order = np.argsort(-length, kind="stable")  # pieces that end drop off the end
-        owner, start, length = owner[order], start[order], length[order]
-        running = np.searchsorted(-length, -np.arange(PIECE), "left")
+        start = (text_end - sizes)[owner] + (np.arange(len(owner)) - first_piece[owner]) * PIECE
         result = np.zeros((len(sizes), len(self.languages)), np.int64)
+        has_text = sizes > 0
         for i, go in enumerate(self.automata):
-            state, count = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
-            for step in range(PIECE):
-                n = running[step]
-                if not n:
-                    break
-                letter = codes[start[:n] + step]
-                to = go.follow(state[:n], letter)
-                ended = np.flatnonzero(to == 0)  # a new phrase starts with this letter
-                count[ended] += 1
-                to[ended] = go.first[letter[ended]]
-                state[:n] = to
-            result[:, i] = np.bincount(owner, count, len(sizes))
+            result[has_text, i] = _parse(go, codes, start, text_end[owner])[first_piece[has_text]]
         return result, sizes
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
