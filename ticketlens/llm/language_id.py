@@ -69,74 +69,74 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 
 class Transitions:
-    """An automaton's transitions in a hash table, whose size does not depend on that of the alphabet."""
+    """An automaton's transitions in one array, whose size does not depend on that of the alphabet.
+
+    A state's number is the place from which its letters count. The rows of states interleave, so each
+    entry names its state besides the next one. Number 0 stands for no state.
+    """
 
     def __init__(self, go: list[dict[int, int]], letters: int):
-        self.letters = letters
-        self.bits = len(go).bit_length()
-        keys = np.array([state * letters + code for state, to in enumerate(go) for code in to], np.int64)
-        entries = keys << self.bits | np.array([to for row in go for to in row.values()], np.int64)
-        size = (4 * len(keys) + 1).bit_length()
-        self.shift, self.mask = np.uint64(64 - size), (1 << size) - 1
-        self.table = np.zeros(1 << size, np.int64)
-        place = self._place(keys)
-        while len(entries):  # those that find their place taken try the next
-            free = self.table[place] == 0
-            self.table[place[free]] = entries[free]
-            left = self.table[place] != entries
-            entries, place = entries[left], (place[left] + 1) & self.mask
+        size = 2 * sum(map(len, go)) + len(go) + 2
+        self.bits = size.bit_length()
+        taken, used, number = bytearray(size + letters), bytearray(size), [0] * len(go)
+        used[0] = place = 1
+        for state in sorted(range(1, len(go)), key=lambda x: -len(go[x])):
+            while used[place] or any(taken[place + code] for code in go[state]):
+                place = (place + 1) % size
+            number[state], used[place] = place, 1
+            for code in go[state]:
+                taken[place + code] = 1
+        self.table = np.zeros(size + letters, np.int64)
+        for state, to in enumerate(go):
+            for code, target in to.items():
+                self.table[number[state] + code] = number[state] << self.bits | number[target]
         self.first = np.zeros(letters, np.int64)
-        self.first[list(go[1])] = list(go[1].values())
-
-    def _place(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+        self.first[list(go[1])] = [number[x] for x in go[1].values()]
 
     def follow(self, state: np.ndarray, letter: np.ndarray) -> np.ndarray:
         """The next states, 0 where there is none."""
-        keys = state * self.letters + letter
-        place = self._place(keys)
-        entry = self.table[place]
-        hit = entry >> self.bits == keys
-        to = np.where(hit, entry & (1 << self.bits) - 1, 0)
-        rest = np.flatnonzero(~hit & (entry != 0))
-        while len(rest):
-            place[rest] = (place[rest] + 1) & self.mask
-            entry = self.table[place[rest]]
-            hit = entry >> self.bits == keys[rest]
-            to[rest[hit]] = entry[hit] & (1 << self.bits) - 1
-            rest = rest[~hit & (entry != 0)]
-        return to
+        entry = self.table[state + letter] ^ state << self.bits
+        return entry * (entry >> self.bits == 0)
 
 
 def _parse(go: Transitions, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Phrases from each `start` to the `end` of its text; starts ascend.
+    """Phrases from each `start`, one for every PIECE letters of a text, to the `end` of that text.
 
-    All starts are parsed side by side. Where a phrase begins decides all that follow, so a parse stops
-    as soon as it begins a phrase where a later start's parse did, and takes over the rest of that one's.
+    All pieces are parsed side by side. Where a phrase begins decides all that follow, so each parse goes on
+    behind its piece until it begins a phrase where a later piece's parse did, and takes over the rest of that one's.
     """
-    state, count = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
-    parse_at, phrase_at = np.full(len(codes), -1, np.int32), np.zeros(len(codes), np.int32)
+    length = np.minimum(end - start, PIECE)
+    order = np.argsort(-length, kind="stable")  # pieces that end drop off the end
+    running = np.searchsorted(-length[order], -np.arange(PIECE), "left")
+    column = np.argsort(order)
+    first, state, count = start[order], np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+    begun = np.zeros((PIECE, len(start)), bool)
+    for step, n in enumerate(running):
+        letter = codes[first[:n] + step]
+        to = go.follow(state[:n], letter)
+        begins = np.flatnonzero(np.equal(to, 0, out=begun[step, :n]))  # a new phrase begins with this letter
+        count[begins] += 1
+        to[begins] = go.first[letter[begins]]
+        state[:n] = to
+    state, count = state[column], count[column]
     joined, skipped = np.full(len(start), -1), np.zeros(len(start), np.int64)
-    open_, step = np.arange(len(start)), 0
+    open_, step = np.flatnonzero(start + PIECE < end), PIECE
     while len(open_):
-        at = start[open_] + step
-        letter = codes[at]
+        ahead, offset = divmod(step, PIECE)
+        letter = codes[start[open_] + step]
         to = go.follow(state[open_], letter)
-        begins = np.flatnonzero(to == 0)  # a new phrase begins with this letter
-        mine, place = open_[begins], at[begins]
+        begins = np.flatnonzero(to == 0)
         to[begins] = go.first[letter[begins]]
         state[open_] = to
-        goes_on = at + 1 < end[open_]
-        if step >= PIECE:
-            known = parse_at[place] >= 0
-            joined[mine[known]], skipped[mine[known]] = parse_at[place[known]], phrase_at[place[known]]
-            goes_on[begins[known]] = False
-            mine, place = mine[~known], place[~known]
-        parse_at[place], phrase_at[place] = mine, count[mine]
-        count[mine] += 1
-        if not goes_on.all():
-            open_ = open_[goes_on]
+        there = column[open_[begins] + ahead]
+        met = begun[offset, there]
+        count[open_[begins[~met]]] += 1
+        joined[open_[begins[met]]] = open_[begins[met]] + ahead
+        skipped[open_[begins[met]]] = begun[:offset, there[met]].sum(0)
         step += 1
+        goes_on = start[open_] + step < end[open_]
+        goes_on[begins[met]] = False
+        open_ = open_[goes_on]
     total, joined, skipped = count.tolist(), joined.tolist(), skipped.tolist()
     for k in range(len(total) - 1, -1, -1):
         if joined[k] >= 0:
@@ -157,9 +157,9 @@ class LanguageModel:
         """Letters as 1 and up, 0 for those in no sample, which match nothing."""
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         if not len(self.letters):
-            return np.zeros(len(points), np.int32)
+            return np.zeros(len(points), np.int64)
         at = np.minimum(np.searchsorted(self.letters, points), len(self.letters) - 1)
-        return np.where(self.letters[at] == points, at + 1, 0).astype(np.int32)
+        return np.where(self.letters[at] == points, at + 1, 0)
 
     def phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each text needs in each language, and its normalised length."""
