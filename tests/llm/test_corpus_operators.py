@@ -156,6 +156,15 @@ def test_mix_respects_limits_and_repeats_itself(docs):
     assert max(row[-1] for row in mix) <= 2
 
 
+@pytest.mark.parametrize(("share", "short", "long"), [(0.4, 0.186, 0.464), (1.5, 0.696, 1.741), (1.9, 1.567, 2)])
+def test_long_documents_are_taken_more_often(spark, share, short, long):
+    # 3,000 texts of 3 words and 1,000 of 30: copies in proportion to 2 and 5 binary digits, at most 2
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.expr("repeat('w ', if(id % 4 = 0, 30, 3))").alias("text"))
+    mix = mixing.mix_sources(rows, share).groupBy("size").agg(F.avg("copies"), F.sum(F.col("copies") * F.col("size")), F.first("target")).orderBy("size").collect()
+    assert [r[1] for r in mix] == pytest.approx([short, long], abs=0.05)
+    assert sum(r[2] for r in mix) == pytest.approx(mix[0][3], abs=30) and mix[0][3] == pytest.approx(39_000 * share)
+
+
 def test_languages(spark):
     rows = [("the cat and the dog are here", "en"), ("der Hund und die Katze sind hier", "de")] * 5
     model = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"))

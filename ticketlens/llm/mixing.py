@@ -1,9 +1,11 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target in words. A document is taken as many whole times as the target holds its
-source; for what remains, documents are ranked by random odds divided by their inclusion odds
-(B. Rosén, "On sampling with probability proportional to size", 1997) and taken from the top until the
-source's target is met. The random numbers come from the document id, so reruns agree.
+Every source gets a target in words, and every document an expected number of copies, which grows with
+the logarithm of its length: long texts hold more connected content than fragments. A document is taken as
+many whole times as that number holds; what remains of it is the document's inclusion probability.
+Documents are ranked by random odds divided by their inclusion odds (B. Rosén, "On sampling with probability
+proportional to size", 1997) and taken from the top until the source's target is met. The random numbers
+come from the document id, so reruns agree.
 
 A source is never sorted in one task: ranks are counted in bins first, and only the bin in which the
 target is met is ranked document by document.
@@ -41,6 +43,23 @@ def source_targets(sources: DataFrame, share: float, weights: tuple[float, ...],
     return levelled.select("source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(shared * F.col("weight")).alias("target"))
 
 
+def expected_copies(strata: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """Adds `expected` copies of a document to every row of `strata` (source, scale, words, target).
+
+    Within a source they are in proportion to `scale` and use up the target, but stop at `max_repeats`; what
+    those documents leave goes to the shorter ones. The longest reach the limit first, so running sums find
+    the proportion.
+    """
+    longest_first = Window.partitionBy("source").orderBy(F.desc("scale"))
+    before = F.coalesce(F.sum(F.col("words") * max_repeats).over(longest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    after = F.sum(F.col("words") * F.col("scale")).over(longest_first.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    levelled = strata.withColumn("level", F.try_divide(F.col("target") - before, after)) \
+        .withColumn("full", F.coalesce(F.col("level") * F.col("scale") + 1e-9 >= max_repeats, F.lit(False)))
+    shared = F.max(F.when(~F.col("full"), F.struct("scale", "level"))).over(Window.partitionBy("source"))["level"]
+    expected = F.when(F.col("full"), float(max_repeats)).otherwise(F.coalesce(shared * F.col("scale"), F.lit(0.0)))
+    return levelled.withColumn("expected", expected).drop("level", "full")
+
+
 def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), seed: int = 17) -> DataFrame:
     """One row per document: doc_id, size in words, source_size, target (its source's) and copies.
 
@@ -49,16 +68,20 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
     """
     n_words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
     sized = cut_lineage(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), n_words.alias("size")), "sizes")
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), share, weights)
-    targets = targets.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)) \
-        .withColumn("rest", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-    targets = cut_lineage(targets.withColumnRenamed("source", "of"), "targets")
+    sized = sized.withColumn("scale", F.length(F.bin("size")) * (F.col("size") > 0).cast("int"))  # binary digits
+    strata = cut_lineage(sized.groupBy("source", "scale").agg(F.sum("size").alias("words")), "strata")
+    targets = source_targets(strata.groupBy("source").agg(F.sum("words").alias("source_size")), share, weights).withColumnRenamed("source", "of")
+    strata = expected_copies(strata.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
+    strata = strata.withColumn("whole", F.floor(F.col("expected") + 1e-9))
+    rest = F.col("target") - F.sum(F.col("whole") * F.col("words")).over(Window.partitionBy("source"))
+    strata = cut_lineage(strata.select(F.col("source").alias("of"), F.col("scale").alias("of_scale"), "source_size", "target", "whole", rest.alias("rest"),
+                                       F.least(F.col("expected") - F.col("whole"), F.lit(1 - 1e-9)).alias("inclusion")), "copies")
 
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    inclusion = F.least(F.col("rest") / F.greatest("source_size", F.lit(1)), F.lit(1 - 1e-9))
+    inclusion = F.when(F.col("inclusion") > 1e-9, F.col("inclusion"))
     odds = (chance / (1 - chance)) / (inclusion / (1 - inclusion))
     # q / (1 + q) keeps the order of the odds and spreads them over 0 to 1 for the bins.
-    ranked = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("rank", F.when((F.col("size") > 0) & (F.col("rest") > 0), odds / (1 + odds))) \
+    ranked = sized.join(strata, F.col("source").eqNullSafe(F.col("of")) & (F.col("scale") == F.col("of_scale"))).withColumn("rank", odds / (1 + odds)) \
         .withColumn("bin", F.floor(F.col("rank") * BINS))
     bins = ranked.where("bin is not null").groupBy("of", "bin").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
     running = F.sum("words").over(Window.partitionBy("of").orderBy("bin"))
