@@ -108,3 +108,22 @@ def test_tables_without_a_declared_column_are_refused(spark, work_dir):
         f"{work_dir}/businesses.parquet")
     with pytest.raises(ValueError, match="email"):
         Tables(spark, work_dir).businesses
+
+
+def test_export_lines_have_the_same_ids_however_files_are_split(spark, work_dir):
+    folder, want = local(work_dir) + "/split-export", []
+    os.makedirs(folder)
+    for name, n in (("b", 40), ("a", 300), ("c", 1), ("d", 0)):
+        rows = [f"{name}{i} " + "x" * (i % 50) for i in range(n)]
+        with open(f"{folder}/{name}.jsonl", "w", encoding="utf-8") as file:
+            file.write("".join(f"{r}\n" for r in rows))
+        want += [(f"{name}.jsonl", r) for r in rows]
+    want = [(i, *row) for i, row in enumerate(sorted(want, key=lambda r: r[0]))]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split in (size, "1000", "5000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            got = files.scan_ticket_export_files(spark, folder)
+            assert sorted(map(tuple, got.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -9,7 +9,7 @@ import warnings
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import settings
@@ -39,13 +39,17 @@ def scan_ticket_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Helpdesk export files (JSON lines) as (line_id, export_file, line).
 
     Lines are read as text, never with the JSON reader, which would split a line holding
-    an array into several rows.  line_id increases with the read order of files and lines.
+    an array into several rows.  line_id counts all lines in the order of file paths and
+    positions, however Spark splits the files or packs them into tasks: the lines of every
+    split are counted first, and their running sum is where the next split starts.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("export_file"),
-        F.col("value").alias("line"),
-    )
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_name").alias("export_file"), F.monotonically_increasing_id().alias("read"), F.col("value").alias("line"))
+    splits = lines.groupBy("path", "start").agg(F.count("*").alias("n"), F.min("read").alias("first"))
+    in_order = Window.orderBy("path", "start").rowsBetween(Window.unboundedPreceding, -1)  # one row for each split
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(in_order), F.lit(0)) - F.col("first")).drop("n", "first")
+    return lines.join(splits, ["path", "start"]).select((F.col("read") + F.col("before")).alias("line_id"), "export_file", "line")
 
 
 def scan_segment_csv(spark: SparkSession, path: str, ticket_id_column: str = "Id") -> DataFrame:
