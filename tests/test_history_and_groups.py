@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import random
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -93,6 +94,26 @@ def test_past_resolutions(spark, base, latest):
     assert len({(r.ticket_id, r.past_ticket_id) for r in got.values()}) == len(got)
 
 
+@pytest.mark.parametrize("searched", [1, 4])
+def test_past_resolutions_of_many_cells(spark, monkeypatch, searched):
+    # Made-up tickets of three subjects, copies among them, and one whose only known word is rare.
+    monkeypatch.setattr(hs, "CELL_TICKETS", 20)
+    monkeypatch.setattr(hs, "CELLS_SEARCHED", searched)
+    draw = random.Random(4)
+    texts = {i: {f"{'abc'[i % 3]}{draw.randrange(12)}" for _ in range(8)} | {"the"} for i in range(600)}
+    texts |= {600 + i: {"copy", "the", "same"} for i in range(50)} | {700: {"rare"}, 701: {"rare", "other", "word"}, 702: set(), 703: {"new"}}
+    past = {i for i in texts if i % 2 or i == 600}
+    rows = [(i, "solved" if i in past else None, [("Merchant", " ".join(sorted(x)), None)]) for i, x in texts.items()]
+    tickets = spark.createDataFrame(rows, f"ticket_id long, status string, comments {hs.COMMENTS}")
+    issues = spark.createDataFrame([(i, p, r) for i in past for p, r in enumerate(("", f"done {i}", "later"))], "ticket_id long, position int, resolution string")
+    got = {(r.ticket_id, r["rank"]): r for r in hs.suggest_past_resolutions(tickets, issues).collect()}
+    similar = lambda a, b: len(texts[a] & texts[b]) / len(texts[a] | texts[b]) if texts[b] else 0
+    want = {(i, n): s for i in texts.keys() - past for n, s in enumerate(sorted((similar(i, p) for p in past), reverse=True)[:3], 1) if s > 0}
+    assert set(got) == set(want) and all(r.resolution == f"done {r.past_ticket_id}" and abs(r.similarity - similar(r.ticket_id, r.past_ticket_id)) < 1e-9 for r in got.values())
+    assert len({(r.ticket_id, r.past_ticket_id) for r in got.values()}) == len(got)
+    assert searched == 1 or sum(got[k].similarity >= s - 0.1 for k, s in want.items()) >= 0.9 * len(want)
+
+
 def moment(text):
     try:
         return dt.datetime.fromisoformat(text).replace(tzinfo=None)
