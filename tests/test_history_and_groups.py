@@ -169,6 +169,16 @@ def test_revenue_impact(spark, base):
     assert {r.tag_name: list(r)[1:] for r in ij.issue_revenue_impact(spark, base).collect()} == want and want
 
 
+def test_payments_are_divided_by_their_number(spark, base, monkeypatch):
+    from ticketlens.plans import workload
+    want = sorted(ij.issue_revenue_impact(spark, base).collect())
+    monkeypatch.setattr(workload, "PAYMENTS_PER_TASK", 100)
+    w = Workload(spark, base)
+    sizes = w.payments_by_order.groupBy(F.spark_partition_id()).count().collect()
+    assert w.payment_parts == 1 + w.t.payments.count() // 100 and max(r["count"] for r in sizes) < 400
+    assert sorted(ij.issue_revenue_impact(spark, base).collect()) == want
+
+
 def test_misspelt_tags_find_their_phrase(spark):
     phrases = spark.createDataFrame([("A", "payout on hold"), ("B", "error 502"), ("C", "error 504"), ("D", "login"), ("E", "payout on bold")], "tag_name string, phrase string")
     asked = ["payout on hold", "payuot on hold", "payout on hld", "eror 502", "error 503", "logn", "payout in held", "", "payout on gold"]
