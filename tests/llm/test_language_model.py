@@ -69,6 +69,24 @@ def test_probabilities_add_up_to_one(model):
         assert abs(sum(seen.values()) - 1) < 0.003, context
 
 
+@pytest.mark.parametrize("bits", [1, 2, 7, 40, 64])
+def test_permuted_keys_are_restored(bits):
+    keys = np.unique(np.random.default_rng(bits).integers(0, (1 << bits) - 1, 1000, dtype=np.uint64, endpoint=True))
+    permuted = lm.spread(keys, bits)
+    assert (lm.gather(permuted, bits) == keys).all() and int(permuted.max()) < 1 << bits
+
+
+def test_a_phrase_seen_twice_is_learnt(spark, monkeypatch):
+    # Made-up words: every one is rare, but one text occurs twice. Many shards, and counts sent in small portions.
+    monkeypatch.setattr(lm, "SHARD_TEXT_BYTES", 500)
+    texts = [" ".join(f"w{(i * 37 + j * j * 11) % 400}" for j in range(20)) for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, texts[7]])], "doc_id long, text string").repartition(3)
+    model = lm.train_model(docs)
+    assert model.shards > 8
+    gain = {r.doc_id: r.score - r.base_score for r in lm.score_texts(docs, model).collect()}
+    assert gain[7] == gain[60] and gain[7] > 10 and sorted(gain.values())[-3] < gain[7] / 2
+
+
 def test_an_empty_corpus_can_be_learnt_from(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = lm.train_model(docs)

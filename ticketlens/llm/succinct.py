@@ -28,12 +28,12 @@ def encode(values: np.ndarray, bits: int) -> dict[str, np.ndarray]:
     unary[upper + np.arange(n)] = 1
     words = np.packbits(unary, bitorder="little").view(np.uint64)
     gaps = np.arange(len(words) + 1) * 64 - np.concatenate(([0], np.cumsum(np.bitwise_count(words), dtype=np.int64)))
-    return {"low_bits": np.array([low_bits]), "low": np.concatenate([*packed, np.zeros(8, np.uint8)]), "upper": words, "gaps": gaps}
+    return {"low_bits": np.array([low_bits]), "low": np.concatenate([*packed, np.zeros(8, np.uint8)]), "upper": words, "gaps": gaps.astype(np.min_scalar_type(gaps[-1]))}
 
 
 def _gap(part: dict[str, np.ndarray], k: np.ndarray) -> np.ndarray:
     """Position of the k-th unset bit of the unary part."""
-    word = np.searchsorted(part["gaps"], k, "right") - 1
+    word = np.searchsorted(part["gaps"], k.astype(part["gaps"].dtype), "right") - 1
     left = k - part["gaps"][word]
     free = (~part["upper"][word]).view(np.uint8).reshape(-1, 8)
     sums = np.cumsum(np.bitwise_count(free), axis=1, dtype=np.int64)
@@ -43,13 +43,24 @@ def _gap(part: dict[str, np.ndarray], k: np.ndarray) -> np.ndarray:
     return word * 64 + byte * 8 + _SELECT[free[rows, byte], left]
 
 
+def _ones(part: dict[str, np.ndarray], begin: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """How many set bits follow from `begin` on up to the k-th unset bit."""
+    word, bit = begin >> 6, begin & 63
+    rest = part["upper"][word] >> bit.astype(np.uint64)
+    ones = np.bitwise_count(rest & ~(rest + np.uint64(1))).astype(np.int64)
+    on = np.flatnonzero(bit + ones == 64)  # beyond this word
+    ones[on] = _gap(part, k[on]) - begin[on]
+    return ones
+
+
 def find(part: dict[str, np.ndarray], values: np.ndarray) -> np.ndarray:
     """The index of each value, -1 where it is missing."""
     low_bits = int(part["low_bits"][0])
     upper = (values >> np.uint64(low_bits)).astype(np.int64)
     wanted = values & np.uint64((1 << low_bits) - 1)
-    after = _gap(part, upper) - upper
-    at = np.where(upper > 0, _gap(part, np.maximum(upper - 1, 0)) + 1 - upper, 0)
+    begin = np.where(upper > 0, _gap(part, np.maximum(upper - 1, 0)) + 1, 0)
+    at = begin - upper
+    after = at + _ones(part, begin, upper)
     bytewise = np.ndarray(len(part["low"]) - 7, np.uint64, part["low"], strides=(1,))
 
     def low(i: np.ndarray) -> np.ndarray:
