@@ -42,6 +42,7 @@ SENT_TOGETHER = 2 << 20  # different n-grams counted in a task before they are s
 STEPS = 2048  # of stored logarithms, in one unit
 FIT_TURNS = 30
 
+_CHANCES = 10.0 ** (np.arange(1 << 16) / -STEPS)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -173,7 +174,7 @@ class NgramTrie:
                 known = found >= 0
                 at[mine][known] = start + found[known]
                 seen[mine][known] = self._times(level, part, found[known])
-                own[mine][known] = 10.0 ** (part["chance"][found[known]] / -STEPS)
+                own[mine][known] = _CHANCES[part["chance"][found[known]]]
                 weight[mine] = part["weight"][bucket[mine]]
             place[token], times[token] = at[which], seen[which]
             chance[token] = np.where(at[which] >= 0, own[which], weight[which] * chance[token])
@@ -289,7 +290,7 @@ def _merge(trie: NgramTrie, level: int, order: int):
             else:
                 keys = gather(inner | np.uint64((shard << width) % (1 << 64)), bits)
                 context = trie.counts(level - 1, (keys // np.uint64(trie.words + 1)).astype(np.int64))
-                lower = 10.0 ** (lower / -STEPS) if level > 2 else (trie.counts(1, (keys % np.uint64(trie.words + 1)).astype(np.int64)) + 1) / (trie.tokens + trie.words + 1)
+                lower = _CHANCES[lower] if level > 2 else (trie.counts(1, (keys % np.uint64(trie.words + 1)).astype(np.int64)) + 1) / (trie.tokens + trie.words + 1)
                 weight = fit_weights(n, context, lower)
                 mine = weight[np.log2(context).astype(np.int64)]
                 often = np.flatnonzero(n >= MIN_CONTEXT) if level < order else np.zeros(0, np.int64)

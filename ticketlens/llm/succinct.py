@@ -12,6 +12,7 @@ import numpy as np
 
 MOST_LOW_BITS = 56  # so that any of them can be read with one 8-byte load
 _PACKED_AT_ONCE = 1 << 16
+_ONES, _TOPS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)  # the lowest and the highest bit of every byte
 # Place of the k-th set bit of a byte.
 _SELECT = np.array([[([i for i in range(8) if byte >> i & 1] + [0] * 8)[k] for k in range(8)] for byte in range(256)], np.uint8)
 
@@ -34,13 +35,15 @@ def encode(values: np.ndarray, bits: int) -> dict[str, np.ndarray]:
 def _gap(part: dict[str, np.ndarray], k: np.ndarray) -> np.ndarray:
     """Position of the k-th unset bit of the unary part."""
     word = np.searchsorted(part["gaps"], k.astype(part["gaps"].dtype), "right") - 1
-    left = k - part["gaps"][word]
-    free = (~part["upper"][word]).view(np.uint8).reshape(-1, 8)
-    sums = np.cumsum(np.bitwise_count(free), axis=1, dtype=np.int64)
-    byte = (sums <= left[:, None]).sum(1)
-    rows = np.arange(len(k))
-    left = left - np.where(byte > 0, sums[rows, byte - 1], 0)
-    return word * 64 + byte * 8 + _SELECT[free[rows, byte], left]
+    left = (k - part["gaps"][word]).astype(np.uint64)
+    free = ~part["upper"][word]
+    # Each byte of `sums` counts the unset bits up to its end; those not above `left` lie before the one looked for.
+    sums = free - (free >> np.uint64(1) & _ONES * np.uint64(0x55))
+    sums = (sums & _ONES * np.uint64(0x33)) + (sums >> np.uint64(2) & _ONES * np.uint64(0x33))
+    sums = (sums + (sums >> np.uint64(4)) & _ONES * np.uint64(0x0F)) * _ONES
+    skipped = np.bitwise_count((left * _ONES | _TOPS) - sums & _TOPS).astype(np.uint64) * np.uint64(8)
+    left -= sums << np.uint64(8) >> skipped & np.uint64(255)
+    return word * 64 + skipped.astype(np.int64) + _SELECT[free >> skipped & np.uint64(255), left]
 
 
 def _ones(part: dict[str, np.ndarray], begin: np.ndarray, k: np.ndarray) -> np.ndarray:
